@@ -1,0 +1,25 @@
+"""Join helpers for lookup tables.
+
+A lookup side is broadcast only after its row count is checked against a
+bound; beyond the bound the join stays a shuffle join (which adaptive query
+execution may still convert at run time from measured sizes).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup tables up to this many rows are shipped to every task.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(lookup)`` if it holds at most ``max_rows`` rows, else ``lookup``.
+
+    The count runs on the lookup side alone; on Parquet it is answered from
+    file footers.
+    """
+    if lookup.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(lookup)
+    return lookup
