@@ -227,3 +227,95 @@ SELECT CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day,
        count(DISTINCT user_id) AS visitors, count(*) AS views
 FROM kept GROUP BY 1
 """
+
+
+# ---------------------------------------------------------------- approximate
+
+
+def approx_url_visitors_daily(spark: SparkSession, tables_dir: str,
+                              relative_sd: float = 0.02) -> DataFrame:
+    """Per URL and UTC day: exact clean views and a HyperLogLog++ estimate of
+    distinct visitors, kept within ``[1, views]``."""
+    clean = _clean_unique(spark, tables_dir)
+    daily = clean.groupBy(F.to_date("event_time").alias("day"), "url").agg(
+        F.count(F.lit(1)).alias("views"),
+        F.approx_count_distinct("user_id", relative_sd).alias("est"))
+    return daily.select("day", "url", "views",
+                        F.least(F.greatest("est", F.lit(1)), "views").cast("long")
+                        .alias("visitors"))
+
+
+def approx_top_urls(spark: SparkSession, tables_dir: str, min_share: float = 0.01
+                    ) -> DataFrame:
+    """URLs holding at least ``min_share`` of all clean unique views.
+
+    Counts come from a hash aggregate with map-side combining, so the hot
+    home page is summed locally before the shuffle; only the total view
+    count (one number) is brought to the driver to set the cut-off.
+    """
+    clean = _clean_unique(spark, tables_dir).select("url")
+    counts = clean.groupBy("url").agg(F.count(F.lit(1)).alias("views"))
+    total = counts.agg(F.sum("views")).first()[0] or 0
+    return counts.where(F.col("views") >= F.lit(min_share * total))
+
+
+def approx_lateness_quantiles(spark: SparkSession, tables_dir: str,
+                              accuracy: int = 10_000) -> DataFrame:
+    """Per arrival hour: rows and approximate 50/90/99th percentiles of how
+    late views arrive (seconds; negative under clock skew)."""
+    views = read_table(spark, tables_dir, "page_views").where(F.col("event_time").isNotNull())
+    late = views.select(
+        F.window("received_at", "1 hour").start.alias("hour_start"),
+        ((F.unix_micros("received_at") - F.unix_micros("event_time")) / F.lit(1e6))
+        .cast("double").alias("lateness"))
+    q = F.percentile_approx("lateness", [0.5, 0.9, 0.99], accuracy)
+    return late.groupBy("hour_start").agg(F.count(F.lit(1)).alias("rows"), q.alias("q")) \
+        .select("hour_start", "rows", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
+                F.col("q")[2].alias("p99"))
+
+
+# ---------------------------------------------------------------- graph
+
+
+def url_transitions(clean: DataFrame) -> DataFrame:
+    """Weighted moves ``(src, dst, w)`` between consecutive clean views of a
+    user (in order ``O``) whose URLs differ."""
+    moves = pv.previous_url(clean).where(
+        F.col("prev_url").isNotNull() & (F.col("prev_url") != F.col("url")))
+    return moves.groupBy(F.col("prev_url").alias("src"), F.col("url").alias("dst")) \
+        .agg(F.count(F.lit(1)).cast("double").alias("w"))
+
+
+def url_transition_rank(spark: SparkSession, tables_dir: str, damping: float = 0.85,
+                        tol: float = 1e-10) -> DataFrame:
+    """Stationary importance (PageRank) of URLs in the graph of users' moves."""
+    from shopflow.operators.graph import stationary_rank
+    clean = _clean_unique(spark, tables_dir)
+    nodes = clean.select(F.col("url").alias("node")).distinct()
+    ranks = stationary_rank(nodes, url_transitions(clean), damping=damping, tol=tol)
+    return ranks.select(F.col("node").alias("url"), "rank")
+
+
+# ---------------------------------------------------------------- export
+
+
+def export_page_views(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
+    """Run the filter job over the stored page views and write the export
+    records as Avro (five non-null fields) into ``out_dir``."""
+    from shopflow.schemas import PAGE_VIEW_EXPORT_AVRO
+    from shopflow.sources.avro import write_avro
+    write_avro(page_view_filter_job(spark, tables_dir), out_dir, PAGE_VIEW_EXPORT_AVRO)
+    return out_dir
+
+
+def page_view_export_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the page-view export into a fresh run folder under the checkpoint
+    root and read it back with the five-field reader schema."""
+    from shopflow.schemas import PAGE_VIEW_EXPORT_AVRO
+    from shopflow.session import new_run_dir
+    from shopflow.sources.avro import read_avro
+    out = export_page_views(spark, tables_dir, new_run_dir(spark, "page_view_export"))
+    return read_avro(spark, out, PAGE_VIEW_EXPORT_AVRO)
+
+
+PAGE_VIEW_EXPORT_SCAN_SQL = PAGE_VIEW_FILTER_JOB_SQL

@@ -116,3 +116,15 @@ def approx_payers_daily(spark: SparkSession, tables_dir: str,
         F.approx_count_distinct("id", relative_sd).alias("payers"))
     return daily.select("day", "payments",
                         F.least("payers", "payments").cast("long").alias("payers"))
+
+
+def payment_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users grouped into networks linked by validated payments: each user's
+    component (smallest id in code point order) and the component's size."""
+    from shopflow.operators.graph import connected_components
+    valid = pay.validate(read_table(spark, tables_dir, "payments")).where(
+        F.col("id").isNotNull() & F.col("payee").isNotNull())
+    comps = connected_components(valid.select(F.col("id").alias("a"), F.col("payee").alias("b")))
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return comps.join(sizes, "component").select(
+        F.col("node").alias("user_id"), "component", "size")
