@@ -18,7 +18,12 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Batch read of one stored table."""
+    """Batch read of one stored table.
+
+    Calendar days and hours in this package are UTC, so the session time zone
+    is pinned to UTC here as well as in :func:`shopflow.session.build_session`.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     reader = spark.read
     schema = TABLES.get(name)
     if schema is not None:
