@@ -29,22 +29,21 @@ def hourly_item_sales(sales: DataFrame) -> DataFrame:
              F.sum("amount").cast("double").alias("revenue"))
 
 
-def forecast_item_sales(sales: DataFrame, horizon_hours: int = 24, half_life_hours: float = 24.0,
+def forecast_item_sales(sales: DataFrame, horizon_hours: int = 24, half_life_hours: float = 72.0,
                         end_hour: int | None = None) -> DataFrame:
     """Forecast each item's hourly sales for ``horizon_hours`` after the input.
 
-    Level: an exponentially weighted mean of the item's hourly counts from its
-    first sale to the end of the input, hours without sales counting as zero
+    Level: an exponentially weighted mean of the item's hourly counts over
+    every hour of the input (from its first hour to its last), hours without
+    sales counting as zero
     (the zero hours enter through a closed-form weight sum, so no calendar of
     empty hours is materialised). Profile: each hour of the day's share of
     all sales, normalised to mean 1. Forecast = level x profile(hour).
     """
     hourly = hourly_item_sales(sales)
     decay = 0.5 ** (1.0 / half_life_hours)
-    if end_hour is None:
-        end = hourly.agg(F.max("hour")).first()[0]
-    else:
-        end = end_hour
+    bounds = hourly.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi")).first()
+    end = bounds["hi"] if end_hour is None else end_hour
     if end is None:
         return hourly.select("item_id", F.lit(None).cast("timestamp").alias("hour_start"),
                              F.lit(0.0).alias("forecast_sales"),
@@ -52,10 +51,10 @@ def forecast_item_sales(sales: DataFrame, horizon_hours: int = 24, half_life_hou
     age = (F.lit(end) - F.col("hour")) / F.lit(HOUR)
     w = F.pow(F.lit(decay), age)
     per_item = hourly.groupBy("item_id").agg(
-        F.sum(w * F.col("sales")).alias("ws"), F.sum(w * F.col("revenue")).alias("wr"),
-        F.max(age).alias("span"))
-    # Sum of decay^a for a = 0..span: every hour from the first sale to the end.
-    wsum = (F.lit(1.0) - F.pow(F.lit(decay), F.col("span") + 1)) / F.lit(1.0 - decay)
+        F.sum(w * F.col("sales")).alias("ws"), F.sum(w * F.col("revenue")).alias("wr"))
+    # Sum of decay^a over every hour of the input, a = 0..span.
+    span = (end - bounds["lo"]) / HOUR if bounds["lo"] is not None else 0
+    wsum = F.lit((1.0 - decay ** (span + 1)) / (1.0 - decay))
     level = per_item.select("item_id", (F.col("ws") / wsum).alias("lvl_sales"),
                             (F.col("wr") / wsum).alias("lvl_rev"))
     hod = hourly.groupBy(((F.col("hour") / HOUR) % 24).cast("int").alias("hod")).agg(
