@@ -27,7 +27,8 @@ def _materialise(df: DataFrame, checkpoint: bool) -> DataFrame:
 
 
 def stationary_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
-                    tol: float = 1e-12, max_iter: int = 500, block: int = 10) -> DataFrame:
+                    tol: float = 1e-12, max_iter: int = 500, block: int = 12,
+                    unroll: int = 6) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread uniformly.
 
     ``nodes`` has ``node``; ``edges`` has ``src``, ``dst`` and weight ``w``.
@@ -38,8 +39,9 @@ def stationary_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     trip per step the iteration runs on ``y = 1/N + d * P^T y`` instead, whose
     solution is proportional to the rank (``rank = y / sum(y)``). Each node
     also gets a zero-weight self edge so that one join and one aggregate per
-    step cover every node. Convergence is checked every ``block`` steps on
-    the L1 change of the normalised vector.
+    step cover every node. ``unroll`` steps run as one Spark job; convergence
+    is checked every ``block`` steps on the L1 change per step of the
+    normalised vector.
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
@@ -60,18 +62,24 @@ def stationary_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
             .withColumnRenamed("dst", "node")
 
     held = []
-    for i in range(1, max_iter + 1):
+    i = 0
+    while i < max_iter:
         prev = y
-        y = _materialise(step(y), checkpoint=(i % block == 0))
+        nxt = y
+        for _ in range(unroll):
+            nxt = step(nxt)
+        i += unroll
+        at_check = i % block == 0 or i >= max_iter
+        y = _materialise(nxt, checkpoint=at_check)
         held.append(y)
-        if i % block == 0:
+        if at_check:
             stats = y.join(prev.withColumnRenamed("y", "y0"), "node").agg(
                 F.sum(F.abs(F.col("y") - F.col("y0"))).alias("d"),
                 F.sum("y").alias("s")).first()
             for old in held[:-1]:
                 old.unpersist()
             held = held[-1:]
-            if stats["s"] and stats["d"] / stats["s"] < tol:
+            if stats["s"] and stats["d"] / stats["s"] < tol * unroll:
                 break
     total = y.agg(F.sum("y")).first()[0]
     return y.select("node", (F.col("y") / F.lit(total)).alias("rank"))

@@ -286,6 +286,22 @@ def url_transitions(clean: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).cast("double").alias("w"))
 
 
+def url_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often users move from one URL to a different one between
+    consecutive clean page views: the weighted graph behind the URL rank."""
+    moves = url_transitions(_clean_unique(spark, tables_dir))
+    return moves.select(F.col("src").alias("from_url"), F.col("dst").alias("to_url"),
+                        F.col("w").cast("long").alias("moves"))
+
+
+URL_MOVES_SQL = "WITH " + _FIRST_SQL + """
+, seqd AS (SELECT user_id, url, lag(url) OVER (PARTITION BY user_id ORDER BY batch_id, ms, seq)
+                  AS prev FROM kept)
+SELECT prev AS from_url, url AS to_url, count(*) AS moves FROM seqd
+WHERE prev IS NOT NULL AND prev <> url GROUP BY 1, 2
+"""
+
+
 def url_transition_rank(spark: SparkSession, tables_dir: str, damping: float = 0.85,
                         tol: float = 1e-10) -> DataFrame:
     """Stationary importance (PageRank) of URLs in the graph of users' moves."""
