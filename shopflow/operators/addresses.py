@@ -18,9 +18,11 @@ def latest_per_user(changes: DataFrame) -> DataFrame:
 def validity_periods(changes: DataFrame, bucket_width: int = 1 << 16) -> DataFrame:
     """One period per change: from its arrival to the user's next change.
 
-    Copies of a change (equal ``seq``) count once.
+    Copies of a change (equal ``seq``) are identical rows and count once;
+    ``distinct`` merges them with a hash aggregate.
     """
-    rows = changes.where(F.col("user_id").isNotNull()).dropDuplicates(["seq"])
+    rows = changes.where(F.col("user_id").isNotNull()).select(
+        "seq", "user_id", "street", "received_at").distinct()
     nxt = neighbour_value(
         rows, keys=["user_id"], order=[F.col("seq").asc()], order_struct=F.col("seq"),
         buckets=[seq_bucket(F.col("seq"), bucket_width)], value=F.col("received_at"),

@@ -162,3 +162,48 @@ def test_keyed_merge_is_idempotent_on_replay(spark, run):
     table.merge(upd, 1)
     after = {r.user_id: r.street for r in table.read().collect()}
     assert after == {"u1": "c", "u2": "b"} and len(first) == 2
+
+
+def test_ingest_stream_drops_redeliveries_across_batches(spark, run):
+    # Made-up envelope rows: one good message redelivered in a later batch,
+    # one truncated value and one with a wrongly cased field.
+    good = '{"userId": "1", "action": "add"}'
+    b0 = [("cart_event", 0, 0, "1", good, at(1)),
+          ("cart_event", 0, 1, "1", '{"userId": "1", "act', at(2)),
+          ("payment", 0, 0, "1", '{"userId": "1", "to": "2", "amount": 1}', at(3))]
+    b1 = [("cart_event", 0, 0, "1", good, at(1)),
+          ("cart_event", 1, 0, "2", '{"userid": "2", "action": "remove"}', at(601))]
+    src = land(spark, run, schemas.RAW_MESSAGES, [b0, b1])
+    envelope = landing_stream(spark, src, "raw_messages", max_files_per_trigger=1,
+                              recursive=True)
+    jobs.start_ingest(envelope, "cart_event", f"{run}/out", f"{run}/ck").awaitTermination()
+    rows = spark.read.parquet(f"{run}/out/rows").drop("batch").collect()
+    rejects = spark.read.parquet(f"{run}/out/rejects").drop("batch").collect()
+    assert [(r.partition, r.offset, r.user_id, r.action) for r in rows] == [(0, 0, "1", "add")]
+    assert sorted((r.partition, r.offset, r.reason) for r in rejects) == [
+        (0, 1, "malformed"), (1, 0, "missing")]
+
+
+def test_top_seller_stream_matches_the_table_form(spark, run):
+    from shopflow.operators import sales
+    b0 = [(1, 0, "u", "item_1", Decimal("10.00"), at(1)), (2, 0, "u", "item_1", Decimal("1.00"),
+          at(2)), (3, 0, "u", "item_1", Decimal("2.00"), at(3)),
+          (4, 0, "u", "item_2", Decimal("100.00"), at(3.5)), (5, 0, "u", None, Decimal("1"), at(4))]
+    b1 = [(6, 0, "u", "item_2", Decimal("-1.00"), at(6)), (7, 0, "u", "item_3", None, at(7))]
+    # Later sales (too few to qualify) move the watermark past the earlier windows.
+    b2 = [(8, 1, "u", "item_9", Decimal("1.00"), at(100))]
+    b3 = [(9, 1, "u", "item_9", Decimal("1.00"), at(101))]
+    products = spark.createDataFrame([("item_1", "one", Decimal("5.00"))], schemas.PRODUCTS)
+    src = land(spark, run, schemas.TRANSACTIONS, [b0, b1, b2, b3])
+    top = jobs.top_seller_stream(stream_of(spark, src, "transactions"), products)
+    q = (top.writeStream.format("parquet").option("path", f"{run}/out")
+         .option("checkpointLocation", f"{run}/ck").trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = sorted(spark.read.parquet(f"{run}/out").collect())
+    table = sales.enrich(sales.top_sellers(sales.window_sales(
+        spark.createDataFrame(b0 + b1 + b2 + b3, schemas.TRANSACTIONS))), products).select(
+        "window_start", "window_end", F.col("item_id").alias("id"), "description", "discount",
+        "sales_count", "sales_amount")
+    # item_1 (three sales at 1-3 s) and item_2 (100.00 at 3.5 s; the refund at
+    # 6 s pulls later windows below 100) each qualify in three windows.
+    assert got == sorted(table.collect()) and len(got) == 6
