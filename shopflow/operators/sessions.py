@@ -76,11 +76,18 @@ def open_sessions(sess: DataFrame) -> DataFrame:
     return sess.where(~F.col("closed"))
 
 
-def store_state(sess: DataFrame, seeds: DataFrame) -> DataFrame:
+def store_state(sess: DataFrame, seeds: DataFrame, keep: str = "oldest") -> DataFrame:
     """Keyed store after writing every closed session's elements newest first
     over the seed snapshot: the last write of a session is its oldest element,
     so seeded ids keep their seed and other ids hold the first event of their
-    latest closed session."""
+    latest closed session. ``keep="newest"`` stores each id's latest closing
+    event instead."""
+    if keep == "newest":
+        last = closed_sessions(sess).groupBy("id").agg(
+            F.max_by(F.element_at("user_events", 1), "session_idx").alias("row")) \
+            .select("id", F.col("row.data").alias("data"), F.col("row.is_last").alias("is_last"))
+        return seeds.select("id", "data", "is_last").join(last, "id", "left_anti") \
+            .unionByName(last)
     unseeded = closed_sessions(sess).where(~F.col("has_seed"))
     latest = unseeded.groupBy("id").agg(
         F.max_by("oldest", "session_idx").alias("row")) \

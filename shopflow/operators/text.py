@@ -19,6 +19,17 @@ def word_counts(df: DataFrame, text_col: str, scope: list[str] | None = None) ->
     return words.groupBy(*scope, "word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def windowed_word_counts(df: DataFrame, text_col: str, time_col: str,
+                         length: str = "1 second") -> DataFrame:
+    """Space-split word counts per tumbling window of ``time_col``; on a
+    stream, put a watermark on ``time_col`` first so windows can close."""
+    words = df.select(F.window(time_col, length).alias("w"),
+                      F.explode(space_split_tokens(F.col(text_col))).alias("word"))
+    return words.groupBy("w", "word").agg(F.count(F.lit(1)).alias("count")).select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+        "word", "count")
+
+
 def top_phrases(df: DataFrame, text_col: str, n: int = 2, k: int = 20,
                 label: str = "phrase") -> DataFrame:
     """The ``k`` most frequent ``n``-token phrases (whitespace tokens), ranked

@@ -99,4 +99,21 @@ def fold_sessions(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState,
 
 
 
+
+def keep_in_order(key: tuple, chunks: Iterator[pd.DataFrame],
+                  state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep a user's views whose event time is strictly later than every
+    earlier-arriving view of the user; the state is the latest time seen."""
+    latest = state.get[0] if state.exists else None
+    rows = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="mergesort")
+    times = rows["__micros"].to_numpy()
+    keep = np.zeros(len(rows), dtype=bool)
+    for i, t in enumerate(times):
+        if latest is None or t > latest:
+            keep[i] = True
+        latest = int(t) if latest is None else max(latest, int(t))
+    state.update((latest,))
+    yield rows.loc[keep, ["seq", "page_view_id", "user_id", "url", "event_time"]]
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -207,3 +207,47 @@ def test_top_seller_stream_matches_the_table_form(spark, run):
     # item_1 (three sales at 1-3 s) and item_2 (100.00 at 3.5 s; the refund at
     # 6 s pulls later windows below 100) each qualify in three windows.
     assert got == sorted(table.collect()) and len(got) == 6
+
+
+def test_in_order_stream_carries_the_latest_time_across_batches(spark, run):
+    b0 = _views(0, [(1, 1, "u", "/p", 5), (2, 2, "u", "/p", 1), (3, 3, "v", "/p", 9)])
+    b1 = _views(1, [(4, 4, "u", "/p", 3), (5, 5, "u", "/p", 6), (5, 5, "u", "/p", 6),
+                    (6, 6, None, "/p", 7), (7, 7, "v", "/p", None)])
+    src = land(spark, run, schemas.PAGE_VIEWS, [b0, b1])
+    kept = jobs.in_order_stream(stream_of(spark, src, "page_views"))
+    q = (kept.writeStream.format("parquet").option("path", f"{run}/out")
+         .option("checkpointLocation", f"{run}/ck").trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = sorted(r.seq for r in spark.read.parquet(f"{run}/out").collect())
+    table = pv.in_order_views(spark.createDataFrame(b0 + b1, schemas.PAGE_VIEWS))
+    assert got == sorted(r.seq for r in table.collect()) == [1, 3, 5]
+
+
+def test_sorted_batches_rank_each_batch(spark, run):
+    b0 = _views(0, [(1, 1, "u", "/p", 5), (2, 2, "u", "/p", None), (3, 3, "u", "/p", 1)])
+    b1 = _views(1, [(4, 4, "u", "/p", 700)])
+    src = land(spark, run, schemas.PAGE_VIEWS, [b0, b1])
+    jobs.start_sorted_batches(stream_of(spark, src, "page_views"), f"{run}/out",
+                              f"{run}/ck").awaitTermination()
+    got = sorted((r.batch_id, r.position, r.seq)
+                 for r in spark.read.parquet(f"{run}/out").collect())
+    assert got == [(0, 1, 2), (0, 2, 3), (0, 3, 1), (1, 1, 4)]
+
+
+def test_windowed_word_counts_are_per_window(spark):
+    from shopflow.operators.text import windowed_word_counts
+    df = spark.createDataFrame([("a a b", at(0.2)), ("a b c", at(1.5))],
+                               "line string, t timestamp")
+    got = {(r.window_start, r.word): r["count"]
+           for r in windowed_word_counts(df, "line", "t").collect()}
+    assert got == {(at(0), "a"): 2, (at(0), "b"): 1, (at(1), "a"): 1, (at(1), "b"): 1,
+                   (at(1), "c"): 1}
+
+
+def test_store_can_keep_the_newest_element(spark):
+    ev = spark.createDataFrame([(1, 0, 1, "a", False, T0), (2, 0, 1, "b", True, T0)],
+                               schemas.USER_EVENTS)
+    seeds = spark.createDataFrame([(1, "s", False), (5, "t", False)], schemas.SESSION_SEEDS)
+    state = {r.id: r.data for r in
+             ss.store_state(ss.sessions(ev, seeds), seeds, keep="newest").collect()}
+    assert state == {1: "b", 5: "t"}
