@@ -197,3 +197,21 @@ SELECT to_timestamp(floor(epoch(timestamp) / 600) * 600) AS window_start, topic,
        count(*) AS records, min("offset") AS from_offset, max("offset") + 1 AS until_offset
 FROM raw_messages GROUP BY 1, 2, 3
 """
+
+
+def topic_delivery_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic: distinct messages, deliveries and messages delivered more
+    than once -- how much duplicate traffic the ingest jobs absorb."""
+    per_msg = _envelope(spark, tables_dir).groupBy("topic", "partition", "offset").agg(
+        F.count(F.lit(1)).alias("n"))
+    return per_msg.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("messages"), F.sum("n").cast("long").alias("deliveries"),
+        F.count(F.when(F.col("n") > 1, 1)).alias("redelivered"))
+
+
+TOPIC_DELIVERY_STATS_SQL = """
+WITH m AS (SELECT topic, partition, "offset", count(*) AS n FROM raw_messages GROUP BY 1, 2, 3)
+SELECT topic, count(*) AS messages, CAST(sum(n) AS BIGINT) AS deliveries,
+       count(*) FILTER (WHERE n > 1) AS redelivered
+FROM m GROUP BY topic
+"""

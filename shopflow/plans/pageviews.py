@@ -335,3 +335,68 @@ def page_view_export_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 PAGE_VIEW_EXPORT_SCAN_SQL = PAGE_VIEW_FILTER_JOB_SQL
+
+
+# ---------------------------------------------------------------- traffic mix
+
+
+def crawler_share_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day of event time: complete first deliveries, how many came
+    from crawlers, and the crawler share -- how much traffic the bot filter
+    removes."""
+    first = pv.first_delivery(read_table(spark, tables_dir, "page_views")).where(pv.is_complete())
+    daily = first.groupBy(F.to_date("event_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("views"), F.count(F.when(pv.is_bot(), 1)).alias("crawler_views"))
+    return daily.withColumn("crawler_share", F.col("crawler_views") / F.col("views"))
+
+
+CRAWLER_SHARE_DAILY_SQL = "WITH " + _FIRST_SQL + """
+SELECT CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS views,
+       count(*) FILTER (WHERE contains(url, 'bot')) AS crawler_views,
+       count(*) FILTER (WHERE contains(url, 'bot')) / count(*) AS crawler_share
+FROM first WHERE url IS NOT NULL AND user_id IS NOT NULL AND event_time IS NOT NULL
+GROUP BY 1
+"""
+
+
+def daily_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day: users who browsed (clean views, by event time), users who
+    added to a cart and users who bought (by arrival time), and the share of
+    browsers who bought."""
+    views = _clean_unique(spark, tables_dir).select(
+        F.to_date("event_time").alias("day"), "user_id", F.lit(1).alias("b"),
+        F.lit(0).alias("c"), F.lit(0).alias("p"))
+    adds = read_table(spark, tables_dir, "cart_events").where(
+        (F.col("action") == "add") & F.col("user_id").isNotNull()).select(
+        F.to_date("received_at").alias("day"), "user_id", F.lit(0).alias("b"),
+        F.lit(1).alias("c"), F.lit(0).alias("p"))
+    buys = read_table(spark, tables_dir, "transactions").where(
+        F.col("user_id").isNotNull() & F.col("item_id").isNotNull()
+        & F.col("amount").isNotNull()).select(
+        F.to_date("received_at").alias("day"), "user_id", F.lit(0).alias("b"),
+        F.lit(0).alias("c"), F.lit(1).alias("p"))
+    per_user = views.unionByName(adds).unionByName(buys).groupBy("day", "user_id").agg(
+        F.max("b").alias("b"), F.max("c").alias("c"), F.max("p").alias("p"))
+    daily = per_user.groupBy("day").agg(
+        F.sum("b").cast("long").alias("browsers"), F.sum("c").cast("long").alias("cart_users"),
+        F.sum("p").cast("long").alias("buyers"),
+        F.count(F.when((F.col("b") == 1) & (F.col("p") == 1), 1)).alias("browsing_buyers"))
+    return daily.withColumn("conversion", F.try_divide(F.col("browsing_buyers"),
+                                                       F.col("browsers")))
+
+
+DAILY_CONVERSION_SQL = "WITH " + _FIRST_SQL + """
+, u AS (
+  SELECT CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day, user_id, 1 AS b, 0 AS c, 0 AS p FROM kept
+  UNION ALL
+  SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE), user_id, 0, 1, 0 FROM cart_events
+  WHERE action = 'add' AND user_id IS NOT NULL
+  UNION ALL
+  SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE), user_id, 0, 0, 1 FROM transactions
+  WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND amount IS NOT NULL),
+pu AS (SELECT day, user_id, max(b) AS b, max(c) AS c, max(p) AS p FROM u GROUP BY 1, 2),
+d AS (SELECT day, CAST(sum(b) AS BIGINT) AS browsers, CAST(sum(c) AS BIGINT) AS cart_users,
+             CAST(sum(p) AS BIGINT) AS buyers,
+             count(*) FILTER (WHERE b = 1 AND p = 1) AS browsing_buyers FROM pu GROUP BY 1)
+SELECT *, CASE WHEN browsers > 0 THEN browsing_buyers / browsers END AS conversion FROM d
+"""
