@@ -14,6 +14,12 @@ comes before every row of bucket ``b' > b`` -- and combine three cheap steps:
 3. a join of the two on ``(key, bucket)``; the big side is already hash
    partitioned on those columns by step 1, so it is shuffled only once.
 
+Only *hot* keys are split: keys with at least ``min_hot_rows`` rows, at most
+``max_hot_keys`` of them (the largest). They are found with a hash aggregate
+and a top-k, so the list is bounded and can be broadcast. Every other key
+keeps a single bucket, so for the long tail the per-bucket table holds one
+row per key, not one per row.
+
 The result equals the plain window function on every input.
 """
 
@@ -26,6 +32,31 @@ from pyspark.sql import functions as F
 
 _HOW = {"sum": F.sum, "max": F.max, "min": F.min}
 
+# A key is split into buckets from this many rows on ...
+MIN_HOT_ROWS = 100_000
+# ... and at most this many keys are split (the broadcast list's bound).
+MAX_HOT_KEYS = 10_000
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int = MIN_HOT_ROWS,
+             max_keys: int = MAX_HOT_KEYS) -> DataFrame:
+    """The (at most ``max_keys``) largest keys with ``min_rows`` rows or more,
+    flagged ``__hot``. Bounded by construction, so safe to broadcast."""
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    return counts.where(F.col("__n") >= min_rows).orderBy(F.col("__n").desc()) \
+        .limit(max_keys).select(*keys, F.lit(True).alias("__hot"))
+
+
+def _bucketed(df: DataFrame, keys: Sequence[str], buckets: Sequence[Column],
+              min_hot_rows: int, max_hot_keys: int) -> tuple[DataFrame, list[str]]:
+    """Attach bucket columns: the given buckets for hot keys, 0 otherwise."""
+    hot = F.broadcast(hot_keys(df, keys, min_hot_rows, max_hot_keys))
+    tagged = df.join(hot, list(keys), "left")
+    names = [f"__bucket{i}" for i in range(len(buckets))]
+    cols = [F.when(F.col("__hot"), b.cast("long")).otherwise(F.lit(0).cast("long")).alias(n)
+            for b, n in zip(buckets, names)]
+    return tagged.select(*df.columns, *cols), names
+
 
 def _combine(how: str, carry: Column, local: Column) -> Column:
     if how == "sum":
@@ -37,7 +68,8 @@ def _combine(how: str, carry: Column, local: Column) -> Column:
 
 def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                       buckets: Sequence[Column], value: Column, how: str,
-                      out: str, inclusive: bool = True) -> DataFrame:
+                      out: str, inclusive: bool = True, min_hot_rows: int = MIN_HOT_ROWS,
+                      max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
     """Add ``out``: per ``keys``, in ``order``, the running ``how`` of ``value``.
 
     ``how`` is ``sum``, ``max`` or ``min``. With ``inclusive`` the row itself
@@ -47,9 +79,8 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     in it. Key columns must not be null.
     """
     agg = _HOW[how]
-    bcols = [f"__bucket{i}" for i in range(len(buckets))]
-    staged = df.select("*", *[b.alias(n) for b, n in zip(buckets, bcols)],
-                       value.alias("__value"))
+    with_value = df.withColumn("__value", value)
+    staged, bcols = _bucketed(with_value, keys, buckets, min_hot_rows, max_hot_keys)
     inside = Window.partitionBy(*keys, *bcols).orderBy(*order)
     frame_end = Window.currentRow if inclusive else -1
     local = staged.withColumn(
@@ -66,16 +97,16 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column
 
 def neighbour_value(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                     order_struct: Column, buckets: Sequence[Column], value: Column,
-                    out: str, direction: str = "previous") -> DataFrame:
+                    out: str, direction: str = "previous", min_hot_rows: int = MIN_HOT_ROWS,
+                    max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
     """Add ``out``: ``value`` of the previous (or next) row of the same key.
 
     The bucketed equivalent of ``lag``/``lead``. ``order_struct`` is a struct
     of the ``order`` columns so a bucket's first/last row can be found with
     ``min_by``/``max_by``.
     """
-    bcols = [f"__bucket{i}" for i in range(len(buckets))]
-    staged = df.select("*", *[b.alias(n) for b, n in zip(buckets, bcols)],
-                       value.alias("__value"), order_struct.alias("__ord"))
+    with_value = df.select("*", value.alias("__value"), order_struct.alias("__ord"))
+    staged, bcols = _bucketed(with_value, keys, buckets, min_hot_rows, max_hot_keys)
     inside = Window.partitionBy(*keys, *bcols).orderBy(*order)
     step = F.lag if direction == "previous" else F.lead
     local = staged.withColumn("__local", step("__value").over(inside)) \

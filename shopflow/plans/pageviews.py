@@ -6,14 +6,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.operators import pageviews as pv
-from shopflow.sources.tables import read_table
+from shopflow.sources.tables import intermediate_table, read_table
 
 # ---------------------------------------------------------------- the job
 
 
 def clean_page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows the page-view filter job keeps, with ``views_counter`` attached."""
-    return pv.clean_views(read_table(spark, tables_dir, "page_views"))
+    """Rows the page-view filter job keeps, with ``views_counter`` attached.
+
+    The first-delivery and filter steps are written once as an intermediate
+    table: the running counter reads them three times (hot URLs, the scan
+    inside buckets, the bucket totals), and re-reading a written table is
+    much cheaper than repeating the first-delivery shuffle.
+    """
+    views = read_table(spark, tables_dir, "page_views")
+    kept = intermediate_table(pv.drop_bots(pv.first_delivery(views)), "clean_page_views")
+    return pv.running_url_count(kept)
 
 
 def page_view_filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:

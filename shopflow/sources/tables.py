@@ -42,3 +42,18 @@ def stream_table(spark: SparkSession, path: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
+
+
+def intermediate_table(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as Parquet into a fresh folder under the shared
+    checkpoint root and return a reader of it.
+
+    Used where several passes over an expensive intermediate result would
+    otherwise recompute it (and its shuffles) each time; the written table
+    also cuts lineage, so a lost executor does not send the job back to the
+    raw input.
+    """
+    from shopflow.session import new_run_dir
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from shopflow.operators.ordered import neighbour_value, running_aggregate, seq_bucket
 
 
-def test_bucketed_scans_equal_window_functions(spark):
+import pytest
+
+
+@pytest.mark.parametrize("min_hot_rows", [1, 100, 10_000])
+def test_bucketed_scans_equal_window_functions(spark, min_hot_rows):
     rng = random.Random(5)
     # One hot key holding most rows, plus a few cold keys.
     rows = [(i, "hot" if rng.random() < 0.7 else f"k{rng.randint(0, 5)}", rng.randint(0, 50))
@@ -19,9 +23,12 @@ def test_bucketed_scans_equal_window_functions(spark):
     b = [seq_bucket(F.col("seq"), 16)]
     w = Window.partitionBy("k").orderBy("seq")
     frame = w.rowsBetween(Window.unboundedPreceding, -1)
-    got = running_aggregate(df, ["k"], [F.col("seq")], b, F.col("v"), "max", "m", inclusive=False)
-    got = running_aggregate(got, ["k"], [F.col("seq")], b, F.col("v"), "sum", "s")
-    got = neighbour_value(got, ["k"], [F.col("seq")], F.col("seq"), b, F.col("v"), "nxt", "next")
+    hot = {"min_hot_rows": min_hot_rows}
+    got = running_aggregate(df, ["k"], [F.col("seq")], b, F.col("v"), "max", "m",
+                            inclusive=False, **hot)
+    got = running_aggregate(got, ["k"], [F.col("seq")], b, F.col("v"), "sum", "s", **hot)
+    got = neighbour_value(got, ["k"], [F.col("seq")], F.col("seq"), b, F.col("v"), "nxt",
+                          "next", **hot)
     want = df.select("*", F.max("v").over(frame).alias("m"),
                      F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("s"),
                      F.lead("v").over(w).alias("nxt"))
