@@ -93,7 +93,10 @@ def fold_sessions(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState,
         state.update((json.dumps(open_events), closed, last_seen,
                       json.dumps(seed) if seed is not None else None))
         if gap_seconds is not None and open_events:
-            state.setTimeoutTimestamp(int(last_seen // 1000 + gap_seconds * 1000))
+            # A late arrival may end before the watermark; Spark only accepts
+            # timeouts after it, so such a session closes at the next batch.
+            due = int(last_seen // 1000 + gap_seconds * 1000)
+            state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs() + 1))
     yield pd.DataFrame(out, columns=["kind", "id", "session_no", "first_seq", "last_seq",
                                      "events"])
 
