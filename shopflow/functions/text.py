@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 # Java's \s is exactly the six ASCII whitespace characters.
 _ASCII_WS = r"\s"
+_ASCII_WS_CHARS = " \t\n\x0b\x0c\r"
 
 
 def space_split_tokens(text: Column) -> Column:
@@ -28,10 +29,15 @@ def space_split_tokens(text: Column) -> Column:
 
 
 def whitespace_tokens(text: Column) -> Column:
-    """Array of maximal non-ASCII-whitespace runs (null text gives an empty array)."""
-    parts = F.split(text, _ASCII_WS + "+", -1)
-    return F.when(text.isNull(), F.array().cast("array<string>")) \
-        .otherwise(F.filter(parts, lambda t: t != F.lit("")))
+    """Array of maximal non-ASCII-whitespace runs (null text gives an empty array).
+
+    Trimming the ends first means splitting on whitespace runs yields no
+    empty tokens (except for an all-whitespace text, handled explicitly), so
+    no per-element filter is needed and the expression stays compiled.
+    """
+    trimmed = F.trim(text, F.lit(_ASCII_WS_CHARS))
+    return F.when(text.isNull() | (trimmed == ""), F.array().cast("array<string>")) \
+        .otherwise(F.split(trimmed, _ASCII_WS + "+", -1))
 
 
 def ngrams(tokens: Column, n: int) -> Column:
