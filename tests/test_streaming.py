@@ -251,3 +251,42 @@ def test_store_can_keep_the_newest_element(spark):
     state = {r.id: r.data for r in
              ss.store_state(ss.sessions(ev, seeds), seeds, keep="newest").collect()}
     assert state == {1: "b", 5: "t"}
+
+
+def test_monitor_prints_counts_and_previews(spark, run, capsys):
+    rows = [("payment", 0, i, "k", '{"userId": "1"}', at(i)) for i in range(3)]
+    src = land(spark, run, schemas.RAW_MESSAGES, [rows[:2], rows[2:]])
+    q = jobs.start_stream_monitor(
+        landing_stream(spark, src, "raw_messages", max_files_per_trigger=1, recursive=True),
+        f"{run}/out", f"{run}/ck", sql="SELECT topic, count(*) AS n FROM stream GROUP BY topic")
+    q.awaitTermination()
+    printed = capsys.readouterr().out
+    assert "batch 0: 2 records" in printed and "batch 1: 1 records" in printed
+    offsets = sorted((r.trigger_no, r.from_offset, r.until_offset)
+                     for r in spark.read.parquet(f"{run}/out/offsets").collect())
+    assert offsets == [(0, 0, 2), (1, 2, 3)]
+
+
+def test_export_folder_is_named_for_the_start_time():
+    from shopflow.sources.avro import export_folder
+    assert export_folder("/x/", 1704067207.9) == "/x/1704067207"
+
+
+def test_record_count_listener_reports_each_trigger(spark, run):
+    import time
+    seen = []
+    listener = jobs.RecordCountPrinter(out=seen.append)
+    spark.streams.addListener(listener)
+    try:
+        rows = [("payment", 0, i, "k", "{}", at(i)) for i in range(3)]
+        src = land(spark, run, schemas.RAW_MESSAGES, [rows[:2], rows[2:]])
+        q = (landing_stream(spark, src, "raw_messages", max_files_per_trigger=1, recursive=True)
+             .writeStream.format("noop").option("checkpointLocation", f"{run}/ck")
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+        deadline = time.time() + 20
+        while len(seen) < 2 and time.time() < deadline:
+            time.sleep(0.2)
+    finally:
+        spark.streams.removeListener(listener)
+    assert any("2 records" in s for s in seen) and any("1 records" in s for s in seen)
