@@ -296,8 +296,12 @@ def url_transitions(clean: DataFrame) -> DataFrame:
 
 def url_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often users move from one URL to a different one between
-    consecutive clean page views: the weighted graph behind the URL rank."""
-    moves = url_transitions(_clean_unique(spark, tables_dir))
+    consecutive clean page views: the weighted graph behind the URL rank.
+
+    The clean views are written once as an intermediate table, as the
+    previous-URL scan reads them in several passes."""
+    clean = intermediate_table(_clean_unique(spark, tables_dir), "clean_page_views")
+    moves = url_transitions(clean)
     return moves.select(F.col("src").alias("from_url"), F.col("dst").alias("to_url"),
                         F.col("w").cast("long").alias("moves"))
 
@@ -314,7 +318,7 @@ def url_transition_rank(spark: SparkSession, tables_dir: str, damping: float = 0
                         tol: float = 1e-10) -> DataFrame:
     """Stationary importance (PageRank) of URLs in the graph of users' moves."""
     from shopflow.operators.graph import stationary_rank
-    clean = _clean_unique(spark, tables_dir)
+    clean = intermediate_table(_clean_unique(spark, tables_dir), "clean_page_views")
     nodes = clean.select(F.col("url").alias("node")).distinct()
     ranks = stationary_rank(nodes, url_transitions(clean), damping=damping, tol=tol)
     return ranks.select(F.col("node").alias("url"), "rank")
