@@ -67,7 +67,8 @@ def _views(batch, rows):
             for seq, pid, user, url, t in rows]
 
 
-def test_page_view_export_resumes_after_a_stop(spark, run):
+@pytest.mark.parametrize("exact", [True, False])
+def test_page_view_export_resumes_after_a_stop(spark, run, exact):
     b0 = _views(0, [(1, 10, "a", "/x", 5), (2, 11, "b", "/x", 1), (3, 12, "a", "/bot", 2),
                     (4, 13, None, "/x", 3)])
     b1 = _views(1, [(5, 10, "a", "/x", 5), (6, 14, "c", "/x", 700), (7, 15, "c", "/y", 701)])
@@ -75,9 +76,11 @@ def test_page_view_export_resumes_after_a_stop(spark, run):
                     (10, 17, "b", "/BOT", None)])
     out, ck = f"{run}/export", f"{run}/ck"
     src = land(spark, run, schemas.PAGE_VIEWS, [b0, b1])
-    jobs.start_page_view_export(stream_of(spark, src, "page_views"), out, ck).awaitTermination()
+    jobs.start_page_view_export(stream_of(spark, src, "page_views"), out, ck,
+                                exact=exact).awaitTermination()
     land(spark, run, schemas.PAGE_VIEWS, [b2], start=2)
-    jobs.start_page_view_export(stream_of(spark, src, "page_views"), out, ck).awaitTermination()
+    jobs.start_page_view_export(stream_of(spark, src, "page_views"), out, ck,
+                                exact=exact).awaitTermination()
     got = sorted(read_avro(spark, out, schemas.PAGE_VIEW_EXPORT_AVRO).collect())
     table = pv.export_record(pv.clean_views(spark.createDataFrame(b0 + b1 + b2,
                                                                   schemas.PAGE_VIEWS)))
@@ -290,3 +293,18 @@ def test_record_count_listener_reports_each_trigger(spark, run):
     finally:
         spark.streams.removeListener(listener)
     assert any("2 records" in s for s in seen) and any("1 records" in s for s in seen)
+
+
+def test_exact_export_takes_the_first_row_in_arrival_order_within_a_batch(spark, run):
+    # Id 20 arrives twice in one batch with different rows; the one with the
+    # earlier event time is first in arrival order although it arrived later.
+    b0 = _views(0, [(1, 20, "a", "/late", 9), (2, 20, "b", "/early", 2), (3, 21, "c", "/early", 5)])
+    b1 = _views(1, [(4, 20, "d", "/x", 601), (5, 22, "e", "/early", 602)])
+    src = land(spark, run, schemas.PAGE_VIEWS, [b0, b1])
+    jobs.start_page_view_export(stream_of(spark, src, "page_views"), f"{run}/export",
+                                f"{run}/ck").awaitTermination()
+    got = sorted(read_avro(spark, f"{run}/export", schemas.PAGE_VIEW_EXPORT_AVRO).collect())
+    table = pv.export_record(pv.clean_views(spark.createDataFrame(b0 + b1, schemas.PAGE_VIEWS)))
+    assert got == sorted(table.collect())
+    assert {(r.page_view_id, r.url, r.views_counter) for r in got} == {
+        (20, "/early", 1), (21, "/early", 2), (22, "/early", 3)}
