@@ -308,3 +308,18 @@ def test_exact_export_takes_the_first_row_in_arrival_order_within_a_batch(spark,
     assert got == sorted(table.collect())
     assert {(r.page_view_id, r.url, r.views_counter) for r in got} == {
         (20, "/early", 1), (21, "/early", 2), (22, "/early", 3)}
+
+
+def test_keyed_table_compacts_and_keeps_multi_row_keys(spark, run):
+    table = KeyedTable(spark, f"{run}/t", ["k"], compact_every=3)
+    schema = "k string, v long"
+    table.initialise(spark.createDataFrame([("a", 1), ("b", 2), ("b", 3)], schema))
+    table.merge(spark.createDataFrame([("b", 4), ("c", 5), ("c", 6)], schema), 0)
+    table.merge(spark.createDataFrame([("a", 0)], schema), 1, delete=F.lit(True))
+    assert sorted(table.read().collect()) == [("b", 4), ("c", 5), ("c", 6)]
+    table.merge(spark.createDataFrame([("d", 7)], schema), 2)  # third delta: compaction
+    table.merge(spark.createDataFrame([("d", 7)], schema), 2)  # replayed batch
+    assert sorted(table.read().collect()) == [("b", 4), ("c", 5), ("c", 6), ("d", 7)]
+    assert sorted(table.read(0).collect()) == [("a", 1), ("b", 4), ("c", 5), ("c", 6)]
+    only = spark.createDataFrame([("c", 0)], schema)
+    assert sorted(table.read(only=only).collect()) == [("c", 5), ("c", 6)]
