@@ -323,3 +323,14 @@ def test_keyed_table_compacts_and_keeps_multi_row_keys(spark, run):
     assert sorted(table.read(0).collect()) == [("a", 1), ("b", 4), ("c", 5), ("c", 6)]
     only = spark.createDataFrame([("c", 0)], schema)
     assert sorted(table.read(only=only).collect()) == [("c", 5), ("c", 6)]
+
+
+def test_offsets_are_read_from_broker_progress():
+    # A made-up progress record of a broker source, as Spark reports it.
+    progress = [{"batchId": 3, "numInputRows": 7, "sources": [{
+        "startOffset": '{"payment": {"0": 10, "1": 4}}',
+        "endOffset": '{"payment": {"0": 15, "1": 6}, "page_views": {"0": 2}}'}]},
+        {"batchId": 4, "numInputRows": 0, "sources": [{"startOffset": {"logOffset": 1},
+                                                       "endOffset": {"logOffset": 1}}]}]
+    assert sorted(jobs.offsets_from_progress(progress)) == [
+        (3, "page_views", 0, 2, 2), (3, "payment", 0, 10, 15), (3, "payment", 1, 4, 6)]
