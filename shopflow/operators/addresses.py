@@ -15,7 +15,8 @@ def latest_per_user(changes: DataFrame) -> DataFrame:
     return first_per_key(rows, ["user_id"], [F.col("seq").desc()])
 
 
-def validity_periods(changes: DataFrame, bucket_width: int = 1 << 16) -> DataFrame:
+def validity_periods(changes: DataFrame, bucket_width: int = 1 << 16,
+                     rows_hint: int | None = None) -> DataFrame:
     """One period per change: from its arrival to the user's next change.
 
     Copies of a change (equal ``seq``) are identical rows and count once;
@@ -26,7 +27,7 @@ def validity_periods(changes: DataFrame, bucket_width: int = 1 << 16) -> DataFra
     nxt = neighbour_value(
         rows, keys=["user_id"], order=[F.col("seq").asc()], order_struct=F.col("seq"),
         buckets=[seq_bucket(F.col("seq"), bucket_width)], value=F.col("received_at"),
-        out="valid_to", direction="next")
+        out="valid_to", direction="next", rows_hint=rows_hint)
     return nxt.select("user_id", "seq", "street", F.col("received_at").alias("valid_from"),
                       "valid_to", F.col("valid_to").isNull().alias("is_current"))
 

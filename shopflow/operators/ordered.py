@@ -20,6 +20,10 @@ and a top-k, so the list is bounded and can be broadcast. Every other key
 keeps a single bucket, so for the long tail the per-bucket table holds one
 row per key, not one per row.
 
+When the caller knows the input has fewer rows than the hot threshold
+(``rows_hint``, e.g. a table's row count from its file footers), no key can be
+hot and the plain window function is used directly.
+
 The result equals the plain window function on every input.
 """
 
@@ -69,7 +73,8 @@ def _combine(how: str, carry: Column, local: Column) -> Column:
 def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                       buckets: Sequence[Column], value: Column, how: str,
                       out: str, inclusive: bool = True, min_hot_rows: int = MIN_HOT_ROWS,
-                      max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+                      max_hot_keys: int = MAX_HOT_KEYS, rows_hint: int | None = None
+                      ) -> DataFrame:
     """Add ``out``: per ``keys``, in ``order``, the running ``how`` of ``value``.
 
     ``how`` is ``sum``, ``max`` or ``min``. With ``inclusive`` the row itself
@@ -79,10 +84,17 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     in it. Key columns must not be null.
     """
     agg = _HOW[how]
+    frame_end = Window.currentRow if inclusive else -1
+    if rows_hint is not None and rows_hint < min_hot_rows:
+        plain = Window.partitionBy(*keys).orderBy(*order).rowsBetween(
+            Window.unboundedPreceding, frame_end)
+        result = agg(value).over(plain)
+        if how == "sum" and not inclusive:
+            result = F.coalesce(result, F.lit(0))
+        return df.withColumn(out, result)
     with_value = df.withColumn("__value", value)
     staged, bcols = _bucketed(with_value, keys, buckets, min_hot_rows, max_hot_keys)
     inside = Window.partitionBy(*keys, *bcols).orderBy(*order)
-    frame_end = Window.currentRow if inclusive else -1
     local = staged.withColumn(
         "__local",
         agg("__value").over(inside.rowsBetween(Window.unboundedPreceding, frame_end)))
@@ -98,17 +110,20 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column
 def neighbour_value(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                     order_struct: Column, buckets: Sequence[Column], value: Column,
                     out: str, direction: str = "previous", min_hot_rows: int = MIN_HOT_ROWS,
-                    max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+                    max_hot_keys: int = MAX_HOT_KEYS, rows_hint: int | None = None
+                    ) -> DataFrame:
     """Add ``out``: ``value`` of the previous (or next) row of the same key.
 
     The bucketed equivalent of ``lag``/``lead``. ``order_struct`` is a struct
     of the ``order`` columns so a bucket's first/last row can be found with
     ``min_by``/``max_by``.
     """
+    step = F.lag if direction == "previous" else F.lead
+    if rows_hint is not None and rows_hint < min_hot_rows:
+        return df.withColumn(out, step(value).over(Window.partitionBy(*keys).orderBy(*order)))
     with_value = df.select("*", value.alias("__value"), order_struct.alias("__ord"))
     staged, bcols = _bucketed(with_value, keys, buckets, min_hot_rows, max_hot_keys)
     inside = Window.partitionBy(*keys, *bcols).orderBy(*order)
-    step = F.lag if direction == "previous" else F.lead
     local = staged.withColumn("__local", step("__value").over(inside)) \
         .withColumn("__edge", (F.row_number().over(inside) == 1) if direction == "previous"
                     else (step(F.lit(1)).over(inside).isNull()))

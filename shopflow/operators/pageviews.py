@@ -53,7 +53,7 @@ def drop_bots(views: DataFrame, marker: str = BOT_MARKER) -> DataFrame:
 
 
 def running_url_count(views: DataFrame, out: str = "views_counter",
-                      bucket_ms: int = 1000) -> DataFrame:
+                      bucket_ms: int = 1000, rows_hint: int | None = None) -> DataFrame:
     """Tag each view with its 1-based position in ``O`` among views of its URL.
 
     Buckets are (batch, event second), so the home page's share of traffic is
@@ -63,7 +63,7 @@ def running_url_count(views: DataFrame, out: str = "views_counter",
     return running_aggregate(
         views, keys=["url"], order=arrival_order(),
         buckets=[F.col("batch_id"), F.floor(ms / F.lit(bucket_ms)).cast("long")],
-        value=F.lit(1).cast("long"), how="sum", out=out)
+        value=F.lit(1).cast("long"), how="sum", out=out, rows_hint=rows_hint)
 
 
 def clean_views(views: DataFrame) -> DataFrame:
@@ -83,7 +83,8 @@ def export_record(counted: DataFrame) -> DataFrame:
     )
 
 
-def in_order_views(views: DataFrame, bucket_width: int = 1 << 16) -> DataFrame:
+def in_order_views(views: DataFrame, bucket_width: int = 1 << 16,
+                   rows_hint: int | None = None) -> DataFrame:
     """Per user, keep a view only if its event time is strictly later than
     that of every earlier-arriving view of the user (by ``seq``).
 
@@ -94,13 +95,15 @@ def in_order_views(views: DataFrame, bucket_width: int = 1 << 16) -> DataFrame:
     scanned = running_aggregate(
         base, keys=["user_id"], order=[F.col("seq").asc()],
         buckets=[seq_bucket(F.col("seq"), bucket_width)],
-        value=F.col("event_time"), how="max", out="__earlier_max", inclusive=False)
+        value=F.col("event_time"), how="max", out="__earlier_max", inclusive=False,
+        rows_hint=rows_hint)
     return scanned.where(F.col("__earlier_max").isNull()
                          | (F.col("event_time") > F.col("__earlier_max"))) \
         .drop("__earlier_max")
 
 
-def batch_positions(views: DataFrame, bucket_ms: int = 1000) -> DataFrame:
+def batch_positions(views: DataFrame, bucket_ms: int = 1000,
+                    rows_hint: int | None = None) -> DataFrame:
     """Position of every row inside its arrival batch by event time in
     milliseconds (nulls first), ties by seq. Copies take adjacent positions."""
     ms = event_millis()
@@ -108,14 +111,16 @@ def batch_positions(views: DataFrame, bucket_ms: int = 1000) -> DataFrame:
         .otherwise(F.floor(F.unix_millis("event_time") / F.lit(bucket_ms)).cast("long"))
     return running_aggregate(
         views, keys=["batch_id"], order=[ms.asc(), F.col("seq").asc()],
-        buckets=[bucket], value=F.lit(1).cast("long"), how="sum", out="position")
+        buckets=[bucket], value=F.lit(1).cast("long"), how="sum", out="position",
+        rows_hint=rows_hint)
 
 
-def previous_url(clean: DataFrame, bucket_ms: int = 60_000) -> DataFrame:
+def previous_url(clean: DataFrame, bucket_ms: int = 60_000,
+                 rows_hint: int | None = None) -> DataFrame:
     """Add ``prev_url``: the URL of the same user's previous clean view in ``O``."""
     ms = F.unix_millis("event_time")
     return neighbour_value(
         clean, keys=["user_id"], order=arrival_order(),
         order_struct=F.struct(F.col("batch_id"), ms, F.col("seq")),
         buckets=[F.col("batch_id"), F.floor(ms / F.lit(bucket_ms)).cast("long")],
-        value=F.col("url"), out="prev_url", direction="previous")
+        value=F.col("url"), out="prev_url", direction="previous", rows_hint=rows_hint)

@@ -30,7 +30,7 @@ def with_seed(events: DataFrame, seeds: DataFrame) -> DataFrame:
 
 
 def numbered_events(events: DataFrame, seeds: DataFrame,
-                    bucket_width: int = 1 << 16) -> DataFrame:
+                    bucket_width: int = 1 << 16, rows_hint: int | None = None) -> DataFrame:
     """Every event with ``closes`` (it ends its session) and ``session_idx``
     (0-based number of sessions of the id closed before it)."""
     ev = with_seed(events, seeds).withColumn(
@@ -38,7 +38,8 @@ def numbered_events(events: DataFrame, seeds: DataFrame,
     return running_aggregate(
         ev, keys=["id"], order=[F.col("seq").asc()],
         buckets=[seq_bucket(F.col("seq"), bucket_width)],
-        value=F.col("closes").cast("long"), how="sum", out="session_idx", inclusive=False)
+        value=F.col("closes").cast("long"), how="sum", out="session_idx", inclusive=False,
+        rows_hint=rows_hint)
 
 
 def seed_element() -> F.Column:
@@ -46,10 +47,10 @@ def seed_element() -> F.Column:
                     F.col("seed_is_last").alias("is_last"))
 
 
-def sessions(events: DataFrame, seeds: DataFrame) -> DataFrame:
+def sessions(events: DataFrame, seeds: DataFrame, rows_hint: int | None = None) -> DataFrame:
     """One row per (id, session): ``closed``, first/last seq, event count,
     oldest event and ``user_events`` (newest first, seed last)."""
-    ev = numbered_events(events, seeds)
+    ev = numbered_events(events, seeds, rows_hint=rows_hint)
     element = F.struct(F.col("id").cast("long").alias("id"), F.col("data"), F.col("is_last"))
     grouped = ev.groupBy("id", "session_idx").agg(
         F.max("closes").alias("closed"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.operators import addresses as ad
-from shopflow.sources.tables import read_table
+from shopflow.sources.tables import read_table, table_rows
 
 
 def latest_address(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,7 +22,8 @@ QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY seq DESC) = 1
 
 def address_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's addresses as validity periods closed by the next change."""
-    return ad.validity_periods(read_table(spark, tables_dir, "address_updates"))
+    return ad.validity_periods(read_table(spark, tables_dir, "address_updates"),
+                               rows_hint=table_rows(spark, tables_dir, "address_updates"))
 
 
 ADDRESS_HISTORY_SQL = """

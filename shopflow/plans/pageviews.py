@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.operators import pageviews as pv
-from shopflow.sources.tables import intermediate_table, read_table
+from shopflow.sources.tables import intermediate_table, read_table, table_rows
 
 # ---------------------------------------------------------------- the job
 
@@ -21,7 +21,7 @@ def clean_page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     views = read_table(spark, tables_dir, "page_views")
     kept = intermediate_table(pv.drop_bots(pv.first_delivery(views)), "clean_page_views")
-    return pv.running_url_count(kept)
+    return pv.running_url_count(kept, rows_hint=kept.count())
 
 
 def page_view_filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,7 +64,8 @@ SELECT seq, batch_id, page_view_id, user_id, url, event_time, received_at FROM f
 def drop_out_of_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user, views strictly later than every earlier-arriving view."""
     views = read_table(spark, tables_dir, "page_views")
-    return pv.in_order_views(views).select(
+    rows = table_rows(spark, tables_dir, "page_views")
+    return pv.in_order_views(views, rows_hint=rows).select(
         "seq", "page_view_id", "user_id", "url", "event_time")
 
 
@@ -87,7 +88,8 @@ def out_of_order_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     views = read_table(spark, tables_dir, "page_views") \
         .where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
     totals = views.groupBy("user_id").agg(F.count(F.lit(1)).alias("views"))
-    kept = pv.in_order_views(views).groupBy("user_id").agg(
+    kept = pv.in_order_views(views, rows_hint=table_rows(spark, tables_dir, "page_views")) \
+        .groupBy("user_id").agg(
         F.count(F.lit(1)).alias("kept"))
     return totals.join(kept, "user_id", "left").select(
         "user_id", "views", F.coalesce("kept", F.lit(0)).cast("long").alias("kept"),
@@ -107,7 +109,8 @@ FROM totals t LEFT JOIN kept k USING (user_id)
 def event_time_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Position of each view within its arrival batch by event time (ms), then seq."""
     views = read_table(spark, tables_dir, "page_views")
-    return pv.batch_positions(views).select(
+    rows = table_rows(spark, tables_dir, "page_views")
+    return pv.batch_positions(views, rows_hint=rows).select(
         "batch_id", F.col("position").cast("long"), "seq", "page_view_id", "event_time")
 
 
@@ -285,10 +288,10 @@ def approx_lateness_quantiles(spark: SparkSession, tables_dir: str,
 # ---------------------------------------------------------------- graph
 
 
-def url_transitions(clean: DataFrame) -> DataFrame:
+def url_transitions(clean: DataFrame, rows_hint: int | None = None) -> DataFrame:
     """Weighted moves ``(src, dst, w)`` between consecutive clean views of a
     user (in order ``O``) whose URLs differ."""
-    moves = pv.previous_url(clean).where(
+    moves = pv.previous_url(clean, rows_hint=rows_hint).where(
         F.col("prev_url").isNotNull() & (F.col("prev_url") != F.col("url")))
     return moves.groupBy(F.col("prev_url").alias("src"), F.col("url").alias("dst")) \
         .agg(F.count(F.lit(1)).cast("double").alias("w"))
@@ -301,7 +304,7 @@ def url_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     The clean views are written once as an intermediate table, as the
     previous-URL scan reads them in several passes."""
     clean = intermediate_table(_clean_unique(spark, tables_dir), "clean_page_views")
-    moves = url_transitions(clean)
+    moves = url_transitions(clean, rows_hint=clean.count())
     return moves.select(F.col("src").alias("from_url"), F.col("dst").alias("to_url"),
                         F.col("w").cast("long").alias("moves"))
 
@@ -320,7 +323,8 @@ def url_transition_rank(spark: SparkSession, tables_dir: str, damping: float = 0
     from shopflow.operators.graph import stationary_rank
     clean = intermediate_table(_clean_unique(spark, tables_dir), "clean_page_views")
     nodes = clean.select(F.col("url").alias("node")).distinct()
-    ranks = stationary_rank(nodes, url_transitions(clean), damping=damping, tol=tol)
+    ranks = stationary_rank(nodes, url_transitions(clean, rows_hint=clean.count()),
+                            damping=damping, tol=tol)
     return ranks.select(F.col("node").alias("url"), "rank")
 
 

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators import sessions as ss
-from shopflow.sources.tables import read_table
+from shopflow.sources.tables import read_table, table_rows
 
 
 def _sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ss.sessions(read_table(spark, tables_dir, "user_events"),
-                       read_table(spark, tables_dir, "session_seeds"))
+                       read_table(spark, tables_dir, "session_seeds"),
+                       rows_hint=table_rows(spark, tables_dir, "user_events"))
 
 
 def user_session_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,7 +60,8 @@ SELECT id, first_seq, elements AS user_events FROM s WHERE NOT closed
 def session_store_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final keyed session store after closed sessions overwrite the seeds."""
     seeds = read_table(spark, tables_dir, "session_seeds")
-    sess = ss.sessions(read_table(spark, tables_dir, "user_events"), seeds)
+    sess = ss.sessions(read_table(spark, tables_dir, "user_events"), seeds,
+                       rows_hint=table_rows(spark, tables_dir, "user_events"))
     return ss.store_state(sess, seeds)
 
 

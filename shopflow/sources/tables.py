@@ -31,6 +31,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def table_rows(spark: SparkSession, tables_dir: str, name: str) -> int:
+    """Row count of a stored table (answered from Parquet footers). Used as
+    an upper bound on the rows of any query over the table."""
+    return read_table(spark, tables_dir, name).count()
+
+
 def stream_table(spark: SparkSession, path: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of Parquet files of table ``name`` under ``path``.

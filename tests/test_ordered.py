@@ -13,8 +13,9 @@ from shopflow.operators.ordered import neighbour_value, running_aggregate, seq_b
 import pytest
 
 
-@pytest.mark.parametrize("min_hot_rows", [1, 100, 10_000])
-def test_bucketed_scans_equal_window_functions(spark, min_hot_rows):
+@pytest.mark.parametrize("min_hot_rows,rows_hint", [(1, None), (100, None), (10_000, None),
+                                                    (10_000, 600)])
+def test_bucketed_scans_equal_window_functions(spark, min_hot_rows, rows_hint):
     rng = random.Random(5)
     # One hot key holding most rows, plus a few cold keys.
     rows = [(i, "hot" if rng.random() < 0.7 else f"k{rng.randint(0, 5)}", rng.randint(0, 50))
@@ -23,7 +24,7 @@ def test_bucketed_scans_equal_window_functions(spark, min_hot_rows):
     b = [seq_bucket(F.col("seq"), 16)]
     w = Window.partitionBy("k").orderBy("seq")
     frame = w.rowsBetween(Window.unboundedPreceding, -1)
-    hot = {"min_hot_rows": min_hot_rows}
+    hot = {"min_hot_rows": min_hot_rows, "rows_hint": rows_hint}
     got = running_aggregate(df, ["k"], [F.col("seq")], b, F.col("v"), "max", "m",
                             inclusive=False, **hot)
     got = running_aggregate(got, ["k"], [F.col("seq")], b, F.col("v"), "sum", "s", **hot)
