@@ -36,8 +36,9 @@ from pyspark.sql import functions as F
 
 _HOW = {"sum": F.sum, "max": F.max, "min": F.min}
 
-# A key is split into buckets from this many rows on ...
-MIN_HOT_ROWS = 100_000
+# A key is split into buckets from this many rows on (a window task holds
+# at most about this many rows of one key) ...
+MIN_HOT_ROWS = 1_000_000
 # ... and at most this many keys are split (the broadcast list's bound).
 MAX_HOT_KEYS = 10_000
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.operators import pageviews as pv
+from shopflow.operators.ordered import MIN_HOT_ROWS
 from shopflow.sources.tables import intermediate_table, read_table, table_rows
 
 # ---------------------------------------------------------------- the job
@@ -14,14 +15,27 @@ from shopflow.sources.tables import intermediate_table, read_table, table_rows
 def clean_page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows the page-view filter job keeps, with ``views_counter`` attached.
 
-    The first-delivery and filter steps are written once as an intermediate
-    table: the running counter reads them three times (hot URLs, the scan
-    inside buckets, the bucket totals), and re-reading a written table is
-    much cheaper than repeating the first-delivery shuffle.
+    On large inputs the first-delivery and filter steps are written once as
+    an intermediate table: the running counter reads them three times (hot
+    URLs, the scan inside buckets, the bucket totals), and re-reading a
+    written table is much cheaper than repeating the first-delivery shuffle.
     """
     views = read_table(spark, tables_dir, "page_views")
-    kept = intermediate_table(pv.drop_bots(pv.first_delivery(views)), "clean_page_views")
-    return pv.running_url_count(kept, rows_hint=kept.count())
+    kept, rows = _clean_for_scans(spark, tables_dir, pv.drop_bots(pv.first_delivery(views)))
+    return pv.running_url_count(kept, rows_hint=rows)
+
+
+def _clean_for_scans(spark: SparkSession, tables_dir: str, clean: DataFrame
+                     ) -> tuple[DataFrame, int]:
+    """``clean`` ready for the several passes of a bucketed scan, with a row
+    bound. Below the hot-key threshold the scan is a single window pass, so
+    the rows stay lazy; above it they are written once as an intermediate
+    table (and counted from its footers)."""
+    rows = table_rows(spark, tables_dir, "page_views")
+    if rows < MIN_HOT_ROWS:
+        return clean, rows
+    kept = intermediate_table(clean, "clean_page_views")
+    return kept, kept.count()
 
 
 def page_view_filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -303,8 +317,8 @@ def url_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The clean views are written once as an intermediate table, as the
     previous-URL scan reads them in several passes."""
-    clean = intermediate_table(_clean_unique(spark, tables_dir), "clean_page_views")
-    moves = url_transitions(clean, rows_hint=clean.count())
+    clean, rows = _clean_for_scans(spark, tables_dir, _clean_unique(spark, tables_dir))
+    moves = url_transitions(clean, rows_hint=rows)
     return moves.select(F.col("src").alias("from_url"), F.col("dst").alias("to_url"),
                         F.col("w").cast("long").alias("moves"))
 
@@ -321,9 +335,9 @@ def url_transition_rank(spark: SparkSession, tables_dir: str, damping: float = 0
                         tol: float = 1e-10) -> DataFrame:
     """Stationary importance (PageRank) of URLs in the graph of users' moves."""
     from shopflow.operators.graph import stationary_rank
-    clean = intermediate_table(_clean_unique(spark, tables_dir), "clean_page_views")
+    clean, rows = _clean_for_scans(spark, tables_dir, _clean_unique(spark, tables_dir))
     nodes = clean.select(F.col("url").alias("node")).distinct()
-    ranks = stationary_rank(nodes, url_transitions(clean, rows_hint=clean.count()),
+    ranks = stationary_rank(nodes, url_transitions(clean, rows_hint=rows),
                             damping=damping, tol=tol)
     return ranks.select(F.col("node").alias("url"), "rank")
 
