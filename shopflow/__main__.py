@@ -33,7 +33,8 @@ def _stream(args, spark) -> None:
              "address_history": "address_updates", "stream_monitor": "raw_messages",
              "replay": args.table or "page_views"}[args.job]
     src = landing_stream(spark, args.landing, table,
-                         max_files_per_trigger=1 if args.job == "replay" else None)
+                         max_files_per_trigger=1 if args.job == "replay" else None,
+                         recursive=args.recursive)
     ck, out = args.checkpoint, args.out
     if args.job == "page_view_export":
         q = jobs.start_page_view_export(src, out, ck, trigger)
@@ -74,6 +75,8 @@ def main(argv: list[str] | None = None) -> int:
     st.add_argument("--checkpoint", required=True)
     st.add_argument("--tables", help="folder with products / session_seeds")
     st.add_argument("--table", help="table name of the replayed files")
+    st.add_argument("--recursive", action="store_true",
+                    help="also read files in sub-folders of the landing folder")
     st.add_argument("--continuous", action="store_true")
     st.add_argument("--interval", default="10 seconds")
     st.add_argument("--master")

@@ -20,3 +20,18 @@ def test_run_writes_parquet(spark, sf_dir, capsys):
     out = f"{checkpoint_root(spark)}/cli/{uuid.uuid4().hex}"
     assert main(["run", "payment_validation_job", "--tables", sf_dir, "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_stream_command_publishes_messages(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from shopflow import schemas
+    root = f"{checkpoint_root(spark)}/cli/{uuid.uuid4().hex}"
+    t0 = dt.datetime(2026, 3, 2)
+    rows = [(1, 0, "1", "2", Decimal("5"), t0), (2, 0, "666", "2", Decimal("5"), t0)]
+    spark.createDataFrame(rows, schemas.PAYMENTS).write.parquet(f"{root}/landing/b0")
+    assert main(["stream", "payment_validation", "--landing", f"{root}/landing",
+                 "--out", f"{root}/out", "--checkpoint", f"{root}/ck", "--recursive"]) == 0
+    got = spark.read.schema("key string, value string").json(f"{root}/out").collect()
+    assert [r.key for r in got] == ["1"]
