@@ -3,7 +3,9 @@ same-day pairing of address changes with payments."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.operators.ordered import first_per_key, neighbour_value, seq_bucket
@@ -32,13 +34,21 @@ def validity_periods(changes: DataFrame, bucket_width: int = 1 << 16,
                       "valid_to", F.col("valid_to").isNull().alias("is_current"))
 
 
-def same_day_pairs(changes: DataFrame, payments: DataFrame) -> DataFrame:
-    """Inner equi-join of address changes and payments on user and UTC day."""
+def same_day_pairs(changes: DataFrame, payments: DataFrame,
+                   scope: Callable[[str], Column] | None = None,
+                   scope_name: str = "day") -> DataFrame:
+    """Inner equi-join of address changes and payments on user and scope.
+
+    ``scope`` maps a timestamp column name to the scope value (default: its
+    UTC date); rows of different scopes never meet, and null users never
+    match. Every matching pair is one row.
+    """
+    scope = scope or (lambda c: F.to_date(c))
     a = changes.where(F.col("user_id").isNotNull()).select(
-        F.to_date("received_at").alias("day"), "user_id",
+        scope("received_at").alias(scope_name), "user_id",
         F.col("seq").alias("address_seq"), "street")
     p = payments.where(F.col("user_id").isNotNull()).select(
-        F.to_date("received_at").alias("day"), "user_id",
+        scope("received_at").alias(scope_name), "user_id",
         F.col("seq").alias("payment_seq"), "amount")
-    return a.join(p, ["day", "user_id"], "inner").select(
-        "day", "user_id", "address_seq", "street", "payment_seq", "amount")
+    return a.join(p, [scope_name, "user_id"], "inner").select(
+        scope_name, "user_id", "address_seq", "street", "payment_seq", "amount")

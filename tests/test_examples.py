@@ -34,3 +34,16 @@ def test_proper_url_passes_and_bot_does_not(spark):
     rows = [(1, 0, 1, "u", "www.proper-url.com", T0, T0), (2, 0, 2, "u", "www.bot.com", T0, T0)]
     out = pv.export_record(pv.clean_views(spark.createDataFrame(rows, schemas.PAGE_VIEWS)))
     assert [(r.url, r.views_counter) for r in out.collect()] == [("www.proper-url.com", 1)]
+
+
+def test_pairs_never_cross_scopes(spark):
+    from pyspark.sql import functions as F
+    changes = spark.createDataFrame([(1, "1", "x", T0)], schemas.ADDRESS_UPDATES)
+    payments = spark.createDataFrame(
+        [(10, 0, "1", "p", Decimal("1"), T0 + dt.timedelta(minutes=5)),
+         (11, 1, "1", "p", Decimal("2"), T0 + dt.timedelta(minutes=15))], schemas.PAYMENTS)
+    by_slice = same_day_pairs(changes, payments,
+                              scope=lambda c: F.window(c, "10 minutes").start,
+                              scope_name="slice")
+    assert [r.payment_seq for r in by_slice.collect()] == [10]
+    assert sorted(r.payment_seq for r in same_day_pairs(changes, payments).collect()) == [10, 11]
