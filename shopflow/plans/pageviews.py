@@ -46,7 +46,7 @@ def page_view_filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Shared by the SQL below: first delivery per id in arrival order O.
 _FIRST_SQL = """
-o AS (SELECT *, COALESCE(epoch_ms(event_time), -9223372036854775807) AS ms FROM page_views),
+o AS (SELECT *, COALESCE(CAST(floor(epoch_us(event_time) / 1000) AS BIGINT), -9223372036854775807) AS ms FROM page_views),
 first AS (SELECT * FROM o QUALIFY row_number() OVER (
             PARTITION BY page_view_id ORDER BY batch_id, ms, seq) = 1),
 kept AS (SELECT * FROM first WHERE url IS NOT NULL AND user_id IS NOT NULL
@@ -130,7 +130,7 @@ def event_time_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 EVENT_TIME_SORT_SQL = """
 SELECT batch_id, row_number() OVER (PARTITION BY batch_id ORDER BY
-         COALESCE(epoch_ms(event_time), -9223372036854775807), seq) AS position,
+         COALESCE(CAST(floor(epoch_us(event_time) / 1000) AS BIGINT), -9223372036854775807), seq) AS position,
        seq, page_view_id, event_time
 FROM page_views
 """
