@@ -136,3 +136,16 @@ def test_space_split_words(spark):
     df = spark.createDataFrame([("a  b ",), ("",), ("  ",), (None,), ("x\ty",)], "text string")
     got = {r.word: r["count"] for r in word_counts(df, "text").collect()}
     assert got == {"a": 1, "": 2, "b": 1, "x\ty": 1}
+
+
+def test_batch_positions_truncate_to_milliseconds(spark):
+    # .477966 s truncates to 477 ms and sorts before .478454 s, although its
+    # seq is larger; .784519 and .784288 share 784 ms, so seq decides.
+    base = dt.datetime(2026, 3, 2, 17, 14, 26)
+    rows = [(20, 0, 1, "u", "/p", base.replace(microsecond=477966), T0),
+            (10, 0, 2, "u", "/p", base.replace(microsecond=478454), T0),
+            (30, 0, 3, "u", "/p", base.replace(microsecond=784519), T0),
+            (40, 0, 4, "u", "/p", base.replace(microsecond=784288), T0)]
+    df = spark.createDataFrame(rows, schemas.PAGE_VIEWS)
+    got = {r.seq: r.position for r in pv.batch_positions(df).collect()}
+    assert got == {20: 1, 10: 2, 30: 3, 40: 4}
