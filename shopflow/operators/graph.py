@@ -81,6 +81,10 @@ def stationary_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
             held = held[-1:]
             if stats["s"] and stats["d"] / stats["s"] < tol * unroll:
                 break
+    # The loop ends on a checkpoint, so the persisted steps can be released.
+    for old in held:
+        if old is not y:
+            old.unpersist()
     total = y.agg(F.sum("y")).first()[0]
     return y.select("node", (F.col("y") / F.lit(total)).alias("rank"))
 
