@@ -91,14 +91,6 @@ USER_EVENT_STRUCT = T.StructType([
 ])
 
 # Avro export record of a cleaned page view: five non-null fields.
-PAGE_VIEW_EXPORT = T.StructType([
-    T.StructField("page_view_id", T.IntegerType(), nullable=False),
-    T.StructField("user_id", T.StringType(), nullable=False),
-    T.StructField("url", T.StringType(), nullable=False),
-    T.StructField("event_timestamp", T.DoubleType(), nullable=False),
-    T.StructField("views_counter", T.IntegerType(), nullable=False),
-])
-
 PAGE_VIEW_EXPORT_AVRO = """{
   "type": "record",
   "name": "PageViewWithViewCounter",

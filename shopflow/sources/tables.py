@@ -37,19 +37,6 @@ def table_rows(spark: SparkSession, tables_dir: str, name: str) -> int:
     return read_table(spark, tables_dir, name).count()
 
 
-def stream_table(spark: SparkSession, path: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of Parquet files of table ``name`` under ``path``.
-
-    New files landing in ``path`` become new micro-batches; the schema is
-    fixed up front, as a file stream cannot infer one.
-    """
-    reader = spark.readStream.schema(TABLES[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
-
-
 def intermediate_table(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once as Parquet into a fresh folder under the shared
     checkpoint root and return a reader of it.

@@ -149,3 +149,15 @@ def test_batch_positions_truncate_to_milliseconds(spark):
     df = spark.createDataFrame(rows, schemas.PAGE_VIEWS)
     got = {r.seq: r.position for r in pv.batch_positions(df).collect()}
     assert got == {20: 1, 10: 2, 30: 3, 40: 4}
+
+
+def test_blacklist_table_matches_the_fixed_list(spark):
+    rows = [(1, 0, "1", "2", Decimal("1"), T0), (2, 0, "666", "2", Decimal("1"), T0),
+            (3, 0, "1", "234", Decimal("1"), T0), (4, 0, None, "2", Decimal("1"), T0),
+            (5, 0, "1", None, Decimal("1"), T0), (6, 0, " 123", "2", Decimal("1"), T0)]
+    df = spark.createDataFrame(rows, schemas.PAYMENTS)
+    listed = spark.createDataFrame([(b,) for b in pay.BLACKLIST], "id string")
+    got = sorted(r.seq for r in pay.exclude_listed_parties(df, listed).collect())
+    want = sorted(r.seq for r in df.where(~pay.listed("user_id") & ~pay.listed("payee"))
+                  .collect())
+    assert got == want == [1, 4, 5, 6]

@@ -334,3 +334,22 @@ def test_offsets_are_read_from_broker_progress():
                                                        "endOffset": {"logOffset": 1}}]}]
     assert sorted(jobs.offsets_from_progress(progress)) == [
         (3, "page_views", 0, 2, 2), (3, "payment", 0, 10, 15), (3, "payment", 1, 4, 6)]
+
+
+def test_offset_range_stream_matches_the_table_form(spark, run):
+    from shopflow.operators import monitor
+    b0 = [("payment", 0, 0, "k", "{}", at(1)), ("payment", 0, 1, "k", "x", at(2)),
+          ("cart_event", 1, 5, None, "{}", at(3))]
+    b1 = [("payment", 0, 2, "k", "{}", at(601)), ("payment", 0, 2, "k", "{}", at(601))]
+    # Later messages move the broker-time watermark past the first two slices.
+    b2 = [("payment", 0, 3, "k", "{}", at(3000))]
+    b3 = [("payment", 0, 4, "k", "{}", at(3001))]
+    src = land(spark, run, schemas.RAW_MESSAGES, [b0, b1, b2, b3])
+    ranges = jobs.offset_ranges_stream(stream_of(spark, src, "raw_messages"))
+    q = (ranges.writeStream.format("parquet").option("path", f"{run}/out")
+         .option("checkpointLocation", f"{run}/ck").trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = sorted(spark.read.parquet(f"{run}/out").collect())
+    want = sorted(monitor.offset_ranges(spark.createDataFrame(b0 + b1, schemas.RAW_MESSAGES))
+                  .collect())
+    assert got == want and len(got) == 3
