@@ -353,3 +353,46 @@ def test_offset_range_stream_matches_the_table_form(spark, run):
     want = sorted(monitor.offset_ranges(spark.createDataFrame(b0 + b1, schemas.RAW_MESSAGES))
                   .collect())
     assert got == want and len(got) == 3
+
+
+def test_address_history_stream_matches_the_table_form(spark, run):
+    from shopflow.operators.addresses import validity_periods
+    b0 = [(1, "u1", "a", at(1)), (2, "u2", "b", at(2)), (2, "u2", "b", at(2))]
+    b1 = [(3, "u1", "c", at(601)), (4, "u1", None, at(602)), (5, None, "x", at(603))]
+    src = land(spark, run, schemas.ADDRESS_UPDATES, [b0, b1])
+    jobs.start_address_history(stream_of(spark, src, "address_updates"), f"{run}/t",
+                               f"{run}/ck").awaitTermination()
+    got = sorted(KeyedTable(spark, f"{run}/t", ["user_id"]).read().collect())
+    want = sorted(validity_periods(spark.createDataFrame(b0 + b1, schemas.ADDRESS_UPDATES))
+                  .collect())
+    assert got == want and len(got) == 4
+
+
+def test_hourly_views_stream_finalises_passed_hours(spark, run):
+    b0 = _views(0, [(1, 1, "a", "/x", 10), (2, 2, "b", "/x", 20), (3, 3, "a", "/bot", 30),
+                    (4, 1, "a", "/x", 10)])
+    b1 = _views(1, [(5, 4, "c", "/y", 3700), (6, 5, "c", "/x", 3800)])
+    # Views two hours later move the event-time watermark past the first hour.
+    b2 = _views(2, [(7, 6, "d", "/z", 3 * 3600 + 1)])
+    b3 = _views(3, [(8, 7, "d", "/z", 3 * 3600 + 2)])
+    src = land(spark, run, schemas.PAGE_VIEWS, [b0, b1, b2, b3])
+    hourly = jobs.watermarked_hourly_views_stream(stream_of(spark, src, "page_views"))
+    q = (hourly.writeStream.format("parquet").option("path", f"{run}/out")
+         .option("checkpointLocation", f"{run}/ck").trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = sorted((r.hour_start, r.url, r.views) for r in spark.read.parquet(f"{run}/out").collect())
+    assert got == [(at(0), "/x", 2), (at(3600), "/x", 1), (at(3600), "/y", 1)]
+
+
+def test_sessions_also_close_after_a_quiet_gap(spark, run):
+    b0 = _events(0, [(1, 1, "a", False), (2, 1, "b", False)])
+    # The next event of user 1 arrives an hour later: the first session closes.
+    b1 = [(3, 6, 1, "c", False, at(3600 + 3)), (4, 6, 2, "z", True, at(3600 + 4))]
+    b2 = [(5, 12, 2, "y", False, at(7200 + 5))]
+    seeds = spark.createDataFrame([(1, "s", False)], schemas.SESSION_SEEDS)
+    src = land(spark, run, schemas.USER_EVENTS, [b0, b1, b2])
+    jobs.start_sessions(stream_of(spark, src, "user_events"), seeds, f"{run}/out",
+                        f"{run}/ck", gap="30 minutes").awaitTermination()
+    hist = spark.read.parquet(f"{run}/out/history").collect()
+    got = sorted((r.id, r.session_no, [e.data for e in r.user_events]) for r in hist)
+    assert (1, 1, ["b", "a", "s"]) in got and (2, 1, ["z"]) in got
