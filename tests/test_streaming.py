@@ -157,12 +157,14 @@ def test_keyed_merge_is_idempotent_on_replay(spark, run):
     src = land(spark, run, schemas.ADDRESS_UPDATES, [changes])
     jobs.start_latest_address(stream_of(spark, src, "address_updates"), f"{run}/t",
                               f"{run}/ck").awaitTermination()
-    table = KeyedTable(spark, f"{run}/t", ["user_id"])
+    table = KeyedTable(spark, f"{run}/t", ["user_id"], newest_by="seq")
     first = sorted(table.read().collect())
     upd = spark.createDataFrame([("u1", "c", 3, at(3))],
                                 "user_id string, street string, seq long, received_at timestamp")
     table.merge(upd, 1)
     table.merge(upd, 1)
+    # An older change merged later does not win: the largest seq decides.
+    table.merge(spark.createDataFrame([("u2", "old", 0, at(0))], upd.schema), 2)
     after = {r.user_id: r.street for r in table.read().collect()}
     assert after == {"u1": "c", "u2": "b"} and len(first) == 2
 
