@@ -364,7 +364,7 @@ def test_address_history_stream_matches_the_table_form(spark, run):
     src = land(spark, run, schemas.ADDRESS_UPDATES, [b0, b1])
     jobs.start_address_history(stream_of(spark, src, "address_updates"), f"{run}/t",
                                f"{run}/ck").awaitTermination()
-    got = sorted(KeyedTable(spark, f"{run}/t", ["user_id"]).read().collect())
+    got = sorted(KeyedTable(spark, f"{run}/t/periods", ["seq"]).read().collect())
     want = sorted(validity_periods(spark.createDataFrame(b0 + b1, schemas.ADDRESS_UPDATES))
                   .collect())
     assert got == want and len(got) == 4
