@@ -398,3 +398,13 @@ def test_sessions_also_close_after_a_quiet_gap(spark, run):
     hist = spark.read.parquet(f"{run}/out/history").collect()
     got = sorted((r.id, r.session_no, [e.data for e in r.user_events]) for r in hist)
     assert (1, 1, ["b", "a", "s"]) in got and (2, 1, ["z"]) in got
+
+
+def test_kafka_source_explains_a_missing_connector(spark):
+    from shopflow.streaming.io import kafka_envelope
+    try:
+        envelope = kafka_envelope(spark, "localhost:1", ["payment"])
+    except RuntimeError as exc:
+        assert "spark-sql-kafka" in str(exc)
+    else:
+        assert envelope.columns == ["topic", "partition", "offset", "key", "value", "timestamp"]
