@@ -40,18 +40,15 @@ def whitespace_tokens(text: Column) -> Column:
         .otherwise(F.split(trimmed, _ASCII_WS + "+", -1))
 
 
-def ngrams(tokens: Column, n: int) -> Column:
-    """Array of ``n`` consecutive tokens joined by one space.
-
-    Built by zipping ``n`` shifted views of the array, so the cost is linear in
-    the number of tokens. ``tokens`` should be a column reference, not an
-    expression, so it is evaluated once.
-    """
-    if n == 1:
-        return tokens
-    count = F.size(tokens) - F.lit(n - 1)
-    grams = F.slice(tokens, 1, count)
-    for shift in range(1, n):
-        grams = F.zip_with(grams, F.slice(tokens, shift + 1, count),
-                           lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.when(count <= 0, F.array().cast("array<string>")).otherwise(grams)
+def ngram_parts(tokens: Column, n: int) -> Column:
+    """Array of structs holding each ``n`` consecutive tokens (fields ``"0"``
+    .. ``"n-1"``), built by zipping ``n`` shifted views of the array with the
+    compiled ``arrays_zip`` rather than a per-element lambda. Join a struct's
+    fields with :func:`ngram_text` after exploding."""
+    count = F.greatest(F.size(tokens) - F.lit(n - 1), F.lit(0))
+    return F.arrays_zip(*[F.slice(tokens, i + 1, count) for i in range(n)])
+
+
+def ngram_text(part: Column, n: int) -> Column:
+    """The phrase of one :func:`ngram_parts` element: tokens joined by a space."""
+    return F.concat_ws(" ", *[part[str(i)] for i in range(n)])

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.functions.text import ngrams, space_split_tokens, whitespace_tokens
+from shopflow.functions.text import (ngram_parts, ngram_text, space_split_tokens,
+                                     whitespace_tokens)
 
 
 def word_counts(df: DataFrame, text_col: str, scope: list[str] | None = None) -> DataFrame:
@@ -34,10 +35,14 @@ def top_phrases(df: DataFrame, text_col: str, n: int = 2, k: int = 20,
                 label: str = "phrase") -> DataFrame:
     """The ``k`` most frequent ``n``-token phrases (whitespace tokens), ranked
     by count descending, ties by phrase in code point order."""
-    # Tokens become a column of their own first, so the n-gram lambda reads
-    # the array instead of re-tokenising the text once per position.
+    # Tokens become a column of their own first, so the shifted views read
+    # the array instead of re-tokenising the text for each of them.
     toks = df.select(whitespace_tokens(F.col(text_col)).alias("__toks"))
-    phrases = toks.select(F.explode(ngrams(F.col("__toks"), n)).alias(label))
+    if n == 1:
+        phrases = toks.select(F.explode("__toks").alias(label))
+    else:
+        parts = toks.select(F.explode(ngram_parts(F.col("__toks"), n)).alias("__g"))
+        phrases = parts.select(ngram_text(F.col("__g"), n).alias(label))
     counts = phrases.groupBy(label).agg(F.count(F.lit(1)).alias("count"))
     top = counts.orderBy(F.col("count").desc(), F.col(label).asc()).limit(k)
     return rank_rows(top, [F.col("count").desc(), F.col(label).asc()]) \

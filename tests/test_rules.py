@@ -161,3 +161,17 @@ def test_blacklist_table_matches_the_fixed_list(spark):
     want = sorted(r.seq for r in df.where(~pay.listed("user_id") & ~pay.listed("payee"))
                   .collect())
     assert got == want == [1, 4, 5, 6]
+
+
+def test_ngrams_of_short_and_empty_texts(spark):
+    from shopflow.functions.text import ngram_parts, ngram_text, whitespace_tokens
+    df = spark.createDataFrame([(1, "a b\tc  d"), (2, "solo"), (3, "  "), (4, None), (5, "x y")],
+                               "id int, text string")
+    toks = df.select("id", whitespace_tokens(F.col("text")).alias("t"))
+    grams = toks.select("id", F.explode(ngram_parts(F.col("t"), 3)).alias("g")) \
+        .select("id", ngram_text(F.col("g"), 3).alias("p"))
+    assert sorted((r.id, r.p) for r in grams.collect()) == [(1, "a b c"), (1, "b c d")]
+    pairs = toks.select("id", F.explode(ngram_parts(F.col("t"), 2)).alias("g")) \
+        .select("id", ngram_text(F.col("g"), 2).alias("p"))
+    assert sorted((r.id, r.p) for r in pairs.collect()) == [
+        (1, "a b"), (1, "b c"), (1, "c d"), (5, "x y")]
