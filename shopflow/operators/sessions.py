@@ -63,7 +63,8 @@ def sessions(events: DataFrame, seeds: DataFrame, rows_hint: int | None = None)
         F.first("has_seed").alias("has_seed"),
         F.first("seed_data").alias("seed_data"),
         F.first("seed_is_last").alias("seed_is_last"))
-    newest_first = F.transform("__evs", lambda x: x["e"])
+    # Selecting a field of an array of structs yields the array of that field.
+    newest_first = F.col("__evs")["e"]
     elements = F.when(F.col("has_seed"), F.concat(newest_first, F.array(seed_element()))) \
         .otherwise(newest_first)
     return grouped.withColumn("user_events", elements).drop("__evs")
