@@ -33,8 +33,11 @@ def test_query_matches_sql(spark, sf_dir, con, fn, sql):
     assert_same(fn(spark, sf_dir), con, sql)
 
 
-@pytest.mark.parametrize("fn,sql", [p for p in _pairs() if p.id in {
-    "page_view_filter_job", "payment_validation_job", "abandoned_cart_job",
-    "user_session_job", "message_rejects", "word_count", "top_seller_job"}])
-def test_query_matches_sql_on_odd_rows(spark, odd_dir, fn, sql):
-    assert_same(fn(spark, odd_dir), duck(odd_dir), sql)
+@pytest.fixture(scope="module")
+def odd_con(odd_dir):
+    return duck(odd_dir)
+
+
+@pytest.mark.parametrize("fn,sql", list(_pairs()))
+def test_query_matches_sql_on_odd_rows(spark, odd_dir, odd_con, fn, sql):
+    assert_same(fn(spark, odd_dir), odd_con, sql)
