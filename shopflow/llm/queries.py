@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import bpe, line_dedup, quality, token_files
+from shopflow.llm import bpe, line_dedup, quality, token_files, warc
 from shopflow.session import new_run_dir
 from shopflow.sources.tables import table_path
 
@@ -65,3 +65,13 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
         _table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json").decode(),
         new_run_dir(spark, "token_files"), end_id=1)
     return token_files.read_token_files(files).withColumnRenamed("key", "doc_id")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages, read the archives back and list their captures."""
+    files = warc.write_archives(_table(spark, tables_dir, "pages"), new_run_dir(spark, "warc"))
+    return warc.assemble_captures(warc.read_records(files)).select(
+        F.col("metadata.page_id").cast("long").alias("page_id"), "response.payload_bytes",
+        F.col("response.digest").alias("payload_digest"),
+        F.col("response.type").alias("record_type"),
+        F.col("metadata.refers_to").cast("long").alias("refers_to"))
