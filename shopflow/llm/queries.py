@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import bpe, line_dedup, quality, token_files, warc
+from shopflow.llm import bpe, language_model, line_dedup, quality, token_files, warc
 from shopflow.session import new_run_dir
 from shopflow.sources.tables import table_path
 
@@ -75,3 +75,11 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("response.digest").alias("payload_digest"),
         F.col("response.type").alias("record_type"),
         F.col("metadata.refers_to").cast("long").alias("refers_to"))
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probabilities of all documents; a seventh of them is not learned from."""
+    scores = language_model.score_texts(_table(spark, tables_dir, "documents"),
+                                        "crc32(cast(doc_id as string)) % 7 <> 2")
+    return scores.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
