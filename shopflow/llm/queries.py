@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.llm import bpe, language_model, line_dedup, quality, token_files, warc
+from shopflow.llm.near_copies import near_copy_groups
 from shopflow.session import new_run_dir
 from shopflow.sources.tables import table_path
 
@@ -83,3 +84,8 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
                                         "crc32(cast(doc_id as string)) % 7 <> 2")
     return scores.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of shingles and group of near copies."""
+    return near_copy_groups(_table(spark, tables_dir, "documents"))
