@@ -89,35 +89,36 @@ def stationary_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     return y.select("node", (F.col("y") / F.lit(total)).alias("rank"))
 
 
-def connected_components(edges: DataFrame, max_iter: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Undirected connected components of ``edges(a, b)``.
 
-    Every node is labelled with the smallest node id of its component. Each
-    round propagates the minimum label to neighbours and then jumps labels
-    (``label(label(v))``), which shortens chains quickly; rounds stop when no
-    label changes. Returns ``node, component``.
+    Every node is labelled with the smallest node id of its component. Rounds of
+    two steps turn each component into a star around its smallest node: first all
+    larger neighbours of a node are tied to its smallest neighbour, then its smaller
+    ones. The number of edges never grows, and a node with very many neighbours is
+    only ever reduced to a minimum or joined on its edges, which adaptive execution
+    splits. Rounds end when the edges stay as they are. Returns ``node, component``;
+    edges with a null end are left out.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    links = edges.where(F.col("a") != F.col("b"))
-    e = links.select(F.col("a").alias("src"), F.col("b").alias("dst")) \
-        .unionByName(links.select(F.col("b").alias("src"), F.col("a").alias("dst"))) \
-        .distinct().checkpoint(eager=True)
-    nodes = edges.select(F.col("a").alias("node")).unionByName(
-        edges.select(F.col("b").alias("node"))).distinct()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    for _ in range(max_iter):
-        cand = e.join(labels, e["src"] == labels["node"]).select(
-            e["dst"].alias("node"), labels["label"])
-        prop = labels.unionByName(cand).groupBy("node").agg(F.min("label").alias("label"))
-        hub = prop.select(F.col("node").alias("hub"), F.col("label").alias("hub_label"))
-        hop = prop.join(hub, prop["label"] == hub["hub"]).select(
-            "node", F.least(F.col("label"), F.col("hub_label")).alias("label"))
-        new = hop.checkpoint(eager=True)
-        old = labels.select(F.col("node").alias("n0"), F.col("label").alias("l0"))
-        changed = new.join(old, new["node"] == old["n0"]) \
-            .where(F.col("label") != F.col("l0")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+    checkpoint_root(edges.sparkSession)
+    edges = edges.where("a is not null and b is not null")
+    alone = edges.where("a = b").select(F.col("a").alias("node"), F.col("a").alias("component"))
+    stars = edges.where("a <> b").select(F.greatest("a", "b").alias("high"),
+                                         F.least("a", "b").alias("low")).distinct().checkpoint()
+    before = None
+    while before != (now := stars.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast(
+            "decimal(38,0)"))).first()):
+        before = now
+        both = stars.select(F.col("high").alias("u"), F.col("low").alias("v")).unionByName(
+            stars.select(F.col("low").alias("u"), F.col("high").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m"))
+        tied = both.where("v > u").join(least, "u") \
+            .select(F.col("v").alias("high"), F.least("u", "m").alias("low"))
+        lowest = tied.groupBy("high").agg(F.min("low").alias("m"))
+        stars = tied.join(lowest, "high").where("low <> m") \
+            .select(F.col("low").alias("high"), F.col("m").alias("low")) \
+            .unionByName(lowest.withColumnRenamed("m", "low")).distinct().checkpoint()
+    centres = stars.select(F.col("low").alias("node"), F.col("low").alias("component"))
+    return stars.select(F.col("high").alias("node"), F.col("low").alias("component")) \
+        .unionByName(centres).unionByName(alone) \
+        .groupBy("node").agg(F.min("component").alias("component"))
