@@ -7,8 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import bpe, language_model, line_dedup, quality, token_files, warc
+from shopflow.llm import (bpe, decontaminate, language_model, line_dedup, quality, token_files,
+                          warc)
 from shopflow.llm.near_copies import near_copy_groups
+from shopflow.llm.neighbours import nearest_neighbours
 from shopflow.session import new_run_dir
 from shopflow.sources.tables import table_path
 
@@ -89,3 +91,22 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's number of shingles and group of near copies."""
     return near_copy_groups(_table(spark, tables_dir, "documents"))
+
+
+def test_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items as question and answer: the last sentence is the answer."""
+    last = F.regexp_extract("text", r"(?s)^.*[.!?]\s+([^.!?]*[.!?]*\s*)$", 1)
+    return _table(spark, tables_dir, "benchmark").select(
+        "item_id", F.expr("text").substr(F.lit(1), F.length("text") - F.length(last))
+        .alias("question"), F.nullif(last, F.lit("")).alias("answer"))
+
+
+def leaked_test_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items that stand in documents."""
+    return decontaminate.find_test_items(_table(spark, tables_dir, "documents"),
+                                         test_items(spark, tables_dir))
+
+
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty nearest embeddings of every twentieth one, by inner product."""
+    return nearest_neighbours(_table(spark, tables_dir, "embeddings"), "vec_id % 20 = 0")
