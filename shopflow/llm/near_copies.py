@@ -367,3 +367,13 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
         .unionByName(sets.where("n_shingles = 0").select(
             "key", "n_shingles", F.col("key").alias("component_id"))) \
         .withColumnRenamed("key", key)
+
+
+def one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` but for near copies of a row with a smaller key.
+
+    Rows with equal keys stay or go together; a row with a null key stays.
+    """
+    copies = near_copy_groups(docs, key, text).where(F.col("component_id") < F.col(key)) \
+        .select(key).distinct()
+    return docs.join(copies, key, "left_anti").select(docs.columns)

@@ -168,8 +168,8 @@ def nearest_neighbours(vectors: DataFrame, queries: str, count: int = 20, key: s
     sizes = posted.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_SIZE).alias("blocks"))
     posted = posted.join(F.broadcast(sizes), "list").withColumn(
         "block", F.pmod(F.xxhash64("id"), F.col("blocks")))
-    asked = asked.join(F.broadcast(sizes), "list").withColumn(
-        "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    asked = asked.join(F.broadcast(sizes.toDF("list", "parts")), "list").withColumn(
+        "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
 
     def compare(held: pa.Table, asking: pa.Table) -> pa.Table:
         ids, query_ids = held.column("id").to_numpy(), asking.column("id").to_numpy()
