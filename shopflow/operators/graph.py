@@ -101,10 +101,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges with a null end are left out.
     """
     checkpoint_root(edges.sparkSession)
-    edges = edges.where("a is not null and b is not null")
-    alone = edges.where("a = b").select(F.col("a").alias("node"), F.col("a").alias("component"))
-    stars = edges.where("a <> b").select(F.greatest("a", "b").alias("high"),
-                                         F.least("a", "b").alias("low")).distinct().checkpoint()
+    # Written once: the edges may be costly to compute.
+    pairs = edges.where("a is not null and b is not null").select(
+        F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct().checkpoint()
+    alone = pairs.where("high = low").toDF("node", "component")
+    stars = pairs.where("high <> low")
     before = None
     while before != (now := stars.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast(
             "decimal(38,0)"))).first()):
