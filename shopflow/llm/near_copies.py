@@ -31,6 +31,8 @@ WORDS = 5
 # Linked: at least this many hundredths of the shingles of both are shared.
 PERCENT = 80
 CHUNK_SETS = 8000
+# Sets whose signatures one task compares, as if it had all signatures of each.
+SETS_PER_PART = 12_000
 CHUNK_SIGNATURES = 4_000_000
 # One-bit min-hashes: linked sets differ in a tenth of them on average, and in more
 # than MAX_BITS of 128 with a chance below one in ten million.
@@ -347,7 +349,7 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
 
     sets = intermediate_table(rows.mapInArrow(measure, "key long, n_shingles long, set long"),
                               "shingle_sets")
-    bits = max(2, (sets.count() // CHUNK_SETS).bit_length())
+    bits = max(2, (sets.count() // SETS_PER_PART).bit_length())
     signed = rows.mapInArrow(_signature_rows(bits), "part int, ids binary, marks binary, "
                                                     "owners binary, signatures binary")
     families = connected_components(
