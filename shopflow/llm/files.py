@@ -37,3 +37,9 @@ def stored_list(files: DataFrame, folder: str) -> DataFrame:
     """Run the writing tasks once and keep what they report."""
     files.write.parquet(f"{folder}/list")
     return files.sparkSession.read.parquet(f"{folder}/list")
+
+
+def one_per_task(files: DataFrame) -> DataFrame:
+    """Deal listed files to as many tasks. A fixed number keeps adaptive execution from
+    putting the few bytes of their names, and so all reading, into one task."""
+    return files.repartition(max(1, files.count()))

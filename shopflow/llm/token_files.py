@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shopflow.llm.blocks import text_blocks
-from shopflow.llm.files import new_name, open_file, open_folder, stored_list
+from shopflow.llm.files import new_name, one_per_task, open_file, open_folder, stored_list
 
 SEQUENCE = 2048
 BATCH_SEQUENCES = 64
-MAX_WORDS = 400_000
+MAX_WORDS = 1_200_000
 DOCS_PER_FILE = 10_000
 
 
@@ -47,7 +47,8 @@ class WordEncoder(dict):
             self.clear()
         words = [text.replace("\n", " ").split(" ") for text in texts]
         new = list({word for some in words for word in some if word not in self})
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
+        for word, found in zip(new, self.tokenizer.encode_batch_fast(
+                new, add_special_tokens=False)):
             self[word] = np.array(found.ids, self.kind).tobytes()
         end = np.array([end_id], self.kind).tobytes()
         return [np.frombuffer(b"".join([*map(self.__getitem__, some), end]), self.kind)
@@ -163,7 +164,7 @@ def read_token_files(files: DataFrame, key_type: str = "long") -> DataFrame:
                              pa.array(sums, pa.int64())],
                             names=["key", "start", "n_tokens", "ids_crc32"])
 
-    return placed.repartition(F.col("path")).mapInArrow(
+    return one_per_task(placed).mapInArrow(
         run, f"key {key_type}, start long, n_tokens long, ids_crc32 long")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.llm.blocks import BLOCK_BYTES, text_blocks
-from shopflow.llm.files import new_name, open_file, open_folder, stored_list
+from shopflow.llm.files import new_name, one_per_task, open_file, open_folder, stored_list
 
 # Shorter payloads are stored each time: a revisit record would save nothing.
 MIN_REVISIT_BYTES = 1000
@@ -168,7 +168,7 @@ def read_records(files: DataFrame) -> DataFrame:
                             rows, held = [], 0
                     yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
-    return files.select("path").repartition(F.col("path")).mapInArrow(run, RECORD_FIELDS)
+    return one_per_task(files.select("path")).mapInArrow(run, RECORD_FIELDS)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
