@@ -31,8 +31,8 @@ from shopflow.llm.blocks import text_blocks
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
 # Bounds of what a worker remembers: about 200 MB each.
-MAX_STATES = 400_000
-MAX_STRETCHES = 1_200_000
+MAX_STATES = 100_000
+MAX_STRETCHES = 1_000_000
 DECODE_TOKENS = 1 << 16
 # Bytes that a state holds before it looks for tokens to emit.
 LOOKAHEAD = 24
