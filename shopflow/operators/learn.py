@@ -110,6 +110,11 @@ def segment_users(features: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
         "user_id", F.col("segment").cast("int"), *FEATURES)
 
 
+# Least spread of log10 amounts: a payer's payments differ by an eighth or so anyway,
+# and rounding in the sums is far below it.
+MIN_SPREAD = 0.05
+
+
 def payment_anomalies(valid: DataFrame, min_history: int = 3, threshold: float = 3.5
                       ) -> DataFrame:
     """Score each validated payment against the payer's *other* payments.
@@ -132,9 +137,9 @@ def payment_anomalies(valid: DataFrame, min_history: int = 3, threshold: float =
     mean_o = F.try_divide(F.col("__s") - F.col("__x"), n_other)
     var_o = F.try_divide(F.col("__q") - F.col("__x") * F.col("__x"), n_other) - mean_o * mean_o
     sd_o = F.sqrt(F.greatest(var_o, F.lit(0.0)))
-    own = F.coalesce((n_other >= min_history) & (sd_o > 1e-9), F.lit(False))
+    own = F.coalesce(n_other >= min_history, F.lit(False))
     mean = F.when(own, mean_o).otherwise(F.lit(gm))
-    sd = F.when(own, sd_o).otherwise(F.lit(gsd if gsd > 1e-9 else 1.0))
+    sd = F.greatest(F.when(own, sd_o).otherwise(F.lit(gsd)), F.lit(MIN_SPREAD))
     score = F.abs(F.col("__x") - mean) / sd
     return j.select("seq", "id", "payee", "amount",
                     F.col("__n").alias("payer_payments"),

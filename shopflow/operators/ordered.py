@@ -14,15 +14,9 @@ comes before every row of bucket ``b' > b`` -- and combine three cheap steps:
 3. a join of the two on ``(key, bucket)``; the big side is already hash
    partitioned on those columns by step 1, so it is shuffled only once.
 
-Only *hot* keys are split: keys with at least ``min_hot_rows`` rows, at most
-``max_hot_keys`` of them (the largest). They are found with a hash aggregate
-and a top-k, so the list is bounded and can be broadcast. Every other key
-keeps a single bucket, so for the long tail the per-bucket table holds one
-row per key, not one per row.
-
-When the caller knows the input has fewer rows than the hot threshold
-(``rows_hint``, e.g. a table's row count from its file footers), no key can be
-hot and the plain window function is used directly.
+Only hot keys are split: those with ``min_hot_rows`` rows or more, found with a
+hash aggregate. Every other key keeps a single bucket, so for the long tail the
+per-bucket table holds one row per key, not one per row.
 
 The result equals the plain window function on every input.
 """
@@ -37,26 +31,21 @@ from pyspark.sql import functions as F
 _HOW = {"sum": F.sum, "max": F.max, "min": F.min}
 
 # A key is split into buckets from this many rows on (a window task holds
-# at most about this many rows of one key) ...
+# at most about this many rows of one key).
 MIN_HOT_ROWS = 1_000_000
-# ... and at most this many keys are split (the broadcast list's bound).
-MAX_HOT_KEYS = 10_000
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int = MIN_HOT_ROWS,
-             max_keys: int = MAX_HOT_KEYS) -> DataFrame:
-    """The (at most ``max_keys``) largest keys with ``min_rows`` rows or more,
-    flagged ``__hot``. Bounded by construction, so safe to broadcast."""
+def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int = MIN_HOT_ROWS) -> DataFrame:
+    """All keys with ``min_rows`` rows or more, flagged ``__hot``. There are at
+    most as many as the table's rows divided by ``min_rows``."""
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    return counts.where(F.col("__n") >= min_rows).orderBy(F.col("__n").desc()) \
-        .limit(max_keys).select(*keys, F.lit(True).alias("__hot"))
+    return counts.where(F.col("__n") >= min_rows).select(*keys, F.lit(True).alias("__hot"))
 
 
 def _bucketed(df: DataFrame, keys: Sequence[str], buckets: Sequence[Column],
-              min_hot_rows: int, max_hot_keys: int) -> tuple[DataFrame, list[str]]:
+              min_hot_rows: int) -> tuple[DataFrame, list[str]]:
     """Attach bucket columns: the given buckets for hot keys, 0 otherwise."""
-    hot = F.broadcast(hot_keys(df, keys, min_hot_rows, max_hot_keys))
-    tagged = df.join(hot, list(keys), "left")
+    tagged = df.join(hot_keys(df, keys, min_hot_rows), list(keys), "left")
     names = [f"__bucket{i}" for i in range(len(buckets))]
     cols = [F.when(F.col("__hot"), b.cast("long")).otherwise(F.lit(0).cast("long")).alias(n)
             for b, n in zip(buckets, names)]
@@ -73,8 +62,7 @@ def _combine(how: str, carry: Column, local: Column) -> Column:
 
 def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                       buckets: Sequence[Column], value: Column, how: str,
-                      out: str, inclusive: bool = True, min_hot_rows: int = MIN_HOT_ROWS,
-                      max_hot_keys: int = MAX_HOT_KEYS, rows_hint: int | None = None
+                      out: str, inclusive: bool = True, min_hot_rows: int = MIN_HOT_ROWS
                       ) -> DataFrame:
     """Add ``out``: per ``keys``, in ``order``, the running ``how`` of ``value``.
 
@@ -86,15 +74,8 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     """
     agg = _HOW[how]
     frame_end = Window.currentRow if inclusive else -1
-    if rows_hint is not None and rows_hint < min_hot_rows:
-        plain = Window.partitionBy(*keys).orderBy(*order).rowsBetween(
-            Window.unboundedPreceding, frame_end)
-        result = agg(value).over(plain)
-        if how == "sum" and not inclusive:
-            result = F.coalesce(result, F.lit(0))
-        return df.withColumn(out, result)
     with_value = df.withColumn("__value", value)
-    staged, bcols = _bucketed(with_value, keys, buckets, min_hot_rows, max_hot_keys)
+    staged, bcols = _bucketed(with_value, keys, buckets, min_hot_rows)
     inside = Window.partitionBy(*keys, *bcols).orderBy(*order)
     local = staged.withColumn(
         "__local",
@@ -110,8 +91,7 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column
 
 def neighbour_value(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                     order_struct: Column, buckets: Sequence[Column], value: Column,
-                    out: str, direction: str = "previous", min_hot_rows: int = MIN_HOT_ROWS,
-                    max_hot_keys: int = MAX_HOT_KEYS, rows_hint: int | None = None
+                    out: str, direction: str = "previous", min_hot_rows: int = MIN_HOT_ROWS
                     ) -> DataFrame:
     """Add ``out``: ``value`` of the previous (or next) row of the same key.
 
@@ -120,10 +100,8 @@ def neighbour_value(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     ``min_by``/``max_by``.
     """
     step = F.lag if direction == "previous" else F.lead
-    if rows_hint is not None and rows_hint < min_hot_rows:
-        return df.withColumn(out, step(value).over(Window.partitionBy(*keys).orderBy(*order)))
     with_value = df.select("*", value.alias("__value"), order_struct.alias("__ord"))
-    staged, bcols = _bucketed(with_value, keys, buckets, min_hot_rows, max_hot_keys)
+    staged, bcols = _bucketed(with_value, keys, buckets, min_hot_rows)
     inside = Window.partitionBy(*keys, *bcols).orderBy(*order)
     local = staged.withColumn("__local", step("__value").over(inside)) \
         .withColumn("__edge", (F.row_number().over(inside) == 1) if direction == "previous"

@@ -8,7 +8,6 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.operators.joins import bounded_broadcast
 
 # Sliding window of the top-seller job over arrival time.
 WINDOW_LENGTH = "5 seconds"
@@ -47,9 +46,9 @@ def top_sellers(windowed: DataFrame, min_count: int = MIN_SALES_COUNT,
 
 def enrich(items: DataFrame, products: DataFrame, item_col: str = "item_id") -> DataFrame:
     """Attach catalogue description and discount, with defaults for gaps."""
-    lookup = bounded_broadcast(products.select(
+    lookup = products.select(
         F.col("item_id").alias("__pid"), F.col("description").alias("__desc"),
-        F.col("discount").alias("__disc")))
+        F.col("discount").alias("__disc"))
     joined = items.join(lookup, items[item_col] == lookup["__pid"], "left")
     return joined.withColumn("description",
                              F.coalesce("__desc", F.lit(DEFAULT_DESCRIPTION))) \

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.operators import pageviews as pv
-from shopflow.operators.ordered import MIN_HOT_ROWS
-from shopflow.sources.tables import intermediate_table, read_table, table_rows
+from shopflow.sources.tables import intermediate_table, read_table
 
 # ---------------------------------------------------------------- the job
 
@@ -15,27 +14,14 @@ from shopflow.sources.tables import intermediate_table, read_table, table_rows
 def clean_page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows the page-view filter job keeps, with ``views_counter`` attached.
 
-    On large inputs the first-delivery and filter steps are written once as
+    The first-delivery and filter steps are written once as
     an intermediate table: the running counter reads them three times (hot
     URLs, the scan inside buckets, the bucket totals), and re-reading a
     written table is much cheaper than repeating the first-delivery shuffle.
     """
     views = read_table(spark, tables_dir, "page_views")
-    kept, rows = _clean_for_scans(spark, tables_dir, pv.drop_bots(pv.first_delivery(views)))
-    return pv.running_url_count(kept, rows_hint=rows)
-
-
-def _clean_for_scans(spark: SparkSession, tables_dir: str, clean: DataFrame
-                     ) -> tuple[DataFrame, int]:
-    """``clean`` ready for the several passes of a bucketed scan, with a row
-    bound. Below the hot-key threshold the scan is a single window pass, so
-    the rows stay lazy; above it they are written once as an intermediate
-    table (and counted from its footers)."""
-    rows = table_rows(spark, tables_dir, "page_views")
-    if rows < MIN_HOT_ROWS:
-        return clean, rows
-    kept = intermediate_table(clean, "clean_page_views")
-    return kept, kept.count()
+    kept = intermediate_table(pv.drop_bots(pv.first_delivery(views)), "clean_page_views")
+    return pv.running_url_count(kept)
 
 
 def page_view_filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,8 +64,7 @@ SELECT seq, batch_id, page_view_id, user_id, url, event_time, received_at FROM f
 def drop_out_of_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user, views strictly later than every earlier-arriving view."""
     views = read_table(spark, tables_dir, "page_views")
-    rows = table_rows(spark, tables_dir, "page_views")
-    return pv.in_order_views(views, rows_hint=rows).select(
+    return pv.in_order_views(views).select(
         "seq", "page_view_id", "user_id", "url", "event_time")
 
 
@@ -102,7 +87,7 @@ def out_of_order_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     views = read_table(spark, tables_dir, "page_views") \
         .where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
     totals = views.groupBy("user_id").agg(F.count(F.lit(1)).alias("views"))
-    kept = pv.in_order_views(views, rows_hint=table_rows(spark, tables_dir, "page_views")) \
+    kept = pv.in_order_views(views) \
         .groupBy("user_id").agg(
         F.count(F.lit(1)).alias("kept"))
     return totals.join(kept, "user_id", "left").select(
@@ -123,8 +108,7 @@ FROM totals t LEFT JOIN kept k USING (user_id)
 def event_time_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Position of each view within its arrival batch by event time (ms), then seq."""
     views = read_table(spark, tables_dir, "page_views")
-    rows = table_rows(spark, tables_dir, "page_views")
-    return pv.batch_positions(views, rows_hint=rows).select(
+    return pv.batch_positions(views).select(
         "batch_id", F.col("position").cast("long"), "seq", "page_view_id", "event_time")
 
 
@@ -302,10 +286,10 @@ def approx_lateness_quantiles(spark: SparkSession, tables_dir: str,
 # ---------------------------------------------------------------- graph
 
 
-def url_transitions(clean: DataFrame, rows_hint: int | None = None) -> DataFrame:
+def url_transitions(clean: DataFrame) -> DataFrame:
     """Weighted moves ``(src, dst, w)`` between consecutive clean views of a
     user (in order ``O``) whose URLs differ."""
-    moves = pv.previous_url(clean, rows_hint=rows_hint).where(
+    moves = pv.previous_url(clean).where(
         F.col("prev_url").isNotNull() & (F.col("prev_url") != F.col("url")))
     return moves.groupBy(F.col("prev_url").alias("src"), F.col("url").alias("dst")) \
         .agg(F.count(F.lit(1)).cast("double").alias("w"))
@@ -317,8 +301,8 @@ def url_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The clean views are written once as an intermediate table, as the
     previous-URL scan reads them in several passes."""
-    clean, rows = _clean_for_scans(spark, tables_dir, _clean_unique(spark, tables_dir))
-    moves = url_transitions(clean, rows_hint=rows)
+    clean = intermediate_table(_clean_unique(spark, tables_dir), "clean_page_views")
+    moves = url_transitions(clean)
     return moves.select(F.col("src").alias("from_url"), F.col("dst").alias("to_url"),
                         F.col("w").cast("long").alias("moves"))
 
@@ -335,9 +319,9 @@ def url_transition_rank(spark: SparkSession, tables_dir: str, damping: float = 0
                         tol: float = 1e-10) -> DataFrame:
     """Stationary importance (PageRank) of URLs in the graph of users' moves."""
     from shopflow.operators.graph import stationary_rank
-    clean, rows = _clean_for_scans(spark, tables_dir, _clean_unique(spark, tables_dir))
+    clean = intermediate_table(_clean_unique(spark, tables_dir), "clean_page_views")
     nodes = clean.select(F.col("url").alias("node")).distinct()
-    ranks = stationary_rank(nodes, url_transitions(clean, rows_hint=rows),
+    ranks = stationary_rank(nodes, url_transitions(clean),
                             damping=damping, tol=tol)
     return ranks.select(F.col("node").alias("url"), "rank")
 
@@ -402,7 +386,7 @@ def daily_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit(1).alias("c"), F.lit(0).alias("p"))
     buys = read_table(spark, tables_dir, "transactions").where(
         F.col("user_id").isNotNull() & F.col("item_id").isNotNull()
-        & F.col("amount").isNotNull()).select(
+        & (F.col("amount") > 0)).select(
         F.to_date("received_at").alias("day"), "user_id", F.lit(0).alias("b"),
         F.lit(0).alias("c"), F.lit(1).alias("p"))
     per_user = views.unionByName(adds).unionByName(buys).groupBy("day", "user_id").agg(
@@ -423,7 +407,7 @@ DAILY_CONVERSION_SQL = "WITH " + _FIRST_SQL + """
   WHERE action = 'add' AND user_id IS NOT NULL
   UNION ALL
   SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE), user_id, 0, 0, 1 FROM transactions
-  WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND amount IS NOT NULL),
+  WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND amount > 0),
 pu AS (SELECT day, user_id, max(b) AS b, max(c) AS c, max(p) AS p FROM u GROUP BY 1, 2),
 d AS (SELECT day, CAST(sum(b) AS BIGINT) AS browsers, CAST(sum(c) AS BIGINT) AS cart_users,
              CAST(sum(p) AS BIGINT) AS buyers,

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.operators import sales as s
-from shopflow.operators.joins import bounded_broadcast
 from shopflow.sources.tables import read_table
 
 
@@ -110,7 +109,7 @@ def unknown_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     sales = read_table(spark, tables_dir, "transactions").where(F.col("item_id").isNotNull())
     per_item = sales.groupBy("item_id").agg(F.count(F.lit(1)).alias("sales"),
                                             F.min("received_at").alias("first_seen"))
-    products = bounded_broadcast(read_table(spark, tables_dir, "products").select("item_id"))
+    products = read_table(spark, tables_dir, "products").select("item_id")
     return per_item.join(products, "item_id", "left_anti")
 
 

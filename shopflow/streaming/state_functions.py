@@ -87,16 +87,14 @@ def fold_sessions(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState,
         elems.append(seed)
     out.append(("open", uid, None, open_events[0][0] if open_events else None, None,
                 json.dumps(elems)))
-    if state.hasTimedOut:
-        state.remove()
-    else:
-        state.update((json.dumps(open_events), closed, last_seen,
-                      json.dumps(seed) if seed is not None else None))
-        if gap_seconds is not None and open_events:
-            # A late arrival may end before the watermark; Spark only accepts
-            # timeouts after it, so such a session closes at the next batch.
-            due = int(last_seen // 1000 + gap_seconds * 1000)
-            state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs() + 1))
+    # Kept after a timeout too: the next session's number follows from it.
+    state.update((json.dumps(open_events), closed, last_seen,
+                  json.dumps(seed) if seed is not None else None))
+    if gap_seconds is not None and open_events:
+        # A late arrival may end before the watermark; Spark only accepts
+        # timeouts after it, so such a session closes at the next batch.
+        due = int(last_seen // 1000 + gap_seconds * 1000)
+        state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs() + 1))
     yield pd.DataFrame(out, columns=["kind", "id", "session_no", "first_seq", "last_seq",
                                      "events"])
 

@@ -56,9 +56,9 @@ def test_payment_stream_publishes_the_validated_rows(spark, run):
     q.awaitTermination()
     got = spark.read.schema("key string, value string").json(f"{run}/out")
     vals = sorted(r.value for r in got.collect())
-    table = pay.validate(spark.createDataFrame(b0 + b1, schemas.PAYMENTS))
-    want = sorted(r.v for r in table.select(F.to_json(F.struct(
-        F.col("id"), F.col("payee").alias("to"), F.col("amount"))).alias("v")).collect())
+    want = ['{"id":"1","to":" 666","amount":3.000000000000000000}',
+            '{"id":"1","to":"2","amount":12.200000000000000000}',
+            '{"id":null,"to":"2","amount":0.001000000000000000}']
     assert vals == want and len(vals) == 3
 
 
@@ -322,6 +322,7 @@ def test_keyed_table_compacts_and_keeps_multi_row_keys(spark, run):
     table.merge(spark.createDataFrame([("d", 7)], schema), 2)  # third delta: compaction
     table.merge(spark.createDataFrame([("d", 7)], schema), 2)  # replayed batch
     assert sorted(table.read().collect()) == [("b", 4), ("c", 5), ("c", 6), ("d", 7)]
+    assert table.read(None) is None
     assert sorted(table.read(0).collect()) == [("a", 1), ("b", 4), ("c", 5), ("c", 6)]
     only = spark.createDataFrame([("c", 0)], schema)
     assert sorted(table.read(only=only).collect()) == [("c", 5), ("c", 6)]
@@ -408,3 +409,17 @@ def test_kafka_source_explains_a_missing_connector(spark):
         assert "spark-sql-kafka" in str(exc)
     else:
         assert envelope.columns == ["topic", "partition", "offset", "key", "value", "timestamp"]
+
+
+def test_page_view_export_survives_a_stop_between_its_counts_and_its_commit(spark, run):
+    """An id that comes again in the same arrival batch's next file is exported once."""
+    first = [(1, 0, 10, "1", "/a", at(1), at(2)), (2, 0, 11, "1", "/a", at(2), at(3))]
+    again = [(3, 0, 10, "2", "/b", at(0), at(4)), (4, 0, 12, "2", "/a", at(3), at(5))]
+    views = land(spark, run, schemas.PAGE_VIEWS, [first, again])
+    counts = KeyedTable(spark, f"{run}/ck-tables/url_counts", ["url"])
+    # What a job leaves behind that stops after its first batch's counts.
+    counts.merge(spark.createDataFrame([("/a", 2)], "url string, n long"), 0)
+    jobs.start_page_view_export(stream_of(spark, views, "page_views"), f"{run}/out",
+                                f"{run}/ck").awaitTermination()
+    rows = read_avro(spark, f"{run}/out", schemas.PAGE_VIEW_EXPORT_AVRO).collect()
+    assert sorted((r.page_view_id, r.views_counter) for r in rows) == [(10, 1), (11, 2), (12, 3)]
