@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.operators import carts
@@ -62,3 +62,28 @@ SELECT scope AS batch_id, count(*) AS active_users,
          AS notifications
 FROM act GROUP BY 1
 """
+
+
+def abandoned_cart_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each user notified in a batch, when they first bought in a later one."""
+    told = abandoned_cart_job(spark, tables_dir).groupBy("batch_id", "id") \
+        .agg(F.count("*").alias("notifications"), F.lit(None).cast("timestamp").alias("at"))
+    bought = read_table(spark, tables_dir, "transactions") \
+        .where("amount > 0 and user_id is not null").groupBy("batch_id", "user_id") \
+        .agg(F.lit(0).cast("long").alias("notifications"), F.min("received_at").alias("at"))
+    # One row per user and batch, however many purchases there were.
+    both = told.unionByName(bought.withColumnRenamed("user_id", "id")).groupBy("id", "batch_id") \
+        .agg(F.sum("notifications").alias("notifications"), F.min("at").alias("at"))
+    later = Window.partitionBy("id").orderBy("batch_id").rowsBetween(1, Window.unboundedFollowing)
+    return both.withColumn("bought_at", F.min("at").over(later)).where("notifications > 0") \
+        .select("batch_id", "id", "notifications", "bought_at")
+
+
+ABANDONED_CART_RECOVERY_SQL = f"""
+WITH told AS (SELECT batch_id, id, count(*) AS notifications
+              FROM ({ABANDONED_CART_JOB_SQL}) GROUP BY ALL)
+SELECT batch_id, id, notifications, min(received_at) AS bought_at
+FROM told LEFT JOIN (SELECT batch_id AS bought_in, user_id, received_at
+                     FROM transactions WHERE amount > 0)
+  ON user_id = id AND bought_in > batch_id GROUP BY ALL
+"""

@@ -132,3 +132,22 @@ SELECT to_timestamp(floor(epoch(received_at) / 3600) * 3600) AS hour_start, coun
        CAST(sum(amount) AS DECIMAL(28,2)) AS revenue, count(*) FILTER (WHERE amount < 0) AS refunds
 FROM transactions WHERE amount IS NOT NULL GROUP BY 1
 """
+
+
+def sales_by_discount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items, sales, buyers and revenue for each discount announced to customers."""
+    sold = read_table(spark, tables_dir, "transactions") \
+        .where("item_id is not null and amount is not null")
+    return s.enrich(sold, read_table(spark, tables_dir, "products")).groupBy("discount").agg(
+        F.count_distinct("item_id").alias("items"), F.count("*").alias("sales"),
+        F.count_distinct("user_id").alias("buyers"),
+        F.sum("amount").cast("decimal(28,2)").alias("revenue"))
+
+
+SALES_BY_DISCOUNT_SQL = """
+SELECT coalesce(p.discount, 10.00)::DECIMAL(18, 2) AS discount, count(DISTINCT t.item_id) AS items,
+       count(*) AS sales, count(DISTINCT t.user_id) AS buyers,
+       sum(t.amount)::DECIMAL(28, 2) AS revenue
+FROM transactions t LEFT JOIN products p USING (item_id)
+WHERE t.item_id IS NOT NULL AND t.amount IS NOT NULL GROUP BY 1
+"""

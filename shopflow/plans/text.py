@@ -65,3 +65,19 @@ d AS (SELECT word, count(*) AS count FROM c GROUP BY 1)
 SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, word, count
 FROM d ORDER BY count DESC, word LIMIT 20
 """
+
+
+def windowed_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Space-split word counts of user-event texts in each second of arrival."""
+    return tx.windowed_word_counts(read_table(spark, tables_dir, "user_events"), "data",
+                                   "received_at")
+
+
+WINDOWED_WORD_COUNT_SQL = """
+WITH t AS (SELECT date_trunc('second', received_at) AS s, data, rtrim(data, ' ') AS r
+           FROM user_events WHERE data IS NOT NULL),
+w AS (SELECT s, unnest(string_split(r, ' ')) AS word FROM t
+      WHERE NOT (length(data) > 0 AND length(r) = 0))
+SELECT s AS window_start, s + INTERVAL 1 SECOND AS window_end, word, count(*) AS count
+FROM w GROUP BY ALL
+"""
