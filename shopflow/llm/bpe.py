@@ -4,10 +4,10 @@ The merges of a rank file are compiled into a transducer that reads bytes and
 emits token ids. Of a prefix of the input only its last token can still
 change, and which one it is follows from the tokens before it: a token may
 follow another exactly if the merges, applied to the two together, leave them
-apart. A state is therefore the last token that is certain and the bytes read
-since; tokens are emitted once every way to go on agrees on them, which is
-checked when a state holds more than a bounded lookahead. States and transitions are
-made when an input first needs them.
+apart. A later token can only start where the bytes since then are the head of a
+token, so the lookahead is bounded: tokens are emitted as soon as all such places
+agree on them. A state is the last token that is certain and the bytes read since.
+States and transitions are made when an input first needs them.
 """
 
 from __future__ import annotations
@@ -31,13 +31,11 @@ from shopflow.llm.blocks import text_blocks
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
 # Bounds of what a worker remembers: about 200 MB each.
-MAX_STATES = 100_000
+MAX_STATES = 300_000
 MAX_STRETCHES = 1_000_000
 DECODE_TOKENS = 1 << 16
-# Bytes that a state holds before it looks for tokens to emit.
-LOOKAHEAD = 24
-# A space with more white space on either side.
-WIDE_SPACE = regex.compile(r" \p{White_Space}").search
+# A space before more white space or at the end, which the split may join to its left.
+WIDE_SPACE = regex.compile(r" (?:\p{White_Space}|\Z)").search
 
 
 def read_ranks(data: bytes) -> dict[bytes, int]:
@@ -48,12 +46,13 @@ def read_ranks(data: bytes) -> dict[bytes, int]:
 
 class State:
     """Where the transducer stands: the last certain token, the bytes read since,
-    and the length of the last token up to each of their positions."""
+    the length of the last token up to each of their positions, and the positions
+    where a later token may start."""
 
-    __slots__ = ("left", "read", "lasts", "steps", "end")
+    __slots__ = ("left", "read", "lasts", "live", "steps", "end")
 
-    def __init__(self, left: bytes, read: bytes, lasts: tuple[int, ...]):
-        self.left, self.read, self.lasts = left, read, lasts
+    def __init__(self, left: bytes, read: bytes, lasts: tuple[int, ...], live: list[int]):
+        self.left, self.read, self.lasts, self.live = left, read, lasts, live
         self.steps: dict[int, tuple[State, tuple[int, ...]]] = {}
         self.end: tuple[int, ...] | None = None
 
@@ -73,12 +72,11 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.heads = {token[:n] for token in ranks for n in range(1, len(token))}
-        self.longest = max(map(len, ranks), default=1)
-        self.apart: dict[tuple[bytes, bytes], bool] = {}
         self.reset()
 
     def reset(self) -> None:
-        self.start = State(b"", b"", (0,))
+        self.start = State(b"", b"", (0,), [0])
+        self.apart: dict[tuple[bytes, bytes], bool] = {}
         self.after_emission: dict[tuple[bytes, bytes], State] = {}
         self.count = 0
 
@@ -108,33 +106,37 @@ class Transducer:
     def extend(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
         """The step for a byte that this state meets for the first time."""
         left, read, lasts = state.left, state.read + bytes((byte,)), state.lasts
-        size = len(read)
-        for start in range(max(0, size - self.longest), size):
+        size, last, live, sure = len(read), 0, [], []
+        for start in state.live:
             token = read[start:]
-            if token in self.ranks and self.may_follow(
+            if not last and token in self.ranks and self.may_follow(
                     read[start - lasts[start]:start] if start else left, token):
-                break
-        following, sure = State(left, read, (*lasts, size - start)), []
-        if size >= LOOKAHEAD:
+                last = size - start
+            if token in self.heads:
+                live.append(start)
+        following = State(left, read, (*lasts, last or 1), [*live, size])
+        if following.live[0]:
             following, sure = self.emit(following)
         self.count += 1
-        step = state.steps[byte] = following, tuple(self.ranks[token] for token in sure)
+        step = state.steps[byte] = following, tuple([self.ranks[token] for token in sure])
         return step
 
     def emit(self, state: State) -> tuple[State, list[bytes]]:
-        """Split off the tokens on which every way to go on agrees. A later token
-        can only start where the rest of the bytes is the head of a token."""
-        read, sure = state.read, []
-        live = [at for at in range(len(read)) if read[at:] in self.heads] + [len(read)]
-        for tokens in zip(*map(state.path, live)):
+        """Split off the tokens on which every way to go on agrees."""
+        sure = []
+        for tokens in zip(*map(state.path, state.live)):
             if any(token != tokens[0] for token in tokens):
                 break
             sure.append(tokens[0])
         if not sure:
             return state, sure
         cut = sum(map(len, sure))
-        rest = State(sure[-1], read[cut:], (0, *state.lasts[cut + 1:]))
-        return self.after_emission.setdefault((rest.left, rest.read), rest), sure
+        left, read = sure[-1], state.read[cut:]
+        rest = self.after_emission.get((left, read))
+        if rest is None:
+            rest = self.after_emission[left, read] = State(
+                left, read, (0, *state.lasts[cut + 1:]), [at - cut for at in state.live])
+        return rest, sure
 
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one piece of the split."""
