@@ -30,9 +30,9 @@ from shopflow.llm.blocks import text_blocks
 # runs of white space: the split of the 50k byte-level vocabulary.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
-# Bounds of what a worker remembers: about 200 MB each.
-MAX_STATES = 300_000
-MAX_STRETCHES = 1_000_000
+# Bounds of what a worker remembers: about 150 MB each.
+MAX_STATES = 200_000
+MAX_STRETCHES = 600_000
 DECODE_TOKENS = 1 << 16
 # A space before more white space or at the end, which the split may join to its left.
 WIDE_SPACE = regex.compile(r" (?:\p{White_Space}|\Z)").search
@@ -226,23 +226,28 @@ def _codec(ranks: bytes, pattern: str) -> tuple[Encoder, Decoder]:
 
 
 def encode_texts(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text",
-                 pattern: str = SPLIT_PATTERN) -> DataFrame:
+                 pattern: str = SPLIT_PATTERN, decoded: bool = False) -> DataFrame:
     """``key, token_ids`` of every row: ids as little-endian 32-bit integers.
 
     ``ranks`` is the content of a rank file. A null or empty text has no ids.
     Repeated rows give repeated results; other columns play no part. Texts are
-    encoded whole, each task holding a few megabytes of them at a time.
+    encoded whole, each task holding a few megabytes of them at a time. With
+    ``decoded``, a column of that name holds the text that the ids give again, made
+    by the same worker.
     """
     def run(batches):
-        encoder, _ = _codec(ranks, pattern)
+        encoder, decoder = _codec(ranks, pattern)
         for block in text_blocks(batches, "text"):
             ids = [encoder.encode(t or "") for t in block.column("text").to_pylist()]
-            yield pa.record_batch([block.column("key"), pa.array(ids, pa.binary())],
-                                  names=["key", "token_ids"])
+            columns = {"key": block.column("key"), "token_ids": pa.array(ids, pa.binary())}
+            if decoded:
+                columns["decoded"] = pa.array(map(decoder.decode, ids), pa.string())
+            yield pa.record_batch(columns)
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(run, f"key {kind}, token_ids binary").withColumnRenamed("key", key)
+    schema = f"key {kind}, token_ids binary" + (", decoded string" if decoded else "")
+    return rows.mapInArrow(run, schema).withColumnRenamed("key", key)
 
 
 def decode_ids(encoded: DataFrame, ranks: bytes, key: str = "doc_id",

@@ -34,8 +34,7 @@ def _fold(key: str, folds: int) -> Column:
 def byte_bpe_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts and digests of all documents, encoded and decoded again."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    encoded = bpe.encode_texts(_table(spark, tables_dir, "documents"), ranks)
-    return bpe.decode_ids(encoded, ranks).select(
+    return bpe.encode_texts(_table(spark, tables_dir, "documents"), ranks, decoded=True).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
