@@ -13,7 +13,7 @@ from shopflow.llm.queries import tokenizer_file
 from shopflow.session import new_run_dir
 
 TEXTS = ["", None, "The cat's 12 mats,  and\n\n more ", "a\x1cb \x85 c 　d", "=" * 400,
-         " " * 90 + "x", "日本語 ありがとう 🎉🎉", "<|endoftext|> is text", "naïve café ñandú",
+         " " * 90 + "x", "日本語 ありがとう 🎉🎉", "<|endoftext|> is text", "naïve café ñandú", "ends in\n ",
          "ab" * 30_000 + " word" * 9000, "The cat's 12 mats,  and\n\n more "]
 SCHEMA = "doc_id long, text string, key string, token_ids int"
 
@@ -30,6 +30,7 @@ def test_encoding_equals_the_library_and_decodes_to_the_text(docs):
                                 mergeable_ranks=bpe.read_ranks(ranks))
     rows = bpe.decode_ids(bpe.encode_texts(docs, ranks), ranks).collect()
     assert len(rows) == len(TEXTS)
+    assert sorted(bpe.encode_texts(docs, ranks, decoded=True).collect()) == sorted(rows)
     for row in rows:
         text = TEXTS[row.doc_id] or ""
         assert np.frombuffer(row.token_ids, "<u4").tolist() == library.encode_ordinary(text)
