@@ -3,9 +3,10 @@
 The space is halved again and again, always with equally many sampled vectors on
 both sides; the centres of the final parts head the posting lists. A vector goes to
 the list of its nearest centre and, if it lies near a border, to those that are
-hardly farther. A query reads the lists whose centres are at most a set ratio
-farther than the nearest. Centres are found by walking a graph of neighbouring
-centres held in memory. For the largest inner product, vectors get one more
+hardly farther. A query reads the lists of its nearest centres: as many as some
+sampled queries, answered by comparison with all vectors, need to find their
+neighbours. Centres are found by walking a graph of neighbouring centres held in
+memory. For the largest inner product, vectors get one more
 coordinate that makes them equally long, so that the nearest has the largest product.
 """
 
@@ -22,7 +23,9 @@ from pyspark.sql import functions as F
 SAMPLE, LIST_SIZE, BLOCK_SIZE = 40_000, 400, 20_000
 MAX_LISTS = 4096
 REPLICAS, REPLICA_RATIO = 3, 1.05
-PROBES, PROBE_RATIO = 64, 1.6
+# Queries answered in full to learn how many lists to read, and the share of their
+# neighbours that these lists must hold.
+TRIALS, RECALL = 128, 0.95
 DEGREE, BEAM = 24, 96
 
 
@@ -65,7 +68,12 @@ class CentreGraph:
 
     def nearest(self, points: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
         """``(centres, distances)`` of each point, nearest first: keep the best
-        ``BEAM`` seen, and look at the neighbours of the best not looked at yet."""
+        ``BEAM`` seen, and look at the neighbours of the best not looked at yet.
+        Where more are wanted, measuring all centres is faster."""
+        if wanted > BEAM:
+            distance = _distances(points, self.centres)
+            best = distance.argsort(axis=1)[:, :wanted]
+            return best, np.sqrt(np.take_along_axis(distance, best, 1))
         count, width = len(points), min(max(BEAM, wanted), len(self.centres))
         rows = np.arange(count)[:, None]
         seen = np.zeros((count, len(self.centres)), bool)
@@ -106,6 +114,54 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().astype(np.float64).reshape(len(column), -1)
 
 
+def _hardly_farther(distances: np.ndarray) -> np.ndarray:
+    """Which of a vector's nearest centres keep it in their lists."""
+    return distances <= REPLICA_RATIO * distances[:, :1] + 1e-9
+
+
+def _lists_to_read(rows: DataFrame, trials: pa.Table, sample: pa.Table, graph: CentreGraph,
+                   level, count: int) -> int:
+    """How many lists hold ``RECALL`` of the true neighbours of the trial queries."""
+    names, asked = trials.column("id").to_numpy(), _matrix(trials.column("vector").combine_chunks())
+
+    def best(ids: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        scores = asked @ matrix.T
+        scores[names[:, None] == ids] = -np.inf
+        at = np.argsort(-scores, axis=1, kind="stable")[:, :count]
+        return at, np.take_along_axis(scores, at, 1)
+
+    # What is worse than the last neighbour in the sample is none among all vectors.
+    floor = np.full(len(names), -np.inf)
+    if len(sample) > count:
+        found = best(sample.column("id").to_numpy(), _matrix(sample.column("vector").combine_chunks()))
+        floor = found[1][:, -1] - 1e-9 * np.abs(found[1][:, -1])
+
+    def run(batches):
+        for batch in batches:
+            at, scores = best(batch.column("id").to_numpy(zero_copy_only=False),
+                              _matrix(batch.column("vector")))
+            trial, place = np.nonzero(np.isfinite(scores) & (scores >= floor[:, None]))
+            yield pa.record_batch(
+                [pa.array(trial, pa.int32()), pa.array(scores[trial, place]),
+                 *batch.take(pa.array(at[trial, place])).columns],
+                names=["trial", "score", "id", "vector"])
+
+    kind = rows.schema["id"].dataType.simpleString()
+    nearest = Window.partitionBy("trial").orderBy(F.desc("score"), "id")
+    true = rows.select("id", "vector").mapInArrow(
+        run, f"trial int, score double, id {kind}, vector array<double>") \
+        .withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= count) \
+        .select("trial", "vector").toArrow().combine_chunks()
+    if not len(true):
+        return 1
+    order = _distances(np.pad(asked, ((0, 0), (0, 1))), graph.centres).argsort(axis=1).argsort(axis=1)
+    lists, distances = graph.nearest(level(_matrix(true.column("vector").combine_chunks())),
+                                     min(REPLICAS, len(graph.centres)))
+    place = order[true.column("trial").to_numpy()[:, None], lists]
+    needed = np.where(_hardly_farther(distances), place, len(graph.centres)).min(axis=1)
+    return int(np.quantile(needed, RECALL, method="higher")) + 1
+
+
 def nearest_neighbours(vectors: DataFrame, queries: str, count: int = 20, key: str = "vec_id",
                        vector: str = "embedding") -> DataFrame:
     """``query_id, rank, key, score``: the ``count`` nearest found for each query.
@@ -145,15 +201,21 @@ def nearest_neighbours(vectors: DataFrame, queries: str, count: int = 20, key: s
     lists = min(MAX_LISTS, max(1, usual["rows"] // LIST_SIZE), max(1, len(points) // 8))
     graph = CentreGraph.of(balanced_centres(points, lists))
 
-    def place(wanted: int, ratio: float, asks: bool):
+    trials = rows.where("asks").orderBy(F.xxhash64("id", F.lit(7)), "id").limit(TRIALS) \
+        .select("id", "vector").toArrow().combine_chunks()
+    probes = _lists_to_read(rows, trials, sample, graph, level, count) if len(trials) else 1
+
+    def place(wanted: int, asks: bool):
+        step = max(1, min(1000, 50_000 // wanted))
+
         def run(batches):
             for batch in batches:
-                for start in range(0, batch.num_rows, 1000):
-                    some = batch.slice(start, 1000)
+                for start in range(0, batch.num_rows, step):
+                    some = batch.slice(start, step)
                     points = _matrix(some.column("vector"))
                     points = np.pad(points, ((0, 0), (0, 1))) if asks else level(points)
                     names, distances = graph.nearest(points, min(wanted, len(graph.centres)))
-                    row, at = np.nonzero(distances <= ratio * distances[:, :1] + 1e-9)
+                    row, at = np.nonzero(asks | _hardly_farther(distances))
                     yield pa.record_batch(
                         [pa.array(names[row, at], pa.int32()), *some.take(pa.array(row)).columns],
                         names=["list", "id", "vector"])
@@ -161,9 +223,8 @@ def nearest_neighbours(vectors: DataFrame, queries: str, count: int = 20, key: s
         return run
 
     schema = f"list int, id {kind}, vector array<double>"
-    posted = rows.select("id", "vector").mapInArrow(place(REPLICAS, REPLICA_RATIO, False), schema)
-    asked = rows.where("asks").select("id", "vector").mapInArrow(
-        place(PROBES, PROBE_RATIO, True), schema)
+    posted = rows.select("id", "vector").mapInArrow(place(REPLICAS, False), schema)
+    asked = rows.where("asks").select("id", "vector").mapInArrow(place(probes, True), schema)
     # A list that copies make long is cut into blocks, and its queries go to each.
     sizes = posted.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_SIZE).alias("blocks"))
     posted = posted.join(F.broadcast(sizes), "list").withColumn(

@@ -6,8 +6,9 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
-from shopflow.llm import language_model, tool_calls, warc
+from shopflow.llm import language_model, neighbours, tool_calls, warc
 from shopflow.llm.neighbours import nearest_neighbours
 from shopflow.session import new_run_dir
 
@@ -95,3 +96,15 @@ def test_calls_stand_after_what_they_need(spark):
     assert rows["a"].message == '{"arguments":{"x":1,"é":2},"id":"a","name":"add","result":"3"}'
     assert json.loads(rows["d"].message)["arguments"] is None
     assert tool_calls.link_tool_calls(calls.limit(0), results.limit(0), schemas).count() == 0
+
+
+def test_neighbours_are_found_among_hundreds_of_lists(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_SIZE", 20)
+    vectors = np.random.default_rng(2).normal(size=(10_000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(10_000), "embedding": list(vectors)}))
+    found = nearest_neighbours(table, "vec_id % 50 = 0").collect()
+    scores = vectors[::50] @ vectors.T
+    scores[np.arange(200), np.arange(0, 10_000, 50)] = -np.inf
+    true = {(50 * q, int(i)) for q, row in enumerate(np.argsort(-scores)[:, :20]) for i in row}
+    assert len({(r.query_id, r.vec_id) for r in found} & true) / len(true) >= 0.9
