@@ -31,6 +31,20 @@ def test_only_lines_of_many_pages_of_a_host_go(spark):
     assert line_dedup.drop_boilerplate(docs.limit(0)).count() == 0
 
 
+def test_near_copies_keep_the_lines_they_share(spark):
+    # Made-up pages: a third of them are copies of one, each changed in a different place.
+    rows = [(i, "a", "\n".join(["Menu", *(f"own {i} {n}" for n in range(6))])) for i in range(200)]
+    for i in range(200, 300):
+        lines = ["Menu", *(f"passage {n}" for n in range(12))]
+        lines[1 + i % 12] = f"changed {i}"
+        rows.append((i, "a", "\n".join(lines)))
+    rows += [(i, "b", f"page {i}\n" + "\n".join(f"few copies {n}" for n in range(12)) if i < 409
+              else f"page {i}\nother {i}") for i in range(400, 900)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    found = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(docs).collect()}
+    assert found == {key: text.removeprefix("Menu\n") for key, _, text in rows}
+
+
 def test_quality_model_beats_chance_on_rows_it_never_saw(spark, sf_dir):
     scores = queries.quality_scores(spark, sf_dir)
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
