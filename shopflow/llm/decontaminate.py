@@ -4,8 +4,9 @@ The index is small; the texts are the queries. Each passage of a text is scored
 against the items by BM25, and those that reach a set share of an item's score
 against itself are checked for the item's question and answer. As in block-max
 WAND, items stand in blocks with an upper bound per term, and only blocks whose
-bounds add up to the threshold are scored; terms that most items share are left
-out of this first sum and covered by one bound per block.
+bounds add up to the threshold are scored; terms that many items share are left
+out of this first sum and covered by one bound per block, but for blocks with an
+item that such terms alone can find.
 """
 
 from __future__ import annotations
@@ -79,7 +80,10 @@ class ItemIndex:
         common = frequency > max(BLOCK_ITEMS, units // 20)
         shared = np.bincount(self.unit, self.weight * common[term], self.blocks * BLOCK_ITEMS)
         self.common_bound = shared.reshape(-1, BLOCK_ITEMS).max(axis=1)
-        kept = ~common[term]
+        # Without an uncommon term, only the common ones can lead to an item.
+        enough = self.common_bound >= 1 - 1e-9
+        self.common_bound[enough] = 0
+        kept = ~common[term] | enough[self.unit // BLOCK_ITEMS]
         pairs, place = np.unique(term[kept] * self.blocks + self.unit[kept] // BLOCK_ITEMS,
                                  return_inverse=True)
         self.bound = np.zeros(len(pairs))

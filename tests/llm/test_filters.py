@@ -123,3 +123,16 @@ def test_items_are_found_wherever_they_stand(spark, length):
     clean = decontaminate.drop_test_items(docs, items)
     assert {r.doc_id for r in clean.collect()} == {7000, 7001, 7002, 7003}
     assert decontaminate.find_test_items(docs, items.limit(0)).count() == 0
+
+
+def test_equal_items_are_all_found(spark):
+    # Made-up items: every word stands in all twenty.
+    question, answer = " ".join(words(3, 20)), "yes"
+    items = spark.createDataFrame([(i, question, answer) for i in range(20)],
+                                  "item_id long, question string, answer string")
+    noise = words(4, 300)
+    docs = spark.createDataFrame(
+        [(1, " ".join([*noise[:90], question, answer, *noise[90:]])), (2, " ".join(noise))],
+        "doc_id long, text string")
+    found = decontaminate.find_test_items(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, i) for i in range(20)]
