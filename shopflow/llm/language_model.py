@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from shopflow.llm.blocks import flat_bytes, hashed_words, mixed, text_blocks
 
 DOCS_PER_GROUP = 6000
+# With fewer groups, too little would be left to learn from when one is taken out.
+MIN_GROUPS = 10
 END, START = np.uint64(0xE4D0_F7E7), np.uint64(0x57A2_7000)
 CONTEXT_STEPS = 24
 # Ratios to the equal chance are kept in quarter octaves for learning weights.
@@ -195,8 +197,8 @@ def score_texts(docs: DataFrame, train: str, key: str = "doc_id", text: str = "t
     one added to each count. A null or empty text is one token, its end. Repeated
     rows count and are scored each time. Tokens are told apart by 64-bit hashes.
     """
-    groups = max(1, -(-docs.count() // docs_per_group))
-    bits = max(1, (groups - 1).bit_length())
+    groups = max(MIN_GROUPS, -(-docs.count() // docs_per_group))
+    bits = (groups - 1).bit_length()
     dealt = docs.select(
         F.col(key).alias("key"), F.col(text).alias("text"),
         F.coalesce(F.expr(train), F.lit(False)).alias("train"),

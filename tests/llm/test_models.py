@@ -33,6 +33,15 @@ def test_counts_are_exact_and_known_sequences_score_higher(spark):
     assert all(r.score < 0 for r in language_model.score_texts(docs, "false").collect())
 
 
+def test_small_tables_teach_the_mixture(spark):
+    rows = [(i, f"the w{i} and the v{i % 50} of the day") for i in range(400)]
+    docs = spark.createDataFrame([*rows, (900, "unseen the"), (901, "unseen w7")],
+                                 "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in language_model.score_texts(docs, "doc_id < 900").collect()}
+    # After an unseen word, a frequent token is likelier than a rare one.
+    assert scores[900] > scores[901] + 1
+
+
 def test_neighbours_are_those_of_a_full_search(spark):
     random = np.random.default_rng(1)
     vectors = random.normal(size=(3000, 12)) * random.uniform(0.5, 2, (3000, 1))
