@@ -272,6 +272,24 @@ def test_monitor_prints_counts_and_previews(spark, run, capsys):
     assert offsets == [(0, 0, 2), (1, 2, 3)]
 
 
+def test_progress_report_covers_triggers_that_the_query_forgot(spark, run):
+    kept = "spark.sql.streaming.numRecentProgressUpdates"
+    rows = [("payment", 0, i, "k", "{}", at(i)) for i in range(6)]
+    src = land(spark, run, schemas.RAW_MESSAGES, [rows[:3], rows[3:5], rows[5:]])
+    spark.conf.set(kept, "1")
+    try:
+        q = jobs.start_stream_monitor(
+            landing_stream(spark, src, "raw_messages", max_files_per_trigger=1, recursive=True),
+            f"{run}/out", f"{run}/ck")
+        q.awaitTermination()
+    finally:
+        spark.conf.unset(kept)
+    assert len(q.recentProgress) < 3
+    report = jobs.progress_report(spark, f"{run}/out").collect()
+    assert sorted((r.trigger_no, r.num_input_rows, r.from_offset, r.until_offset)
+                  for r in report) == [(0, 3, 0, 3), (1, 2, 3, 5), (2, 1, 5, 6)]
+
+
 def test_export_folder_is_named_for_the_start_time():
     from shopflow.sources.avro import export_folder
     assert export_folder("/x/", 1704067207.9) == "/x/1704067207"
