@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import (bpe, decontaminate, language_model, line_dedup, quality, token_files,
-                          warc)
+from shopflow.llm import (alignment, bpe, decontaminate, language_model, line_dedup, quality,
+                          secrets, token_files, warc, whitening)
 from shopflow.llm.near_copies import near_copy_groups
 from shopflow.llm.neighbours import nearest_neighbours
 from shopflow.session import new_run_dir
@@ -109,3 +109,39 @@ def leaked_test_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty nearest embeddings of every twentieth one, by inner product."""
     return nearest_neighbours(_table(spark, tables_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level and a piece vocabulary cut all documents, and how usual the links
+    between their tokens are."""
+    aligned = alignment.align_texts(
+        _table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json").decode(),
+        tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return alignment.rate_links(aligned.withColumn("groups_sha256", digest).drop("groups")) \
+        .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                "groups_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings in their 32 strongest components, scaled to variance 1."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    model = whitening.fit_whitening(vectors)
+    return whitening.whiten(vectors, model).select(
+        "vec_id", "component", F.lit(model.rows).cast("long").alias("n"), "deviation", "whitened",
+        "explained", F.lit(whitening.identity_error(vectors, model)).alias("identity_error"))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in all documents: numbers by kind, and where they stand."""
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def of_kind(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    known = F.filter("spans", lambda s: s["kind"] != secrets.RANDOM)
+    return secrets.find_secrets(_table(spark, tables_dir, "documents")).select(
+        "doc_id", *[of_kind(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
