@@ -5,12 +5,14 @@ byte offsets at which their tokens end. Where both have an end, a group of linke
 tokens is complete. Most groups hold one token of each, and between irregular groups
 the two sequences run side by side at a fixed shift of their indexes: slices of
 doubling length are compared there at once, and only the irregular groups are walked
-token by token.
+token by token. All texts of a block form one sequence, for each text's end is an end of
+both.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.llm.blocks import text_blocks
+from shopflow.llm.bpe import SPLIT_PATTERN
 from shopflow.sources.tables import intermediate_table
 
 # Texts are tokenized in blocks of this many bytes; tokens take some fifty times as much.
@@ -39,22 +42,32 @@ def byte_level_alphabet() -> dict[str, int]:
 
 
 class ByteLevelTokens:
-    """Ids and token bytes of a byte-level tokenizer file (JSON text)."""
+    """Ids and token bytes of a byte-level tokenizer file (JSON text).
+
+    Ids must follow the order of the merges, as is usual; then they are ranks, from which
+    ``tiktoken`` gives the same ids as the file's own library in a quarter of the time.
+    """
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        from tiktoken import Encoding
+        model = json.loads(definition)["model"]
+        merged = [model["vocab"]["".join(pair) if isinstance(pair, list) else pair.replace(" ", "")]
+                  for pair in model["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the vocabulary's ids don't follow the order of its merges")
         alphabet = byte_level_alphabet()
-        self.tokens = [b""] * self.tokenizer.get_vocab_size()
-        for token, number in self.tokenizer.get_vocab().items():
-            self.tokens[number] = bytes(alphabet[c] for c in token) \
-                if all(c in alphabet for c in token) else token.encode()
+        known = set(merged)
+        # Single characters are bytes; whatever else no merge makes is a special token.
+        ranks = {bytes(alphabet[c] for c in token): number
+                 for token, number in model["vocab"].items() if len(token) == 1 or number in known}
+        self.encoding = Encoding("byte level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                                 special_tokens={})
+        self.tokens = [b""] * (max(ranks.values()) + 1)
+        for token, number in ranks.items():
+            self.tokens[number] = token
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        spaced = [" " + text for text in texts]
-        return [found.ids for found in
-                self.tokenizer.encode_batch(spaced, add_special_tokens=False)]
+        return [self.encoding.encode_ordinary(" " + text) for text in texts]
 
 
 class PieceTokens:
@@ -75,90 +88,153 @@ class PieceTokens:
         return self.processor.encode(texts, num_threads=1)
 
 
-def common_ends(first: np.ndarray, second: np.ndarray) -> tuple[list[int], list[int]]:
-    """How many tokens of each sequence lie before every offset where both end.
+def irregular_groups(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """``(i, j, end i, end j)`` of every group that doesn't hold one token of each side.
 
-    ``first`` and ``second`` hold the rising end offsets of two tokenizations of
-    the same bytes, so their last entries are equal.
+    ``first`` and ``second`` hold the rising end offsets of two tokenizations of the
+    same bytes, so their last entries are equal. All other tokens are linked one to one.
     """
-    a, b = first.tolist(), second.tolist()
-    raw_a, raw_b = first.astype(np.int64).tobytes(), second.astype(np.int64).tobytes()
-    cuts_a, cuts_b = [], []
-    i = j = 0
-    while i < len(a):
-        # One-to-one stretch: double the slice while it agrees, then halve it.
-        start, length, growing = i, 1, True
-        while length:
-            if (i + length <= len(a) and j + length <= len(b)
-                    and raw_a[8 * i:8 * (i + length)] == raw_b[8 * j:8 * (j + length)]):
-                i, j = i + length, j + length
-                length = length * 2 if growing else length // 2
+    # Different last entries make every slice that passes the end differ.
+    a, b = [*first.tolist(), -1], [*second.tolist(), -2]
+    raw_a, raw_b = np.append(first, -1).tobytes(), np.append(second, -2).tobytes()
+    found, i, j, last = [], 0, 0, len(a) - 1
+    while True:
+        # One-to-one stretch: double the slice while it agrees, then halve it. Lengths and
+        # places are in bytes, eight for each token.
+        at, shift, length = 8 * i, 8 * (j - i), 64
+        while raw_a[at:at + length] == raw_b[at + shift:at + shift + length]:
+            at += length
+            length *= 2
+        while length > 8:
+            length //= 2
+            if raw_a[at:at + length] == raw_b[at + shift:at + shift + length]:
+                at += length
+        i, j = at // 8, (at + shift) // 8
+        if i == last:
+            return np.array(found, np.int64).reshape(-1, 4)
+        # Irregular group: the sequence that is behind goes on until both end.
+        start, other, x, y = i, j, a[i], b[j]
+        while x != y:
+            if x < y:
+                i += 1
+                x = a[i]
             else:
-                growing, length = False, length // 2
-        if i > start:
-            cuts_a.extend(range(start + 1, i + 1))
-            cuts_b.extend(range(start + 1 + j - i, j + 1))
-        if i < len(a):
-            # Irregular group: the sequence that is behind goes on until both end.
-            while a[i] != b[j]:
-                if a[i] < b[j]:
-                    i += 1
-                else:
-                    j += 1
-            i, j = i + 1, j + 1
-            cuts_a.append(i)
-            cuts_b.append(j)
-    return cuts_a, cuts_b
-
-
-def _distinct(ids: np.ndarray, groups: np.ndarray, size: int
-              ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+                j += 1
+                y = b[j]
+        i, j = i + 1, j + 1
+        found.append((start, other, i, j))
+
+
+def _distinct(ids: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Different ids of each group and how often each stands there, by group."""
-    found, times = np.unique(groups * size + ids, return_counts=True)
-    return found // size, found % size, times
+    found, times = np.unique((groups << 32) + ids, return_counts=True)
+    return found >> 32, found & 0xFFFFFFFF, times
 
 
-def linked_pairs(first: np.ndarray, second: np.ndarray, cuts_a: np.ndarray,
-                 cuts_b: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Different linked pairs, as ``first id * size + second id``, and their numbers.
+class Alignment:
+    """The groups of a block of texts.
 
-    Within a group the same ids are taken together before they are paired, so a
-    long group of repeated tokens stays small.
+    ``first`` and ``second`` are the ids of all texts, ``texts_a`` and ``texts_b`` the
+    text of each, and ``ends_a`` and ``ends_b`` their end offsets.
     """
-    in_a, in_b = np.diff(cuts_a, prepend=0), np.diff(cuts_b, prepend=0)
-    single = (in_a == 1) & (in_b == 1)
-    pairs = first[cuts_a[single] - 1] * size + second[cuts_b[single] - 1]
-    times = np.ones(len(pairs), np.int64)
-    if not single.all():
-        names = np.arange(len(cuts_a))
-        kept_a, kept_b = np.repeat(~single, in_a), np.repeat(~single, in_b)
-        group_a, id_a, times_a = _distinct(first[kept_a], np.repeat(names, in_a)[kept_a],
-                                           1 << 32)
-        group_b, id_b, times_b = _distinct(second[kept_b], np.repeat(names, in_b)[kept_b],
-                                           1 << 32)
-        begin, end = (np.searchsorted(group_b, group_a, side) for side in ("left", "right"))
-        width = end - begin
+
+    def __init__(self, first, second, texts_a, texts_b, ends_a, ends_b):
+        self.first, self.second, self.text = first, second, texts_a
+        irregular = irregular_groups(ends_a, ends_b)
+        self.single, self.group, self.starts = [], [], []
+        for side, ids in enumerate((first, second)):
+            begin, end = irregular[:, side], irregular[:, side + 2]
+            marks = np.zeros(len(ids) + 1, np.int64)
+            marks[begin] += 1
+            marks[end] -= 1
+            single = marks.cumsum()[:-1] == 0
+            starts = single.copy()
+            starts[begin] = True
+            self.single.append(single)
+            self.starts.append(np.flatnonzero(starts))
+            self.group.append(starts.cumsum() - 1)
+        self.group_text = texts_a[self.starts[0]]
+
+    def linked_pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``(text, pair, times)`` of each text's different linked pairs, pairs as
+        ``first id * 2**32 + second id``.
+
+        Within a group the same ids are taken together before they are paired, so a long
+        group of repeated tokens stays small.
+        """
+        single_a, single_b = self.single
+        group_a, id_a, times_a = _distinct(self.first[~single_a], self.group[0][~single_a])
+        group_b, id_b, times_b = _distinct(self.second[~single_b], self.group[1][~single_b])
+        begin = np.searchsorted(group_b, group_a)
+        width = np.searchsorted(group_b, group_a, "right") - begin
         left = np.repeat(np.arange(len(group_a)), width)
-        right = np.arange(len(left)) - np.repeat(np.cumsum(width) - width, width) + begin[left]
-        pairs = np.concatenate([pairs, id_a[left] * size + id_b[right]])
-        times = np.concatenate([times, times_a[left] * times_b[right]])
-    found, place = np.unique(pairs, return_inverse=True)
-    totals = np.zeros(len(found), np.int64)
-    np.add.at(totals, place, times)
-    return found, totals
-
-
-def _groups_text(first: Sequence[str], second: Sequence[str], cuts_a: list[int],
-                 cuts_b: list[int]) -> str:
-    """``a1,a2|b1;a3|b2,b3``: the ids of every group in order."""
-    out, i, j = [], 0, 0
-    for end_a, end_b in zip(cuts_a, cuts_b):
-        if end_a - i == 1 and end_b - j == 1:
-            out.append(f"{first[i]}|{second[j]}")
-        else:
-            out.append(f"{','.join(first[i:end_a])}|{','.join(second[j:end_b])}")
-        i, j = end_a, end_b
-    return ";".join(out)
+        right = np.arange(len(left)) - np.repeat(width.cumsum() - width, width) + begin[left]
+        texts = np.concatenate([self.text[single_a], self.group_text[group_a[left]]])
+        ids = np.concatenate([self.first[single_a], id_a[left]])
+        others = np.concatenate([self.second[single_b], id_b[right]])
+        times = np.concatenate([np.ones(single_a.sum(), np.int64), times_a[left] * times_b[right]])
+        # Two ids and the text's number fit in 64 bits for vocabularies below a million.
+        bits = int(max(ids.max(initial=0), others.max(initial=0))).bit_length()
+        codes, place = np.unique((((texts << bits) + ids) << bits) + others, return_inverse=True)
+        mask = (1 << bits) - 1
+        return codes >> 2 * bits, (((codes >> bits) & mask) << 32) + (codes & mask), \
+            np.bincount(place, times, len(codes)).astype(np.int64)
+
+    def written(self, count: int) -> pa.Array:
+        """``a1,a2|b1;a3|b2,b3`` for each of ``count`` texts: the ids of all groups."""
+        in_a, in_b = (np.diff(starts, append=len(group))
+                      for starts, group in zip(self.starts, self.group))
+        # Every group's first ids come before its second ones.
+        place_a = np.arange(len(self.first)) + (in_b.cumsum() - in_b)[self.group[0]]
+        place_b = np.arange(len(self.second)) + in_a.cumsum()[self.group[1]]
+        ids = np.empty(len(self.first) + len(self.second), np.int64)
+        ids[place_a], ids[place_b] = self.first, self.second
+        signs = np.full(len(ids), ord(","), np.uint8)
+        signs[place_a[self.starts[0] + in_a - 1]] = ord("|")
+        signs[place_b[self.starts[1] + in_b - 1]] = ord(";")
+        digits = len(str(ids.max(initial=0)))
+        letters = np.empty((len(ids), digits + 1), np.uint8)
+        for i in range(digits):
+            letters[:, i] = ids // 10 ** (digits - 1 - i) % 10 + ord("0")
+        letters[:, digits] = signs
+        used = np.ones(letters.shape, bool)
+        for i in range(digits - 1):
+            used[:, i] = ids >= 10 ** (digits - 1 - i)
+        lengths = used.sum(axis=1)
+        last = np.flatnonzero(np.diff(self.group_text, append=-1))
+        closing = place_b[(self.starts[1] + in_b - 1)[last]]
+        used[closing, digits] = False
+        lengths[closing] -= 1
+        sizes = np.zeros(count + 1, np.int32)
+        texts = np.empty(len(ids), np.int64)
+        texts[place_a], texts[place_b] = self.text, self.group_text[self.group[1]]
+        sizes[1:] = np.bincount(texts, lengths, count)
+        return pa.StringArray.from_buffers(count, pa.py_buffer(sizes.cumsum(dtype=np.int32)),
+                                           pa.py_buffer(letters[used]))
+
+
+def _align_block(texts: list[str], a: ByteLevelTokens, b: PieceTokens, sizes_a: np.ndarray,
+                 sizes_b: np.ndarray) -> list[pa.Array]:
+    """The columns of :func:`align_texts` after the key."""
+    sides = [side.encode(texts) for side in (a, b)]
+    for i, text in enumerate(texts):
+        whole = b" " + text.encode()
+        if not text or any(b"".join(map(side.tokens.__getitem__, ids[i])) != whole
+                           for side, ids in zip((a, b), sides)):
+            sides[0][i] = sides[1][i] = []
+    counts = [np.array(list(map(len, ids)), np.int64) for ids in sides]
+    first, second = (np.fromiter(chain.from_iterable(ids), np.int64, total.sum())
+                     for ids, total in zip(sides, counts))
+    names = np.arange(len(texts))
+    found = Alignment(first, second, *[np.repeat(names, total) for total in counts],
+                      sizes_a[first].cumsum(), sizes_b[second].cumsum())
+    owner, pairs, times = found.linked_pairs()
+    ends = pa.array(np.searchsorted(owner, np.arange(len(texts) + 1)), pa.int32())
+    numbers = [*counts, np.bincount(found.group_text, minlength=len(texts)),
+               np.bincount(owner, times, len(texts)).astype(np.int64)]
+    return [*map(pa.array, numbers), found.written(len(texts)),
+            pa.ListArray.from_arrays(ends, pa.array(pairs)),
+            pa.ListArray.from_arrays(ends, pa.array(times))]
 
 
 def align_texts(docs: DataFrame, byte_level: str, pieces: bytes, key: str = "doc_id",
@@ -167,7 +243,7 @@ def align_texts(docs: DataFrame, byte_level: str, pieces: bytes, key: str = "doc
 
     Returns ``key, n_a, n_b, n_groups, n_links, groups, pairs, times``: numbers of
     tokens, groups and links (all pairs of tokens within a group), the groups as
-    text (see :func:`_groups_text`), and the text's different linked id pairs, each as
+    text (see :meth:`Alignment.written`), and the text's different linked id pairs, each as
     ``a * 2**32 + b``, with how often it is linked. Null and empty texts, and texts
     that a tokenizer doesn't give back byte for byte, have no tokens. Other columns
     of ``docs`` are ignored; repeated rows each have a row.
@@ -175,34 +251,10 @@ def align_texts(docs: DataFrame, byte_level: str, pieces: bytes, key: str = "doc
     def run(batches):
         a, b = ByteLevelTokens(byte_level), PieceTokens(pieces)
         sizes_a, sizes_b = (np.array([len(t) for t in side.tokens]) for side in (a, b))
-        names = [str(i) for i in range(max(len(a.tokens), len(b.tokens)))]
         for block in text_blocks(batches, "text", BLOCK_BYTES):
             texts = [text or "" for text in block.column("text").to_pylist()]
-            numbers, groups, pairs, times = [], [], [], []
-            for text, ids_a, ids_b in zip(texts, a.encode(texts), b.encode(texts)):
-                whole = b" " + text.encode()
-                if not (text and b"".join([a.tokens[i] for i in ids_a]) == whole
-                        == b"".join([b.tokens[i] for i in ids_b])):
-                    numbers.append((0, 0, 0, 0))
-                    groups.append("")
-                    pairs.append(np.zeros(0, np.int64))
-                    times.append(np.zeros(0, np.int64))
-                    continue
-                first, second = np.array(ids_a), np.array(ids_b)
-                cuts_a, cuts_b = common_ends(sizes_a[first].cumsum(), sizes_b[second].cumsum())
-                found, totals = linked_pairs(first, second, np.array(cuts_a), np.array(cuts_b),
-                                             1 << 32)
-                numbers.append((len(ids_a), len(ids_b), len(cuts_a), int(totals.sum())))
-                groups.append(_groups_text([names[i] for i in ids_a], [names[i] for i in ids_b],
-                                           cuts_a, cuts_b))
-                pairs.append(found)
-                times.append(totals)
-            ends = pa.array(np.cumsum([0, *map(len, pairs)]), pa.int32())
             yield pa.record_batch(
-                [block.column("key"),
-                 *[pa.array(column, pa.int64()) for column in zip(*numbers)], pa.array(groups),
-                 *[pa.ListArray.from_arrays(ends, np.concatenate(side))
-                   for side in (pairs, times)]],
+                [block.column("key"), *_align_block(texts, a, b, sizes_a, sizes_b)],
                 names=["key", "n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times"])
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))

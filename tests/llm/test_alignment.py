@@ -7,8 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shopflow.llm.alignment import (ByteLevelTokens, PieceTokens, align_texts, common_ends,
-                                    linked_pairs, rate_links)
+from shopflow.llm.alignment import (Alignment, ByteLevelTokens, PieceTokens, align_texts,
+                                    rate_links)
 from shopflow.llm.queries import tokenizer_file
 
 # Texts made up for the test; the last but one holds a special token's string.
@@ -35,14 +35,19 @@ def test_groups_end_where_both_sequences_end(sizes, random):
         # Mostly the same sizes, so that long one-to-one stretches occur.
         same = sizes[len(other)] if len(other) < len(sizes) and random.random() < 0.8 else 1
         other.append(min(same, total - sum(other)))
-    cuts_a, cuts_b = common_ends(np.cumsum(sizes), np.cumsum(other))
-    want = plain_groups(sizes, other)
-    assert cuts_a == [group[0][-1] + 1 for group in want]
-    assert cuts_b == [group[1][-1] + 1 for group in want]
     ids_a, ids_b = np.array(sizes) % 3, np.array(other) % 2
-    pairs, times = linked_pairs(ids_a, ids_b, np.array(cuts_a), np.array(cuts_b), 10)
+    found = Alignment(ids_a, ids_b, np.zeros(len(sizes), int), np.zeros(len(other), int),
+                      np.cumsum(sizes), np.cumsum(other))
+    want = plain_groups(sizes, other)
+    assert found.starts[0].tolist() == [group[0][0] for group in want]
+    assert found.starts[1].tolist() == [group[1][0] for group in want]
+    _, pairs, times = found.linked_pairs()
     assert dict(zip(pairs.tolist(), times.tolist())) == Counter(
-        int(ids_a[i]) * 10 + int(ids_b[j]) for left, right in want for i in left for j in right)
+        (int(ids_a[i]) << 32) + int(ids_b[j])
+        for left, right in want for i in left for j in right)
+    assert found.written(1).to_pylist() == [";".join(
+        ",".join(str(ids_a[i]) for i in left) + "|" + ",".join(str(ids_b[j]) for j in right)
+        for left, right in want)]
 
 
 @pytest.fixture(scope="module")
@@ -87,3 +92,15 @@ def test_links_and_their_counts_over_all_texts(spark, files):
 def test_a_table_without_rows(spark, files):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert rate_links(align_texts(docs, *files)).collect() == []
+
+
+def test_ids_equal_those_of_the_files_own_library(files):
+    from tokenizers import Tokenizer
+    library = Tokenizer.from_str(files[0])
+    library.encode_special_tokens = True
+    random = np.random.default_rng(4)
+    spaces = "\t\n\x0b\x1c\x85\xa0\u1680\u180e\u2003\u2028\u3000\ufeff  "
+    texts = ["".join(random.choice(list(spaces + "ab'sßé漢☃Ⅷ٣²\U0001f600"), 12)) for _ in range(3000)]
+    texts += [text for text in TEXTS if text]
+    assert ByteLevelTokens(files[0]).encode(texts) == [
+        library.encode(" " + text, add_special_tokens=False).ids for text in texts]
