@@ -23,7 +23,7 @@ STREAMS = ["page_view_export", "payment_validation", "abandoned_carts", "top_sel
 
 def _stream(args, spark) -> None:
     from shopflow.sources.tables import read_table
-    from shopflow.streaming import jobs
+    from shopflow.streaming import jobs, sessions
     from shopflow.streaming.io import landing_stream
 
     trigger = {"processingTime": args.interval} if args.continuous else {"availableNow": True}
@@ -46,7 +46,7 @@ def _stream(args, spark) -> None:
         q = jobs.start_top_sellers(src, read_table(spark, args.tables, "products"), ck,
                                    path=out, trigger=trigger)
     elif args.job == "sessions":
-        q = jobs.start_sessions(src, read_table(spark, args.tables, "session_seeds"), out, ck,
+        q = sessions.start_sessions(src, read_table(spark, args.tables, "session_seeds"), out, ck,
                                 trigger=trigger)
     elif args.job == "latest_address":
         q = jobs.start_latest_address(src, out, ck, trigger)

@@ -6,7 +6,6 @@ value, so Python workers can run them without the package installed.
 
 from __future__ import annotations
 
-import json
 import sys
 from collections.abc import Iterator
 
@@ -27,80 +26,6 @@ def count_url_views(key: tuple, chunks: Iterator[pd.DataFrame],
     yield rows[["page_view_id", "user_id", "url", "event_time", "views_counter"]]
 
 
-def _flag(v) -> bool | None:
-    if v is None or (isinstance(v, float) and np.isnan(v)):
-        return None
-    return bool(v)
-
-
-def _text(v) -> str | None:
-    return None if v is None or (isinstance(v, float) and np.isnan(v)) else str(v)
-
-
-def fold_sessions(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState,
-                   gap_seconds: float | None = None) -> Iterator[pd.DataFrame]:
-    """Fold one id's new events, in seq order, into its open session.
-
-    Emits a ``closed`` row per session ended by an end marker (or, with
-    ``gap_seconds``, by inactivity) and one ``open`` row holding the id's open
-    session after the batch (no events when none is open).
-    """
-    (uid,) = key
-    uid = int(uid)
-    if state.exists:
-        open_json, closed, last_seen, seed_json = state.get
-        open_events = json.loads(open_json)
-        seed = json.loads(seed_json) if seed_json else None
-    else:
-        open_events, closed, last_seen, seed = [], 0, None, None
-    out = []
-
-    def close(last_seq: int) -> None:
-        nonlocal closed, open_events
-        closed += 1
-        elems = [e for _, e in reversed(open_events)] + ([seed] if seed is not None else [])
-        out.append(("closed", uid, closed, open_events[0][0], last_seq, json.dumps(elems)))
-        open_events = []
-
-    if state.hasTimedOut:
-        if open_events:
-            close(open_events[-1][0])
-    else:
-        rows = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="mergesort")
-        if len(rows) and not state.exists and bool(rows.iloc[0]["has_seed"]):
-            first = rows.iloc[0]
-            seed = {"id": uid, "data": _text(first["seed_data"]),
-                    "is_last": _flag(first["seed_is_last"])}
-        seed_last = bool(seed and seed["is_last"])
-        for r in rows.itertuples(index=False):
-            now = int(pd.Timestamp(r.received_at).value // 1000)
-            if (gap_seconds is not None and open_events and last_seen is not None
-                    and now - last_seen > gap_seconds * 1_000_000):
-                close(open_events[-1][0])
-            open_events.append((int(r.seq), {"id": uid, "data": _text(r.data),
-                                             "is_last": _flag(r.is_last)}))
-            last_seen = now
-            if _flag(r.is_last) or seed_last:
-                close(int(r.seq))
-    elems = [e for _, e in reversed(open_events)]
-    if open_events and seed is not None:
-        elems.append(seed)
-    out.append(("open", uid, None, open_events[0][0] if open_events else None, None,
-                json.dumps(elems)))
-    # Kept after a timeout too: the next session's number follows from it.
-    state.update((json.dumps(open_events), closed, last_seen,
-                  json.dumps(seed) if seed is not None else None))
-    if gap_seconds is not None and open_events:
-        # A late arrival may end before the watermark; Spark only accepts
-        # timeouts after it, so such a session closes at the next batch.
-        due = int(last_seen // 1000 + gap_seconds * 1000)
-        state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs() + 1))
-    yield pd.DataFrame(out, columns=["kind", "id", "session_no", "first_seq", "last_seq",
-                                     "events"])
-
-
-
-
 def keep_in_order(key: tuple, chunks: Iterator[pd.DataFrame],
                   state: GroupState) -> Iterator[pd.DataFrame]:
     """Keep a user's views whose event time is strictly later than every
@@ -108,12 +33,11 @@ def keep_in_order(key: tuple, chunks: Iterator[pd.DataFrame],
     latest = state.get[0] if state.exists else None
     rows = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="mergesort")
     times = rows["__micros"].to_numpy()
-    keep = np.zeros(len(rows), dtype=bool)
-    for i, t in enumerate(times):
-        if latest is None or t > latest:
-            keep[i] = True
-        latest = int(t) if latest is None else max(latest, int(t))
-    state.update((latest,))
+    # The latest time before each row, over this batch and all earlier ones.
+    start = np.iinfo(np.int64).min if latest is None else latest
+    before = np.maximum.accumulate(np.concatenate([[start], times]))
+    keep = times > before[:-1]
+    state.update((int(before[-1]),))
     yield rows.loc[keep, ["seq", "page_view_id", "user_id", "url", "event_time"]]
 
 

@@ -18,7 +18,11 @@ from shopflow.operators import sessions as ss
 from shopflow.session import checkpoint_root, local_path
 from shopflow.sources.avro import read_avro
 from shopflow.streaming import jobs
-from shopflow.streaming.io import KeyedTable, landing_stream
+from shopflow.streaming import sessions as live
+from shopflow.streaming.io import (land_end_marker, landing_stream, latest_batch, newest_rows,
+                                   read_batches, write_batch)
+from shopflow.streaming.topics import start_cart_notifications, start_rejects
+from shopflow.streaming.views import start_topic_view_export
 
 T0 = dt.datetime(2026, 3, 2, 0, 0, 0)
 
@@ -104,17 +108,19 @@ def test_session_stream_matches_the_table_form(spark, run):
     seeds = spark.createDataFrame([(1, "s", False), (3, "t", True), (9, "z", False)],
                                   schemas.SESSION_SEEDS)
     src = land(spark, run, schemas.USER_EVENTS, [b0, b1])
-    jobs.start_sessions(stream_of(spark, src, "user_events"), seeds, f"{run}/out",
+    live.start_sessions(stream_of(spark, src, "user_events"), seeds, f"{run}/out",
                         f"{run}/ck").awaitTermination()
     table = ss.sessions(spark.createDataFrame(b0 + b1, schemas.USER_EVENTS), seeds)
-    hist = spark.read.parquet(f"{run}/out/history").select(
-        "id", "session_no", "last_seq", "user_events")
+    hist = live.session_history(spark, f"{run}/out").select(
+        "id", "session_no", F.col("at.seq").alias("last_seq"), "user_events")
     want = ss.closed_sessions(table).select("id", "session_no", "last_seq", "user_events")
     assert sorted(hist.collect()) == sorted(want.collect())
-    opened = KeyedTable(spark, f"{run}/out/open", ["id"]).read()
-    assert sorted(opened.collect()) == sorted(
-        ss.open_sessions(table).select("id", "first_seq", "user_events").collect())
-    store = KeyedTable(spark, f"{run}/out/store", ["id"]).read()
+    still_open = sorted(ss.open_sessions(table).select("id", "first_seq", "user_events").collect())
+    for opened in (live.open_sessions(spark, f"{run}/out"),
+                   live.saved_open_sessions(spark, f"{run}/ck")):
+        assert sorted(opened.select("id", F.col("first_at.seq").alias("first_seq"),
+                                    "user_events").collect()) == still_open
+    store = live.session_store(spark, f"{run}/out")
     assert sorted(store.collect()) == sorted(ss.store_state(table, seeds).collect())
 
 
@@ -151,22 +157,21 @@ def test_replay_lands_each_file_in_its_own_trigger(spark, run):
     assert got == [(b, b, b * 10 + k) for b in range(3) for k in (1, 2)]
 
 
-def test_keyed_merge_is_idempotent_on_replay(spark, run):
-    rows = [("u1", "a", 1, at(1)), ("u2", "b", 2, at(2))]
-    changes = [(s, u, st, t) for u, st, s, t in rows]
+def test_latest_address_survives_a_replay(spark, run):
+    changes = [(1, "u1", "a", at(1)), (2, "u2", "b", at(2)), (2, "u2", "b", at(2))]
     src = land(spark, run, schemas.ADDRESS_UPDATES, [changes])
     jobs.start_latest_address(stream_of(spark, src, "address_updates"), f"{run}/t",
                               f"{run}/ck").awaitTermination()
-    table = KeyedTable(spark, f"{run}/t", ["user_id"], newest_by="seq")
-    first = sorted(table.read().collect())
-    upd = spark.createDataFrame([("u1", "c", 3, at(3))],
-                                "user_id string, street string, seq long, received_at timestamp")
-    table.merge(upd, 1)
-    table.merge(upd, 1)
-    # An older change merged later does not win: the largest seq decides.
-    table.merge(spark.createDataFrame([("u2", "old", 0, at(0))], upd.schema), 2)
-    after = {r.user_id: r.street for r in table.read().collect()}
-    assert after == {"u1": "c", "u2": "b"} and len(first) == 2
+    assert sorted(jobs.latest_addresses(spark, f"{run}/t").collect()) == [
+        ("u1", "a", 1, at(1)), ("u2", "b", 2, at(2))]
+    later = spark.createDataFrame([("u1", "c", 3, at(3))],
+                                  "user_id string, street string, seq long, received_at timestamp")
+    write_batch(later, f"{run}/t", 1)
+    write_batch(later, f"{run}/t", 1)
+    # An older change that arrives later does not win: the largest seq decides.
+    write_batch(spark.createDataFrame([("u2", "old", 0, at(0))], later.schema), f"{run}/t", 2)
+    assert {r.user_id: r.street for r in jobs.latest_addresses(spark, f"{run}/t").collect()} == {
+        "u1": "c", "u2": "b"}
 
 
 def test_ingest_stream_drops_redeliveries_across_batches(spark, run):
@@ -330,20 +335,14 @@ def test_exact_export_takes_the_first_row_in_arrival_order_within_a_batch(spark,
         (20, "/early", 1), (21, "/early", 2), (22, "/early", 3)}
 
 
-def test_keyed_table_compacts_and_keeps_multi_row_keys(spark, run):
-    table = KeyedTable(spark, f"{run}/t", ["k"], compact_every=3)
-    schema = "k string, v long"
-    table.initialise(spark.createDataFrame([("a", 1), ("b", 2), ("b", 3)], schema))
-    table.merge(spark.createDataFrame([("b", 4), ("c", 5), ("c", 6)], schema), 0)
-    table.merge(spark.createDataFrame([("a", 0)], schema), 1, delete=F.lit(True))
-    assert sorted(table.read().collect()) == [("b", 4), ("c", 5), ("c", 6)]
-    table.merge(spark.createDataFrame([("d", 7)], schema), 2)  # third delta: compaction
-    table.merge(spark.createDataFrame([("d", 7)], schema), 2)  # replayed batch
-    assert sorted(table.read().collect()) == [("b", 4), ("c", 5), ("c", 6), ("d", 7)]
-    assert table.read(None) is None
-    assert sorted(table.read(0).collect()) == [("a", 1), ("b", 4), ("c", 5), ("c", 6)]
-    only = spark.createDataFrame([("c", 0)], schema)
-    assert sorted(table.read(only=only).collect()) == [("c", 5), ("c", 6)]
+def test_batch_tables_hide_later_batches_from_a_replay(spark, run):
+    assert read_batches(spark, f"{run}/t") is None and latest_batch(spark, f"{run}/t", 5) is None
+    for batch, rows in enumerate([[("a", 1), ("b", 2)], [("b", 3)], [("c", 4)]]):
+        write_batch(spark.createDataFrame(rows, "k string, v long"), f"{run}/t", batch)
+    rows = read_batches(spark, f"{run}/t")
+    assert sorted(newest_rows(rows, ["k"]).collect()) == [("a", 1, 0), ("b", 3, 1), ("c", 4, 2)]
+    assert read_batches(spark, f"{run}/t", below=1).count() == 2
+    assert latest_batch(spark, f"{run}/t", 2).collect() == [("b", 3)]
 
 
 def test_offsets_are_read_from_broker_progress():
@@ -383,7 +382,7 @@ def test_address_history_stream_matches_the_table_form(spark, run):
     src = land(spark, run, schemas.ADDRESS_UPDATES, [b0, b1])
     jobs.start_address_history(stream_of(spark, src, "address_updates"), f"{run}/t",
                                f"{run}/ck").awaitTermination()
-    got = sorted(KeyedTable(spark, f"{run}/t/periods", ["seq"]).read().collect())
+    got = sorted(jobs.address_periods(spark, f"{run}/t").collect())
     want = sorted(validity_periods(spark.createDataFrame(b0 + b1, schemas.ADDRESS_UPDATES))
                   .collect())
     assert got == want and len(got) == 4
@@ -412,7 +411,7 @@ def test_sessions_also_close_after_a_quiet_gap(spark, run):
     b2 = [(5, 12, 2, "y", False, at(7200 + 5))]
     seeds = spark.createDataFrame([(1, "s", False)], schemas.SESSION_SEEDS)
     src = land(spark, run, schemas.USER_EVENTS, [b0, b1, b2])
-    jobs.start_sessions(stream_of(spark, src, "user_events"), seeds, f"{run}/out",
+    live.start_sessions(stream_of(spark, src, "user_events"), seeds, f"{run}/out",
                         f"{run}/ck", gap="30 minutes").awaitTermination()
     hist = spark.read.parquet(f"{run}/out/history").collect()
     got = sorted((r.id, r.session_no, [e.data for e in r.user_events]) for r in hist)
@@ -434,10 +433,110 @@ def test_page_view_export_survives_a_stop_between_its_counts_and_its_commit(spar
     first = [(1, 0, 10, "1", "/a", at(1), at(2)), (2, 0, 11, "1", "/a", at(2), at(3))]
     again = [(3, 0, 10, "2", "/b", at(0), at(4)), (4, 0, 12, "2", "/a", at(3), at(5))]
     views = land(spark, run, schemas.PAGE_VIEWS, [first, again])
-    counts = KeyedTable(spark, f"{run}/ck-tables/url_counts", ["url"])
     # What a job leaves behind that stops after its first batch's counts.
-    counts.merge(spark.createDataFrame([("/a", 2)], "url string, n long"), 0)
+    write_batch(spark.createDataFrame([("/a", 2)], "url string, views long"),
+                f"{run}/ck-tables/url_counts", 0)
     jobs.start_page_view_export(stream_of(spark, views, "page_views"), f"{run}/out",
                                 f"{run}/ck").awaitTermination()
     rows = read_avro(spark, f"{run}/out", schemas.PAGE_VIEW_EXPORT_AVRO).collect()
     assert sorted((r.page_view_id, r.views_counter) for r in rows) == [(10, 1), (11, 2), (12, 3)]
+
+
+def _messages(topic, rows):
+    """Made-up messages of ``topic``: ``(partition, offset, second, value)``."""
+    return [(topic, part, offset, None, value, at(sec)) for part, offset, sec, value in rows]
+
+
+def _view(pid, user, url, sec):
+    return (f'{{"pageViewId": {pid}, "userId": "{user}", "url": "{url}", '
+            f'"eventTime": "{at(sec).isoformat()}Z"}}')
+
+
+def test_topic_view_export_resumes_between_its_outputs(spark, run):
+    first = _messages("page_views", [
+        (0, 0, 10, _view(1, "a", "/x", 5)), (1, 0, 9, _view(1, "b", "/early", 2)),
+        (0, 1, 11, _view(2, "a", "/bot", 6)), (0, 2, 12, _view(2 ** 31, "a", "/x", 7)),
+        (1, 1, 13, '{"pageViewId": 3'), (1, 1, 13, '{"pageViewId": 3'),
+        (1, 2, 14, _view(4, "c", "/x", 1))])
+    second = _messages("page_views", [
+        (0, 0, 10, _view(1, "a", "/x", 5)), (0, 3, 700, _view(2, "a", "/x", 690)),
+        (1, 1, 13, '{"pageViewId": 3'), (0, 4, 701, _view(5, "d", "/x", 100))])
+    src = land(spark, run, schemas.RAW_MESSAGES, [first])
+    out, ck = f"{run}/out", f"{run}/ck"
+    start_topic_view_export(stream_of(spark, src, "raw_messages"), out, ck).awaitTermination()
+    land(spark, run, schemas.RAW_MESSAGES, [second], start=1)
+    # What a job leaves behind that stops after writing the next batch's rejects and a part
+    # of its export.
+    write_batch(spark.read.parquet(f"{out}/rejects/batch=0"), f"{out}/rejects", 1)
+    write_batch(spark.createDataFrame([("/x", 50)], "url string, views long"),
+                f"{out}/url_counts", 1)
+    start_topic_view_export(stream_of(spark, src, "raw_messages"), out, ck).awaitTermination()
+    rows = read_avro(spark, f"{out}/export", schemas.PAGE_VIEW_EXPORT_AVRO).collect()
+    assert sorted((r.page_view_id, r.user_id, r.url, r.views_counter) for r in rows) == [
+        (1, "b", "/early", 1), (4, "c", "/x", 1), (5, "d", "/x", 2)]
+    rejects = spark.read.parquet(f"{out}/rejects").collect()
+    assert sorted((r.partition, r.offset, r.reason) for r in rejects) == [
+        (0, 2, "type"), (1, 1, "malformed")]
+
+
+def test_topic_sessions_order_events_by_their_place_and_resume(spark, run):
+    def event(user, data, last="false"):
+        return f'{{"id": {user}, "data": "{data}", "isLast": {last}}}'
+
+    # Within the batch messages are out of order; one is delivered twice.
+    first = _messages("user_event", [(1, 0, 20, event(1, "c")), (0, 1, 10, event(1, "b")),
+                                     (0, 0, 10, event(1, "a")), (0, 0, 10, event(1, "a")),
+                                     (0, 2, 30, event(2, "x", "true")), (0, 3, 31, "{}")])
+    second = _messages("user_event", [(0, 0, 10, event(1, "a")), (0, 4, 40, event(1, "d", "true")),
+                                      (0, 5, 41, event(1, "e"))])
+    seeds = spark.createDataFrame([(1, "s", None)], schemas.SESSION_SEEDS)
+    src = land(spark, run, schemas.RAW_MESSAGES, [first])
+    for batch in ([], second):
+        if batch:
+            land(spark, run, schemas.RAW_MESSAGES, [batch], start=1)
+        live.start_topic_sessions(stream_of(spark, src, "raw_messages"), seeds, f"{run}/out",
+                                  f"{run}/ck").awaitTermination()
+    closed = live.session_history(spark, f"{run}/out").collect()
+    assert sorted((r.id, r.session_no, r["at"].partition, r["at"].offset,
+                   [e.data for e in r.user_events]) for r in closed) == [
+        (1, 1, 0, 4, ["d", "c", "b", "a", "s"]), (2, 1, 0, 2, ["x"])]
+    assert [(r.id, [e.data for e in r.user_events])
+            for r in live.open_sessions(spark, f"{run}/out").collect()] == [(1, ["e", "s"])]
+
+
+def test_cart_notifications_close_with_the_end_of_the_input(spark, run):
+    def cart(user, action):
+        return f'{{"userId": "{user}", "action": "{action}"}}'
+
+    first = _messages("cart_event", [
+        (0, 0, 1, cart("a", "add")), (0, 1, 2, cart("a", "add")), (0, 1, 2, cart("a", "add")),
+        (1, 0, 3, cart("b", "add")), (0, 2, 4, cart("c", "ADD"))])
+    second = _messages("cart_event", [(0, 1, 2, cart("a", "add")), (1, 1, 599, cart("b", "remove")),
+                                      (1, 2, 600, cart("b", "add")), (1, 3, 601, '{"userId": "d"}')])
+    src = land(spark, run, schemas.RAW_MESSAGES, [first, second])
+    land_end_marker(spark, f"{src}/end", "raw_messages", "timestamp", at(7200),
+                    topic="cart_event")
+    start_cart_notifications(stream_of(spark, src, "raw_messages"), f"{run}/ck",
+                             path=f"{run}/out", delay="5 minutes").awaitTermination()
+    start_rejects(stream_of(spark, src, "raw_messages"), "cart_event", f"{run}/rejects",
+                  f"{run}/ck-rejects").awaitTermination()
+    found = spark.read.json(f"{run}/out").collect()
+    assert sorted((r.key, r.value) for r in found) == [
+        ("a", '{"batch_start":"2026-03-02T00:00:00.000Z","id":"a"}')] * 2 + [
+        ("b", '{"batch_start":"2026-03-02T00:10:00.000Z","id":"b"}')]
+    assert [(r.offset, r.reason) for r in spark.read.parquet(f"{run}/rejects").collect()] == [
+        (3, "missing")]
+
+
+def test_last_top_sellers_are_published_at_the_end_of_the_input(spark, run):
+    sale = [(1, 0, "u", "item_1", Decimal("150.00"), at(1))]
+    refund = [(2, 0, "u", "item_1", Decimal("-100.00"), at(4))]
+    src = land(spark, run, schemas.TRANSACTIONS, [sale, refund])
+    land_end_marker(spark, f"{src}/end", "transactions", "received_at", at(3600))
+    products = spark.createDataFrame([], schemas.PRODUCTS)
+    jobs.start_top_sellers(stream_of(spark, src, "transactions"), products, f"{run}/ck",
+                           delay="0 seconds", path=f"{run}/out").awaitTermination()
+    found = spark.read.json(f"{run}/out").select(
+        F.from_json("value", "window_start timestamp, sales_amount decimal(28,2)").alias("m"))
+    # The refund takes the windows that hold both below the limit.
+    assert sorted(r.m.window_start for r in found.collect()) == [at(-3), at(-2), at(-1)]
