@@ -8,15 +8,15 @@ is processed by a single task. These helpers split each key's rows into
 comes before every row of bucket ``b' > b`` -- and combine three cheap steps:
 
 1. a window over ``(key, bucket)``: the scan inside each bucket;
-2. an aggregate of every ``(key, bucket)`` and an exclusive prefix over the
-   buckets of a key: what all earlier buckets contribute (one row per bucket,
-   so even a hot key is small here);
-3. a join of the two on ``(key, bucket)``; the big side is already hash
+2. for the keys that have several buckets, an aggregate of each and an exclusive
+   prefix over them: what all earlier buckets contribute (one row per bucket, so
+   even a hot key is small here);
+3. a left join of the two on ``(key, bucket)``; the big side is already hash
    partitioned on those columns by step 1, so it is shuffled only once.
 
 Only hot keys are split: those with ``min_hot_rows`` rows or more, found with a
-hash aggregate. Every other key keeps a single bucket, so for the long tail the
-per-bucket table holds one row per key, not one per row.
+hash aggregate. Every other key keeps a single bucket and needs nothing carried
+over, so the joined table is small or empty.
 
 The result equals the plain window function on every input.
 """
@@ -44,12 +44,12 @@ def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int = MIN_HOT_ROWS) -
 
 def _bucketed(df: DataFrame, keys: Sequence[str], buckets: Sequence[Column],
               min_hot_rows: int) -> tuple[DataFrame, list[str]]:
-    """Attach bucket columns: the given buckets for hot keys, 0 otherwise."""
+    """Attach ``__hot`` and bucket columns: the given buckets for hot keys, 0 otherwise."""
     tagged = df.join(hot_keys(df, keys, min_hot_rows), list(keys), "left")
     names = [f"__bucket{i}" for i in range(len(buckets))]
     cols = [F.when(F.col("__hot"), b.cast("long")).otherwise(F.lit(0).cast("long")).alias(n)
             for b, n in zip(buckets, names)]
-    return tagged.select(*df.columns, *cols), names
+    return tagged.select(*df.columns, "__hot", *cols), names
 
 
 def _combine(how: str, carry: Column, local: Column) -> Column:
@@ -80,13 +80,13 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     local = staged.withColumn(
         "__local",
         agg("__value").over(inside.rowsBetween(Window.unboundedPreceding, frame_end)))
-    totals = local.groupBy(*keys, *bcols).agg(agg("__value").alias("__total"))
+    totals = staged.where("__hot").groupBy(*keys, *bcols).agg(agg("__value").alias("__total"))
     across = Window.partitionBy(*keys).orderBy(*bcols).rowsBetween(
         Window.unboundedPreceding, -1)
     carry = totals.select(*keys, *bcols, agg("__total").over(across).alias("__carry"))
-    joined = local.join(carry, [*keys, *bcols], "inner")
+    joined = local.join(carry, [*keys, *bcols], "left")
     return joined.withColumn(out, _combine(how, F.col("__carry"), F.col("__local"))) \
-        .drop("__carry", "__local", "__value", *bcols)
+        .drop("__carry", "__local", "__value", "__hot", *bcols)
 
 
 def neighbour_value(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
@@ -106,20 +106,21 @@ def neighbour_value(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     local = staged.withColumn("__local", step("__value").over(inside)) \
         .withColumn("__edge", (F.row_number().over(inside) == 1) if direction == "previous"
                     else (step(F.lit(1)).over(inside).isNull()))
+    hot = staged.where("__hot")
     if direction == "previous":
-        ends = local.groupBy(*keys, *bcols).agg(
+        ends = hot.groupBy(*keys, *bcols).agg(
             F.max_by("__value", "__ord").alias("__end"))
         across = Window.partitionBy(*keys).orderBy(*bcols)
         carry = ends.select(*keys, *bcols, F.lag("__end").over(across).alias("__carry"))
     else:
-        ends = local.groupBy(*keys, *bcols).agg(
+        ends = hot.groupBy(*keys, *bcols).agg(
             F.min_by("__value", "__ord").alias("__end"))
         across = Window.partitionBy(*keys).orderBy(*bcols)
         carry = ends.select(*keys, *bcols, F.lead("__end").over(across).alias("__carry"))
-    joined = local.join(carry, [*keys, *bcols], "inner")
+    joined = local.join(carry, [*keys, *bcols], "left")
     return joined.withColumn(
         out, F.when(F.col("__edge"), F.col("__carry")).otherwise(F.col("__local"))) \
-        .drop("__carry", "__local", "__value", "__ord", "__edge", *bcols)
+        .drop("__carry", "__local", "__value", "__ord", "__edge", "__hot", *bcols)
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from tests.conftest import assert_same, duck
 
 MODULES = ["pageviews", "payments", "carts", "sales", "sessions", "addresses", "text",
-           "ingest"]
+           "ingest", "customers"]
 
 
 def _pairs():
