@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 512 << 10
 WHITE_SPACE = bytes([9, 10, 11, 12, 13, 32])
 # Every ASCII byte that is neither a letter nor a digit.
 PUNCTUATION = bytes(b for b in range(128) if not chr(b).isalnum())
@@ -60,9 +60,7 @@ def _byte_values() -> np.ndarray:
     return values
 
 
-@lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse modulo 2**64."""
+def _new_powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     out = []
     for base in (_BASE, pow(_BASE, -1, 1 << 64)):
         powers = np.full(size, base, np.uint64)
@@ -71,6 +69,15 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
+_usual_powers = lru_cache(maxsize=1)(_new_powers)
+
+
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse modulo 2**64. Those for a block of usual size
+    are kept; a longer text's are not, for idle workers would hold on to them."""
+    return _usual_powers(BLOCK_BYTES + 1) if size <= BLOCK_BYTES else _new_powers(size + 1)
+
+
 def hashed_words(offsets: np.ndarray, data: np.ndarray, separators: bytes = WHITE_SPACE
                  ) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words in order, and each word's text number.
@@ -91,8 +98,7 @@ def hashed_words(offsets: np.ndarray, data: np.ndarray, separators: bytes = WHIT
     heads, tails = offsets[:-1][full], offsets[1:][full] - 1
     first[heads], last[tails] = inside[heads], inside[tails]
     starts, stops = np.flatnonzero(first), np.flatnonzero(last) + 1
-    size = max(BLOCK_BYTES, 1 << int(len(data)).bit_length()) + 1
-    powers, inverse = _powers(size)
+    powers, inverse = _powers(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_byte_values()[data] * powers[:len(data)], out=sums[1:])
     words = mixed((sums[stops] - sums[starts]) * inverse[starts]

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 MAX_SHARE = 0.05
 # ... if it stands on this many pages at least: few pages say little of a host.
 MIN_PAGES = 5
+# Pages that have this share of their lines in common with others are near copies.
+COPY_SHARE = 0.8
 
 
 def _line_key(line: Column) -> Column:
@@ -38,10 +40,10 @@ def boilerplate_lines(docs: DataFrame, host: str = "source", text: str = "text",
                       max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
     """``host, lines``: the keys of each host's boilerplate lines.
 
-    Pages of one host with equal texts count as one page, and so do pages most
-    of whose lines are the same frequent ones, so that a page which is copied
-    many times, with changes or without, doesn't turn its own lines into
-    boilerplate. A line must be frequent by both counts, of distinct texts and
+    Pages of one host with equal texts count as one page, and so do near copies:
+    pages with the same frequent lines, which make up four fifths of each. So a page
+    that is copied many times, with changes or without, doesn't turn its own lines
+    into boilerplate. A line must be frequent by both counts, of distinct texts and
     of such groups. Blank lines are none. A null host is a host of its own. The
     lists are short: at most the average number of lines of the host's pages,
     divided by ``max_share``.
@@ -54,7 +56,7 @@ def boilerplate_lines(docs: DataFrame, host: str = "source", text: str = "text",
     # Copies that differ here and there still have the same smallest key among the
     # frequent lines, but for the few that lack just this line.
     shared = F.array_intersect("lines", "frequent")
-    group = F.when(2 * F.size(shared) > F.size("lines"), F.xxhash64(F.array_min(shared))) \
+    group = F.when(F.size(shared) >= COPY_SHARE * F.size("lines"), F.xxhash64(F.array_min(shared))) \
         .otherwise(F.col("page"))
     groups = pages.join(frequent, F.col("host").eqNullSafe(F.col("frequent_host"))) \
         .select("host", group.alias("page"), shared.alias("lines"))
@@ -70,15 +72,17 @@ def drop_boilerplate(docs: DataFrame, host: str = "source", text: str = "text",
     and so do all columns; a null text stays null. ``dropped`` names a further
     column for the number of lines taken out.
     """
-    lists = boilerplate_lines(docs, host, text, max_share, min_pages) \
-        .select(F.col("host").alias("__host"), F.col("lines").alias("__lines"))
-    joined = docs.join(lists, F.col(host).eqNullSafe(F.col("__host")), "left")
+    # Longer than any column of ``docs``, so no name can clash.
+    prefix = "_" * max(map(len, docs.columns))
+    owner, listed = f"{prefix}_host", f"{prefix}_lines"
+    lists = boilerplate_lines(docs, host, text, max_share, min_pages).toDF(owner, listed)
+    joined = docs.join(lists, F.col(host).eqNullSafe(F.col(owner)), "left")
     kept = F.filter(F.split(text, "\n"),
-                    lambda line: ~F.array_contains("__lines", _line_key(line)))
-    cleaned = F.when(F.col("__lines").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
+                    lambda line: ~F.array_contains(listed, _line_key(line)))
+    cleaned = F.when(F.col(listed).isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
     columns = [cleaned.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns]
     if dropped:
         count = F.size(F.split(text, "\n")) - F.size(kept)
-        columns.append(F.when(F.col("__lines").isNotNull() & F.col(text).isNotNull(), count)
+        columns.append(F.when(F.col(listed).isNotNull() & F.col(text).isNotNull(), count)
                        .otherwise(0).alias(dropped))
     return joined.select(columns)

@@ -136,7 +136,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, label: str, key: str = "do
     """Learn from at most ``max_rows`` labelled texts, picked by a hash of their key.
 
     Rows with a null key or label are left out; if a key has several labels or
-    texts, each combination is an example. Without examples every score is 0.5.
+    texts, each combination is an example. Without examples every score is about 0.5.
     """
     picked = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()) \
         .select(F.col(key).alias("picked"), F.col(label).cast("int").alias("label")) \
@@ -194,9 +194,19 @@ def score_quality(docs: DataFrame, machine: Machine, key: str = "doc_id", text:
 
 def keep_good(docs: DataFrame, machine: Machine, text: str = "text",
               metadata: Sequence[str] = (), least: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` with a score of ``least`` or more, columns unchanged."""
-    def run(batches):
-        for block in text_blocks(batches, text):
-            yield block.filter(pa.array(_scores(machine, block, text, metadata) >= least))
+    """The rows of ``docs`` with a score of ``least`` or more, columns unchanged.
+
+    Null and empty texts have a score like others and may stay. Only scores come back
+    from Python; texts and other columns wait in Spark.
+    """
+    names = ["text", *[f"m{i}" for i in range(len(metadata))]]
+
+    def scores(rows: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays(rows.flatten(), names=names)
+        found = [_scores(machine, block, "text", names[1:])
+                 for block in text_blocks([batch], "text")]
+        return pa.array(np.concatenate(found or [np.zeros(0)]))
 
-    return docs.mapInArrow(run, docs.schema)
+    given = F.struct(F.col(text).alias("text"),
+                     *[F.col(c).cast("double").alias(n) for c, n in zip(metadata, names[1:])])
+    return docs.where(F.arrow_udf(scores, "double")(given) >= least)

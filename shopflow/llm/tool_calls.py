@@ -24,7 +24,8 @@ def canonical_json(value) -> str:
             return [plain(v) for v in x]
         return int(x) if isinstance(x, float) and x.is_integer() and abs(x) < 2**53 else x
 
-    return json.dumps(plain(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return json.dumps(plain(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False,
+                      allow_nan=False)
 
 
 def schema_errors(value, schema: dict, at: str = "$") -> list[str]:
@@ -91,13 +92,20 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     ``position`` numbers a turn's calls so that each stands after what it needs,
     ties by id. ``status`` is the first that holds of ``no call``, ``cyclic``,
     ``invalid`` (``errors`` says where), ``no result`` and ``linked``. If an id
-    occurs more than once in a conversation, the smallest row counts. Rows without
-    conversation or id are left out, for they can't be linked.
+    occurs more than once in a conversation, the smallest row counts, and other
+    calls that differ from it are ``repeated id``. Calls without conversation or id are ``no id``; results
+    without them are left out, for nothing tells what they answer.
     """
     known = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
     fields = ["turn", "name", "arguments", "needs"]
-    calls = calls.where(known).groupBy("conv_id", "call_id") \
-        .agg(F.min(F.struct(*fields)).alias("call")).select("conv_id", "call_id", "call.*")
+    calls = calls.select("conv_id", "call_id", *fields).distinct()
+    same_id = Window.partitionBy("conv_id", "call_id").orderBy(*fields)
+    numbered = calls.where(known).withColumn("copy", F.row_number().over(same_id))
+    kept_out = numbered.where("copy > 1").select(
+        "conv_id", "call_id", "turn", "name", "arguments", F.lit("repeated id").alias("fault")) \
+        .unionByName(calls.where(~known).select(
+            "conv_id", "call_id", "turn", "name", "arguments", F.lit("no id").alias("fault")))
+    calls = numbered.where("copy = 1").select("conv_id", "call_id", *fields)
     results = results.where(known).groupBy("conv_id", "call_id") \
         .agg(F.min("content").alias("content"), F.lit(True).alias("answered"))
     levels = dependency_levels(calls).withColumn("needing", F.lit(True))
@@ -108,7 +116,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
         .withColumn("position", F.row_number().over(turn)).withColumn("called", F.lit(True))
     linked = ordered.join(results.hint("shuffle_hash"), ["conv_id", "call_id"], "full") \
         .select("conv_id", "turn", "position", "call_id", "name", "arguments", "content",
-                "called", "cyclic", "answered")
+                "called", "cyclic", "answered", F.lit(None).cast("string").alias("fault")) \
+        .unionByName(kept_out.withColumn("called", F.lit(True)), allowMissingColumns=True)
 
     def run(batches):
         for batch in batches:
@@ -130,11 +139,13 @@ def _serialised(row: dict, schemas: dict[str, dict]) -> tuple[str, str | None, s
     if row["called"]:
         try:
             arguments = json.loads(row["arguments"] or "null")
+            canonical_json(arguments)
             errors = schema_errors(arguments, schemas[row["name"]]) if row["name"] in schemas \
                 else ["unknown tool"]
-        except ValueError:
-            errors = ["arguments are not JSON"]
-    status = "no call" if not row["called"] else "cyclic" if row["cyclic"] else \
+        except (ValueError, RecursionError):
+            # Also numbers beyond a double, and nesting too deep to follow.
+            arguments, errors = None, ["arguments are not JSON"]
+    status = row["fault"] or "no call" if row["fault"] or not row["called"] else "cyclic" if row["cyclic"] else \
         "invalid" if errors else "linked" if row["answered"] else "no result"
     message = canonical_json({"id": row["call_id"], "name": row["name"], "arguments": arguments,
                               "result": row["content"]})

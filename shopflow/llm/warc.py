@@ -9,6 +9,7 @@ Every record is a gzip member of its own.
 from __future__ import annotations
 
 import base64
+import hashlib
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -41,6 +42,15 @@ def _record(kind: str, headers: dict[str, str | None], block: bytes) -> bytes:
     return machine.compress("\r\n".join(lines).encode() + block + b"\r\n\r\n") + machine.flush()
 
 
+def _host_and_path(url: str) -> tuple[str, str]:
+    """What a request for an address says; an address that can't be split has no host."""
+    try:
+        target = urlsplit(url)
+    except ValueError:
+        return "", "/"
+    return target.netloc, target.path or "/"
+
+
 def capture_records(row: dict, date: str) -> bytes:
     """The three records of one page. White space in its address is escaped."""
     page, url = row["page"], row["url"] and quote(row["url"], safe="!#$%&'()*+,/:;=?@[]~")
@@ -56,8 +66,8 @@ def capture_records(row: dict, date: str) -> bytes:
     if keeper is not None:
         response |= {"WARC-Refers-To": _record_id(keeper, digest, 1, "response"),
                      "WARC-Profile": SAME_PAYLOAD}
-    target = urlsplit(url or "")
-    request = f"GET {target.path or '/'} HTTP/1.1\r\nHost: {target.netloc}\r\n\r\n".encode()
+    host, path = _host_and_path(url or "")
+    request = f"GET {path} HTTP/1.1\r\nHost: {host}\r\n\r\n".encode()
     fields = {"page-id": page, "refers-to-page-id": keeper}
     metadata = "".join(f"{k}: {v}\r\n" for k, v in fields.items() if v is not None).encode()
 
@@ -138,10 +148,15 @@ def parsed_record(member: bytes) -> dict:
            "type": kind, "target_uri": headers.get("warc-target-uri"), "block": block}
     if kind in ("response", "revisit"):
         http, _, payload = block.partition(b"\r\n\r\n")
-        size = int(_fields(http).get("content-length", len(payload)))
-        sha1 = headers.get("warc-payload-digest", "").partition(":")[2]
-        row |= {"digest": base64.b32decode(sha1).hex(), "payload_bytes": size, "block": http,
-                "payload": payload if kind == "response" else None}
+        row |= {"block": http}
+        if kind == "response":
+            row |= {"payload": payload, "payload_bytes": len(payload),
+                    "digest": hashlib.sha1(payload).hexdigest()}
+        else:
+            # A revisit has no payload; its headers tell of the one it repeats.
+            sha1 = headers.get("warc-payload-digest", "").partition(":")[2]
+            row |= {"payload_bytes": int(_fields(http).get("content-length", 0)),
+                    "digest": base64.b32decode(sha1).hex()}
     elif kind == "metadata":
         fields = _fields(block)
         row |= {"page_id": fields.get("page-id"), "refers_to": fields.get("refers-to-page-id")}

@@ -45,6 +45,33 @@ def test_near_copies_keep_the_lines_they_share(spark):
     assert found == {key: text.removeprefix("Menu\n") for key, _, text in rows}
 
 
+def test_menus_go_also_where_they_are_most_of_a_page(spark):
+    # Made-up pages of six menu lines and four own ones; a column has an awkward name.
+    rows = [(i, "a", "\n".join([*(f"menu {n}" for n in range(6)), *(f"own {i} {n}" for n in range(4))]),
+             0) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, __lines int")
+    cleaned = line_dedup.drop_boilerplate(docs)
+    assert cleaned.columns == docs.columns
+    assert {r.text for r in cleaned.collect()} == {
+        "\n".join(f"own {i} {n}" for n in range(4)) for i in range(300)}
+
+
+def test_line_shares_equal_plain_counts(spark):
+    random_lines = random.Random(8)
+    rows = [(i, "ab"[i % 2], "\n".join(random_lines.sample([f"line {n}" for n in range(60)], 5)
+                                       + [f"own {i} {n}" for n in range(5)])) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    want = {}
+    for host in "ab":
+        pages = [set(text.split("\n")) for _, source, text in rows if source == host]
+        for line in set().union(*pages):
+            want[host, line] = sum(line in page for page in pages) > 0.09 * len(pages)
+    assert 10 < sum(want.values()) < 110
+    found = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(docs, max_share=0.09).collect()}
+    assert found == {key: "\n".join(line for line in text.split("\n") if not want[host, line])
+                     for key, host, text in rows}
+
+
 def test_quality_model_beats_chance_on_rows_it_never_saw(spark, sf_dir):
     scores = queries.quality_scores(spark, sf_dir)
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
@@ -56,12 +83,14 @@ def test_every_text_has_a_quality_score(spark):
     docs = spark.createDataFrame([(1, None, None), (2, "", 0), (2, "word " * 90_000, 450_000)],
                                  "doc_id long, text string, score long")
     labels = spark.createDataFrame([(1, 1), (2, 0), (None, 1), (9, None)], "doc_id long, good int")
-    for some in (labels, labels.limit(0)):
+    for some in (labels, labels.limit(0)):  # the last model has no example
         machine = quality.train_quality(docs, some, "good", metadata=["score"])
         rows = quality.score_quality(docs, machine, metadata=["score"]).collect()
         assert len(rows) == 3 and all(0 <= r.score <= 1 for r in rows)
-    assert {r.score for r in rows} == {0.5} or len(rows) == 3
-    assert quality.keep_good(docs, machine, metadata=["score"]).columns == docs.columns
+    assert all(abs(r.score - 0.5) < 0.01 for r in rows)
+    scores = sorted(r.score for r in rows)
+    kept = quality.keep_good(docs, machine, metadata=["score"], least=scores[1])
+    assert kept.columns == docs.columns and kept.count() == sum(s >= scores[1] for s in scores)
 
 
 def test_near_copies_equal_comparison_of_all_pairs(spark):

@@ -97,7 +97,10 @@ def test_calls_stand_after_what_they_need(spark):
     results = spark.createDataFrame([(1, "a", "3"), (1, "a", "3"), (1, "z", None)],
                                     "conv_id long, call_id string, content string")
     schemas = {"add": {"type": "object", "required": ["x"], "properties": {"x": {"type": "number"}}}}
-    rows = {r.call_id: r for r in tool_calls.link_tool_calls(calls, results, schemas).collect()}
+    found = tool_calls.link_tool_calls(calls, results, schemas).collect()
+    assert [r.status for r in found if r.conv_id is None] == ["no id"]
+    rows = {r.call_id: r for r in found if r.conv_id is not None}
+    assert len(rows) == len(found) - 1
     assert [rows[c].position for c in "cdba"] == [1, 2, 3, 4]
     assert {c: r.status for c, r in rows.items()} == {
         "a": "linked", "b": "no result", "c": "invalid", "d": "invalid", "e": "cyclic",
@@ -117,3 +120,20 @@ def test_neighbours_are_found_among_hundreds_of_lists(spark, monkeypatch):
     scores[np.arange(200), np.arange(0, 10_000, 50)] = -np.inf
     true = {(50 * q, int(i)) for q, row in enumerate(np.argsort(-scores)[:, :20]) for i in row}
     assert len({(r.query_id, r.vec_id) for r in found} & true) / len(true) >= 0.9
+
+
+def test_odd_calls_and_addresses_have_a_result(spark):
+    # Made-up tool calls: deep nesting, numbers that JSON lacks, a repeated id, no id.
+    deep = "[" * 100_000 + "]" * 100_000
+    rows = [("c", 1, "a", "t", deep), ("c", 1, "b", "t", '{"x": NaN}'), ("c", 1, "d", "t", "1e400"),
+            ("c", 1, "e", "t", "1"), ("c", 1, "e", "t", "2"), ("c", 1, None, "t", "3")]
+    calls = spark.createDataFrame([(*row, []) for row in rows], "conv_id string, turn int, "
+                                  "call_id string, name string, arguments string, needs array<string>")
+    results = spark.createDataFrame([("c", "e", "done")], "conv_id string, call_id string, content string")
+    found = tool_calls.link_tool_calls(calls, results, {"t": {}}).collect()
+    assert sorted((r.call_id or "", r.status) for r in found) == [
+        ("", "no id"), ("a", "invalid"), ("b", "invalid"), ("d", "invalid"), ("e", "linked"),
+        ("e", "repeated id")]
+    assert not any(word in r.message for r in found for word in ("NaN", "Infinity"))
+    assert warc._host_and_path("http://[x/a") == ("", "/")
+    assert warc._host_and_path("http://x/a") == ("x", "/a")
