@@ -32,8 +32,8 @@ WORDS = 5
 PERCENT = 80
 CHUNK_SETS = 8000
 # Sets whose signatures one task compares, as if it had all signatures of each.
-SETS_PER_PART = 12_000
-CHUNK_SIGNATURES = 4_000_000
+SETS_PER_PART = 6_000
+CHUNK_SIGNATURES = 1_500_000
 # One-bit min-hashes: linked sets differ in a tenth of them on average, and in more
 # than MAX_BITS of 128 with a chance below one in ten million.
 MAX_BITS = 34
