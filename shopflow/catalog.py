@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 _MODULES = ["pageviews", "payments", "carts", "sales", "sessions", "addresses", "text",
-            "ingest", "learn"]
+            "ingest", "customers", "learn"]
 
 
 def table_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

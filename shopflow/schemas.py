@@ -93,7 +93,7 @@ USER_EVENT_STRUCT = T.StructType([
 # Avro export record of a cleaned page view: five non-null fields.
 PAGE_VIEW_EXPORT_AVRO = """{
   "type": "record",
-  "name": "PageViewWithViewCounter",
+  "name": "ExportedPageView",
   "namespace": "shopflow.export",
   "fields": [
     {"name": "page_view_id", "type": "int"},
