@@ -7,7 +7,9 @@ follow another exactly if the merges, applied to the two together, leave them
 apart. A later token can only start where the bytes since then are the head of a
 token, so the lookahead is bounded: tokens are emitted as soon as all such places
 agree on them. A state is the last token that is certain and the bytes read since.
-States and transitions are made when an input first needs them.
+States and transitions are made when an input needs them for the second time; what
+follows on a transition met for the first time is searched token by token instead, for
+most new words never come again.
 """
 
 from __future__ import annotations
@@ -32,7 +34,9 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
                  r"""|\s+(?!\S)|\s+""")
 # Bounds of what a worker remembers: about 150 MB each.
 MAX_STATES = 200_000
-MAX_STRETCHES = 600_000
+MAX_STRETCHES = 300_000
+# What a run of bytes can be: a token, the head of a longer one, or both.
+TOKEN, HEAD = 1, 2
 DECODE_TOKENS = 1 << 16
 # A space before more white space or at the end, which the split may join to its left.
 WIDE_SPACE = regex.compile(r" (?:\p{White_Space}|\Z)").search
@@ -53,7 +57,7 @@ class State:
 
     def __init__(self, left: bytes, read: bytes, lasts: tuple[int, ...], live: list[int]):
         self.left, self.read, self.lasts, self.live = left, read, lasts, live
-        self.steps: dict[int, tuple[State, tuple[int, ...]]] = {}
+        self.steps: dict[int, tuple[State, tuple[int, ...]] | None] = {}
         self.end: tuple[int, ...] | None = None
 
     def path(self, at: int) -> list[bytes]:
@@ -71,7 +75,10 @@ class Transducer:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.heads = {token[:n] for token in ranks for n in range(1, len(token))}
+        self.kinds = dict.fromkeys(ranks, TOKEN)
+        for token in ranks:
+            for size in range(1, len(token)):
+                self.kinds[token[:size]] = self.kinds.get(token[:size], 0) | HEAD
         self.reset()
 
     def reset(self) -> None:
@@ -104,15 +111,16 @@ class Transducer:
         return known
 
     def extend(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
-        """The step for a byte that this state meets for the first time."""
+        """The step for a byte that this state meets for the second time."""
         left, read, lasts = state.left, state.read + bytes((byte,)), state.lasts
         size, last, live, sure = len(read), 0, [], []
         for start in state.live:
             token = read[start:]
-            if not last and token in self.ranks and self.may_follow(
+            kind = self.kinds.get(token, 0)
+            if not last and kind & TOKEN and self.may_follow(
                     read[start - lasts[start]:start] if start else left, token):
                 last = size - start
-            if token in self.heads:
+            if kind & HEAD:
                 live.append(start)
         following = State(left, read, (*lasts, last or 1), [*live, size])
         if following.live[0]:
@@ -138,6 +146,35 @@ class Transducer:
                 left, read, (0, *state.lasts[cut + 1:]), [at - cut for at in state.live])
         return rest, sure
 
+    def search(self, left: bytes, data: bytes) -> list[int]:
+        """Ids of all ``data`` that follows the token ``left``: the longest token that may
+        follow comes first, and where none may, the one before gives way to a shorter one.
+        Each place is reached in one way only, so none is tried twice."""
+        kinds, apart, at, path, ways = self.kinds.get, self.apart.get, 0, [left], []
+        while at < len(data):
+            if len(ways) < len(path):
+                found = []
+                for end in range(at + 1, len(data) + 1):
+                    token = data[at:end]
+                    kind = kinds(token, 0)
+                    if kind & TOKEN:
+                        found.append(token)
+                    if not kind & HEAD:
+                        break
+                ways.append(found)
+            left, found = path[-1], ways[-1]
+            while found:
+                token = found.pop()
+                follows = apart((left, token))
+                if self.may_follow(left, token) if follows is None else follows:
+                    path.append(token)
+                    at += len(token)
+                    break
+            else:
+                ways.pop()
+                at -= len(path.pop())
+        return [self.ranks[token] for token in path[1:]]
+
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one piece of the split."""
         if piece in self.ranks:
@@ -145,8 +182,14 @@ class Transducer:
         if self.count > MAX_STATES:
             self.reset()
         state, ids = self.start, []
-        for byte in piece:
-            state, sure = state.steps.get(byte) or self.extend(state, byte)
+        for at, byte in enumerate(piece):
+            step = state.steps.get(byte)
+            if step is None:
+                if byte not in state.steps:
+                    state.steps[byte] = None
+                    return ids + self.search(state.left, state.read + piece[at:])
+                step = self.extend(state, byte)
+            state, sure = step
             if sure:
                 ids += sure
         if state.end is None:
@@ -159,28 +202,41 @@ class Encoder(dict):
 
     The split never joins a single space to what stands before it, so a text
     without longer white space around spaces is cut there first, and the ids of
-    each stretch between two spaces are looked up.
+    each stretch between two spaces are looked up. When much is remembered, only
+    what is used again stays.
     """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str):
         super().__init__()
+        self.older: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
         self.transducer = Transducer(ranks)
         # Only characters with the White_Space property are white space.
         self.pieces = regex.compile(pattern.replace(r"\s", r"\p{White_Space}")
                                     .replace(r"\S", r"\P{White_Space}")).findall
 
+    def word(self, piece: str) -> bytes:
+        """Ids of one piece of the split; the same word stands beside many signs."""
+        ids = self.words.get(piece)
+        if ids is None:
+            ids = array("I", self.transducer.encode(piece.encode())).tobytes()
+            if len(piece) < 64:
+                self.words[piece] = ids
+        return ids
+
     def __missing__(self, stretch: str) -> bytes:
-        ids = []
-        for piece in self.pieces(stretch):
-            ids += self.transducer.encode(piece.encode())
-        ids = array("I", ids).tobytes()
+        ids = self.older.get(stretch)
+        if ids is None:
+            ids = b"".join(map(self.word, self.pieces(stretch)))
         if len(stretch) < 64:
             self[stretch] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
         if len(self) > MAX_STRETCHES:
+            self.older = dict(self)
             self.clear()
+            self.words.clear()
         if WIDE_SPACE(text):
             return self.__missing__(text)
         first, *rest = text.split(" ")

@@ -65,3 +65,14 @@ def test_empty_tables_give_empty_results(spark, docs):
     files = token_files.write_token_files(none, tokenizer_file("word_bpe_49k.json").decode(),
                                           new_run_dir(spark, "test"), end_id=1)
     assert token_files.read_token_files(files).count() == 0
+
+
+def test_words_get_the_same_ids_each_time_they_are_met():
+    """New words are searched, repeated ones read by states: both must equal the library."""
+    ranks = bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
+    library = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, special_tokens={},
+                                mergeable_ranks=ranks)
+    transducer, letters = bpe.Transducer(ranks), np.random.default_rng(4)
+    words = ["".join(letters.choice(list("aeinrstß=é"), size)) for size in range(2, 40)] * 4
+    for word in words:
+        assert transducer.encode(word.encode()) == library._encode_single_piece(word), word
