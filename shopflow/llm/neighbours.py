@@ -3,10 +3,11 @@
 The space is halved again and again, always with equally many sampled vectors on
 both sides; the centres of the final parts head the posting lists. A vector goes to
 the list of its nearest centre and, if it lies near a border, to those that are
-hardly farther. A query reads the lists of its nearest centres: as many as some
-sampled queries, answered by comparison with all vectors, need to find their
-neighbours. Centres are found by walking a graph of neighbouring centres held in
-memory. For the largest inner product, vectors get one more
+hardly farther. A query reads the lists whose centres are not much farther than its
+nearest one; how much is learned from some sampled queries, answered by comparison
+with all vectors. Centres are found by walking a graph of neighbouring centres held in
+memory. Neighbouring lists share a shelf, which one task searches, so that a query is
+sent, and answers, once per shelf. For the largest inner product, vectors get one more
 coordinate that makes them equally long, so that the nearest has the largest product.
 """
 
@@ -19,14 +20,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopflow.sources.tables import intermediate_table
+
 # Vectors sampled to place the centres, and vectors per list and per task's block.
 SAMPLE, LIST_SIZE, BLOCK_SIZE = 40_000, 400, 20_000
 MAX_LISTS = 4096
+# Shelves at least, for enough tasks.
+SHELVES = 16
 REPLICAS, REPLICA_RATIO = 3, 1.05
 # Queries answered in full to learn how many lists to read, and the share of their
 # neighbours that these lists must hold.
 TRIALS, RECALL = 128, 0.95
-DEGREE, BEAM = 24, 96
+# Links per centre, centres kept on a walk, and the number wanted from which all are measured.
+DEGREE, BEAM, MANY = 24, 12, 96
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -70,7 +76,7 @@ class CentreGraph:
         """``(centres, distances)`` of each point, nearest first: keep the best
         ``BEAM`` seen, and look at the neighbours of the best not looked at yet.
         Where more are wanted, measuring all centres is faster."""
-        if wanted > BEAM:
+        if wanted > MANY:
             distance = _distances(points, self.centres)
             best = distance.argsort(axis=1)[:, :wanted]
             return best, np.sqrt(np.take_along_axis(distance, best, 1))
@@ -120,8 +126,9 @@ def _hardly_farther(distances: np.ndarray) -> np.ndarray:
 
 
 def _lists_to_read(rows: DataFrame, trials: pa.Table, sample: pa.Table, graph: CentreGraph,
-                   level, count: int) -> int:
-    """How many lists hold ``RECALL`` of the true neighbours of the trial queries."""
+                   level, count: int) -> tuple[int, float]:
+    """Up to how many times the distance of the nearest centre the lists lie that hold
+    ``RECALL`` of the trial queries' true neighbours, and how many lists that are at most."""
     names, asked = trials.column("id").to_numpy(), _matrix(trials.column("vector").combine_chunks())
 
     def best(ids: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -153,13 +160,73 @@ def _lists_to_read(rows: DataFrame, trials: pa.Table, sample: pa.Table, graph: C
         .withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= count) \
         .select("trial", "vector").toArrow().combine_chunks()
     if not len(true):
-        return 1
-    order = _distances(np.pad(asked, ((0, 0), (0, 1))), graph.centres).argsort(axis=1).argsort(axis=1)
+        return 1, 1.0
+    apart = np.sqrt(_distances(np.pad(asked, ((0, 0), (0, 1))), graph.centres)) + 1e-12
+    apart /= apart.min(axis=1, keepdims=True)
     lists, distances = graph.nearest(level(_matrix(true.column("vector").combine_chunks())),
                                      min(REPLICAS, len(graph.centres)))
-    place = order[true.column("trial").to_numpy()[:, None], lists]
-    needed = np.where(_hardly_farther(distances), place, len(graph.centres)).min(axis=1)
-    return int(np.quantile(needed, RECALL, method="higher")) + 1
+    needed = np.where(_hardly_farther(distances),
+                      apart[true.column("trial").to_numpy()[:, None], lists], np.inf).min(axis=1)
+    ratio = float(np.quantile(needed, RECALL, method="higher")) * (1 + 1e-9)
+    return int((apart <= ratio).sum(axis=1).max()), ratio
+
+
+def _by_shelf(row: np.ndarray, lists: np.ndarray, shelf_of: np.ndarray
+              ) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Each row's lists, gathered per shelf: ``(row, shelf, lists)``."""
+    shelf = shelf_of[lists]
+    order = np.lexsort((lists, shelf, row))
+    row, shelf, lists = row[order], shelf[order], lists[order]
+    first = np.flatnonzero(np.r_[True, (np.diff(row) != 0) | (np.diff(shelf) != 0)][:len(row)])
+    return row[first], shelf[first], pa.ListArray.from_arrays(
+        pa.array(np.r_[first, len(row)], pa.int32()), pa.array(lists, pa.int32()))
+
+
+def _listed(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(lists, starts, rows)``: the row numbers of each list, by list and then by id."""
+    names = rows.column("lists").combine_chunks()
+    row = np.repeat(np.arange(len(rows)), names.value_lengths().to_numpy())
+    names = names.flatten().to_numpy()
+    order = np.lexsort((rows.column("id").to_numpy()[row], names))
+    lists, starts = np.unique(names[order], return_index=True)
+    return lists, np.r_[starts, len(row)], row[order]
+
+
+def _best_in_shelf(held: pa.Table, asking: pa.Table, count: int) -> tuple[np.ndarray, ...]:
+    """``(query rows, held rows, scores)`` of the best ``count`` in the lists each query reads."""
+    ids, query_ids = held.column("id").to_numpy(), asking.column("id").to_numpy()
+    matrix, wanted = (_matrix(t.column("vector").combine_chunks()) for t in (held, asking))
+    lists, starts, members = _listed(held)
+    asked, ask_starts, readers = _listed(asking)
+    # A query's best so far has a last place, which later lists must reach.
+    floor, found = np.full(len(asking), -np.inf), []
+    for name, low, high in zip(asked, ask_starts, ask_starts[1:]):
+        at = np.searchsorted(lists, name)
+        if at == len(lists) or lists[at] != name:
+            continue
+        inside = members[starts[at]:starts[at + 1]]
+        for start in range(low, high, 256):
+            who = readers[start:min(high, start + 256)]
+            scores = wanted[who] @ matrix[inside].T
+            scores[query_ids[who][:, None] == ids[inside]] = -np.inf
+            best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
+            top = np.take_along_axis(scores, best, 1)
+            row, place = np.nonzero(np.isfinite(top) & (top >= floor[who][:, None]))
+            near = inside[best[row, place]]
+            # The same sum for the same pair, wherever it is met.
+            found.append((who[row], near, (wanted[who[row]] * matrix[near]).sum(axis=1)))
+            if top.shape[1] == count:
+                last = top[:, -1] - 1e-9 * np.abs(top[:, -1])
+                floor[who] = np.maximum(floor[who], np.where(np.isfinite(last), last, -np.inf))
+    if not found:
+        return np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+    query, near, score = (np.concatenate(c) for c in zip(*found))
+    order = np.lexsort((ids[near], -score, query))
+    query, near, score = query[order], near[order], score[order]
+    new = np.r_[True, (np.diff(query) != 0) | (np.diff(near) != 0)][:len(query)]
+    query, near, score = query[new], near[new], score[new]
+    keep = np.arange(len(query)) - np.searchsorted(query, query) < count
+    return query[keep], near[keep], score[keep]
 
 
 def nearest_neighbours(vectors: DataFrame, queries: str, count: int = 20, key: str = "vec_id",
@@ -203,7 +270,10 @@ def nearest_neighbours(vectors: DataFrame, queries: str, count: int = 20, key: s
 
     trials = rows.where("asks").orderBy(F.xxhash64("id", F.lit(7)), "id").limit(TRIALS) \
         .select("id", "vector").toArrow().combine_chunks()
-    probes = _lists_to_read(rows, trials, sample, graph, level, count) if len(trials) else 1
+    probes, ratio = _lists_to_read(rows, trials, sample, graph, level, count) \
+        if len(trials) else (1, 1.0)
+    shelves = max(SHELVES, REPLICAS * usual["rows"] // BLOCK_SIZE)
+    shelf_of = np.arange(len(graph.centres)) * shelves // len(graph.centres)
 
     def place(wanted: int, asks: bool):
         step = max(1, min(1000, 50_000 // wanted))
@@ -215,45 +285,34 @@ def nearest_neighbours(vectors: DataFrame, queries: str, count: int = 20, key: s
                     points = _matrix(some.column("vector"))
                     points = np.pad(points, ((0, 0), (0, 1))) if asks else level(points)
                     names, distances = graph.nearest(points, min(wanted, len(graph.centres)))
-                    row, at = np.nonzero(asks | _hardly_farther(distances))
+                    row, at = np.nonzero(distances <= ratio * distances[:, :1] + 1e-9 if asks
+                                         else _hardly_farther(distances))
+                    row, shelf, lists = _by_shelf(row, names[row, at], shelf_of)
                     yield pa.record_batch(
-                        [pa.array(names[row, at], pa.int32()), *some.take(pa.array(row)).columns],
-                        names=["list", "id", "vector"])
+                        [pa.array(shelf, pa.int32()), lists, *some.take(pa.array(row)).columns],
+                        names=["shelf", "lists", "id", "vector"])
 
         return run
 
-    schema = f"list int, id {kind}, vector array<double>"
-    posted = rows.select("id", "vector").mapInArrow(place(REPLICAS, False), schema)
+    schema = f"shelf int, lists array<int>, id {kind}, vector array<double>"
+    posted = intermediate_table(
+        rows.select("id", "vector").mapInArrow(place(REPLICAS, False), schema), "posting_lists")
     asked = rows.where("asks").select("id", "vector").mapInArrow(place(probes, True), schema)
-    # A list that copies make long is cut into blocks, and its queries go to each.
-    sizes = posted.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_SIZE).alias("blocks"))
-    posted = posted.join(F.broadcast(sizes), "list").withColumn(
+    # A shelf that copies make long is cut into blocks, and its queries go to each.
+    sizes = posted.groupBy("shelf").agg(F.ceil(F.count("*") / BLOCK_SIZE).alias("blocks"))
+    posted = posted.join(F.broadcast(sizes), "shelf").withColumn(
         "block", F.pmod(F.xxhash64("id"), F.col("blocks")))
-    asked = asked.join(F.broadcast(sizes.toDF("list", "parts")), "list").withColumn(
+    asked = asked.join(F.broadcast(sizes.toDF("shelf", "parts")), "shelf").withColumn(
         "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
 
     def compare(held: pa.Table, asking: pa.Table) -> pa.Table:
-        ids, query_ids = held.column("id").to_numpy(), asking.column("id").to_numpy()
-        found = []
-        if len(ids) and len(query_ids):
-            order = np.argsort(ids, kind="stable")
-            ids, matrix = ids[order], _matrix(held.column("vector").combine_chunks())[order]
-            wanted = _matrix(asking.column("vector").combine_chunks())
-            for start in range(0, len(query_ids), 256):
-                scores = wanted[start:start + 256] @ matrix.T
-                scores[query_ids[start:start + 256][:, None] == ids] = -np.inf
-                best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-                row, at = np.nonzero(np.isfinite(np.take_along_axis(scores, best, 1)))
-                near = best[row, at]
-                # The same sum for the same pair, wherever it is met.
-                found.append((query_ids[start + row], ids[near],
-                              (wanted[start + row] * matrix[near]).sum(axis=1)))
-        columns = [np.concatenate(c) for c in zip(*found)] if found else [[], [], []]
-        types = asking.schema.field("id").type, held.schema.field("id").type, pa.float64()
-        return pa.table([pa.array(c, t) for c, t in zip(columns, types)],
-                        names=["query_id", "id", "score"])
-
-    found = posted.groupBy("list", "block").cogroup(asked.groupBy("list", "block")) \
+        query, near, score = _best_in_shelf(held, asking, count) \
+            if len(held) and len(asking) else ([], [], [])
+        return pa.table([asking.column("id").take(pa.array(query, pa.int64())),
+                         held.column("id").take(pa.array(near, pa.int64())),
+                         pa.array(score, pa.float64())], names=["query_id", "id", "score"])
+
+    found = posted.groupBy("shelf", "block").cogroup(asked.groupBy("shelf", "block")) \
         .applyInArrow(compare, f"query_id {kind}, id {kind}, score double") \
         .groupBy("query_id", "id").agg(F.max("score").alias("score"))
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
