@@ -33,6 +33,8 @@ REPLICAS, REPLICA_RATIO = 3, 1.05
 TRIALS, RECALL = 128, 0.95
 # Links per centre, centres kept on a walk, and the number wanted from which all are measured.
 DEGREE, BEAM, MANY = 24, 12, 96
+# Centres spread over all parts of the space, from the nearest of which a walk starts.
+ENTRIES = 256
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -83,15 +85,19 @@ class CentreGraph:
         count, width = len(points), min(max(BEAM, wanted), len(self.centres))
         rows = np.arange(count)[:, None]
         seen = np.zeros((count, len(self.centres)), bool)
-        best = np.tile(np.linspace(0, len(self.centres) - 1, width).astype(int), (count, 1))
-        seen[rows, best] = True
+        entries = min(len(self.centres), max(ENTRIES, width))
+        entry = np.arange(entries) * len(self.centres) // entries
+        distance = _distances(points, self.centres[entry])
+        pick = np.argpartition(distance, width - 1, axis=1)[:, :width]
+        best, distance = entry[pick], np.take_along_axis(distance, pick, 1)
+        seen[:, entry] = True
         size = (self.centres * self.centres).sum(1)
         own = (points * points).sum(1)[:, None]
 
         def measure(names):
             return own + size[names] - 2 * np.einsum("nd,nkd->nk", points, self.centres[names])
 
-        distance, open_ = measure(best), np.ones(best.shape, bool)
+        open_ = np.full(best.shape, entries < len(self.centres))
         while open_.any():
             pick = np.where(open_, distance, np.inf).argmin(axis=1)[:, None]
             active = open_.any(axis=1)[:, None]
@@ -265,6 +271,7 @@ def nearest_neighbours(vectors: DataFrame, queries: str, count: int = 20, key: s
         .select("id", "vector").toArrow().combine_chunks().sort_by("id")
     points = level(_matrix(sample.column("vector").combine_chunks())) if len(sample) \
         else np.zeros((1, usual["length"] + 1))
+    points = np.unique(points, axis=0)  # copies would make several equal centres
     lists = min(MAX_LISTS, max(1, usual["rows"] // LIST_SIZE), max(1, len(points) // 8))
     graph = CentreGraph.of(balanced_centres(points, lists))
 
@@ -285,8 +292,12 @@ def nearest_neighbours(vectors: DataFrame, queries: str, count: int = 20, key: s
                     points = _matrix(some.column("vector"))
                     points = np.pad(points, ((0, 0), (0, 1))) if asks else level(points)
                     names, distances = graph.nearest(points, min(wanted, len(graph.centres)))
-                    row, at = np.nonzero(distances <= ratio * distances[:, :1] + 1e-9 if asks
-                                         else _hardly_farther(distances))
+                    if asks:  # and, if the nearest lists are short, more of them
+                        nearer = np.cumsum(held[names], axis=1) - held[names]
+                        reads = (distances <= ratio * distances[:, :1]) | (nearer <= REPLICAS * count)
+                    else:
+                        reads = _hardly_farther(distances)
+                    row, at = np.nonzero(reads)
                     row, shelf, lists = _by_shelf(row, names[row, at], shelf_of)
                     yield pa.record_batch(
                         [pa.array(shelf, pa.int32()), lists, *some.take(pa.array(row)).columns],
@@ -297,6 +308,9 @@ def nearest_neighbours(vectors: DataFrame, queries: str, count: int = 20, key: s
     schema = f"shelf int, lists array<int>, id {kind}, vector array<double>"
     posted = intermediate_table(
         rows.select("id", "vector").mapInArrow(place(REPLICAS, False), schema), "posting_lists")
+    counts = posted.select(F.explode("lists").alias("list")).groupBy("list").count().toArrow()
+    held = np.zeros(len(graph.centres), np.int64)
+    held[counts.column("list").to_numpy()] = counts.column("count").to_numpy()
     asked = rows.where("asks").select("id", "vector").mapInArrow(place(probes, True), schema)
     # A shelf that copies make long is cut into blocks, and its queries go to each.
     sizes = posted.groupBy("shelf").agg(F.ceil(F.count("*") / BLOCK_SIZE).alias("blocks"))

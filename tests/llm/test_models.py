@@ -122,6 +122,21 @@ def test_neighbours_are_found_among_hundreds_of_lists(spark, monkeypatch):
     assert len({(r.query_id, r.vec_id) for r in found} & true) / len(true) >= 0.9
 
 
+def test_groups_far_from_all_others_find_their_neighbours(spark, monkeypatch):
+    """Near copies of one vector fill lists of their own, which searches must still reach."""
+    monkeypatch.setattr(neighbours, "LIST_SIZE", 20)
+    monkeypatch.setattr(neighbours, "ENTRIES", 16)
+    random = np.random.default_rng(8)
+    vectors = random.normal(size=(1500, 16))
+    vectors[::5] = vectors[0] + random.normal(size=(300, 16)) / 100
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())),
+                                  "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, "vec_id % 25 = 0").toPandas().groupby("query_id").vec_id
+    assert found.size().tolist() == [20] * 60
+    assert found.apply(lambda near: (near % 5 == 0).all()).all()
+
+
 def test_odd_calls_and_addresses_have_a_result(spark):
     # Made-up tool calls: deep nesting, numbers that JSON lacks, a repeated id, no id.
     deep = "[" * 100_000 + "]" * 100_000
