@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, St
 from shopflow.operators import ingest
 from shopflow.operators.sessions import with_seed
 from shopflow.schemas import USER_EVENT_STRUCT
+from shopflow.session import ROCKSDB, STATE_STORE, setting
 from shopflow.streaming.io import newest_rows, read_batches, start_batches, write_batch
 
 _ELEMENT = USER_EVENT_STRUCT.simpleString()
@@ -150,7 +151,9 @@ def _start(rows: DataFrame, seeds: DataFrame, out_root: str, checkpoint: str,
                     f"{out_root}/open", batch_id)
         batch.unpersist()
 
-    return start_batches(rows, checkpoint, handle, trigger)
+    # Lists in the state need this store, whichever one the session names.
+    with setting(rows.sparkSession, STATE_STORE, ROCKSDB):
+        return start_batches(rows, checkpoint, handle, trigger)
 
 
 def start_sessions(events: DataFrame, seeds: DataFrame, out_root: str, checkpoint: str,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shopflow import schemas
 from shopflow.operators import carts, pageviews as pv, payments as pay
 from shopflow.operators import sessions as ss
-from shopflow.session import checkpoint_root, local_path
+from shopflow.session import STATE_STORE, checkpoint_root, local_path, setting
 from shopflow.sources.avro import read_avro
 from shopflow.streaming import jobs
 from shopflow.streaming import sessions as live
@@ -418,6 +418,28 @@ def test_sessions_also_close_after_a_quiet_gap(spark, run):
     assert (1, 1, ["b", "a", "s"]) in got and (2, 1, ["z"]) in got
 
 
+@pytest.fixture()
+def spark_store(spark):
+    """Spark's own default state store instead of the package's."""
+    with setting(spark, STATE_STORE, "org.apache.spark.sql.execution.streaming.state."
+                                     "HDFSBackedStateStoreProvider"):
+        yield
+
+
+# Invented events of one user: a closed session, then an open one.
+_TWO_SESSIONS = [(1, 0, 1, "a", True, at(0)), (2, 0, 1, "b", False, at(5))]
+
+
+def test_open_sessions_are_saved_whatever_store_the_session_names(spark, run, spark_store):
+    seeds = spark.createDataFrame([(1, "s", False)], schemas.SESSION_SEEDS)
+    src = land(spark, run, schemas.USER_EVENTS, [_TWO_SESSIONS])
+    live.start_sessions(stream_of(spark, src, "user_events"), seeds, f"{run}/out",
+                        f"{run}/ck").awaitTermination()
+    saved = live.saved_open_sessions(spark, f"{run}/ck").collect()
+    assert [(r.id, r.first_at.seq, [e.data for e in r.user_events]) for r in saved] == [
+        (1, 2, ["b", "s"])]
+
+
 def test_kafka_source_explains_a_missing_connector(spark):
     from shopflow.streaming.io import kafka_envelope
     try:
