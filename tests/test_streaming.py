@@ -440,6 +440,17 @@ def test_open_sessions_are_saved_whatever_store_the_session_names(spark, run, sp
         (1, 2, ["b", "s"])]
 
 
+def test_quiet_gaps_close_sessions_whatever_store_the_session_names(spark, run, spark_store):
+    later = [(3, 1, 2, "z", True, at(7200))]
+    seeds = spark.createDataFrame([], schemas.SESSION_SEEDS)
+    src = land(spark, run, schemas.USER_EVENTS, [_TWO_SESSIONS, later])
+    live.start_sessions(stream_of(spark, src, "user_events"), seeds, f"{run}/out", f"{run}/ck",
+                        gap="30 minutes").awaitTermination()
+    closed = live.session_history(spark, f"{run}/out").collect()
+    assert sorted((r.id, r.session_no, [e.data for e in r.user_events]) for r in closed) == [
+        (1, 1, ["a"]), (1, 2, ["b"]), (2, 1, ["z"])]
+
+
 def test_kafka_source_explains_a_missing_connector(spark):
     from shopflow.streaming.io import kafka_envelope
     try:
