@@ -451,6 +451,15 @@ def test_quiet_gaps_close_sessions_whatever_store_the_session_names(spark, run,
         (1, 1, ["a"]), (1, 2, ["b"]), (2, 1, ["z"])]
 
 
+def test_elements_land_whatever_store_the_session_names(spark, run, spark_store):
+    seeds = spark.createDataFrame([(1, "s", False)], schemas.SESSION_SEEDS)
+    src = land(spark, run, schemas.USER_EVENTS, [_TWO_SESSIONS])
+    live.start_sessions(stream_of(spark, src, "user_events"), seeds, f"{run}/out",
+                        f"{run}/ck").awaitTermination()
+    landed = live.session_elements(spark, f"{run}/out").select("position", "data", "is_seed")
+    assert sorted(landed.collect()) == [(1, "a", False), (2, "s", True)]
+
+
 def test_kafka_source_explains_a_missing_connector(spark):
     from shopflow.streaming.io import kafka_envelope
     try:
