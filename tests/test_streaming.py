@@ -460,6 +460,16 @@ def test_elements_land_whatever_store_the_session_names(spark, run, spark_store)
     assert sorted(landed.collect()) == [(1, "a", False), (2, "s", True)]
 
 
+def test_topic_sessions_close_whatever_store_the_session_names(spark, run, spark_store):
+    seeds = spark.createDataFrame([], schemas.SESSION_SEEDS)
+    src = land(spark, run, schemas.RAW_MESSAGES, [_messages("user_event", [
+        (0, 0, 1, '{"id": 1, "data": "a", "isLast": true}')])])
+    live.start_topic_sessions(stream_of(spark, src, "raw_messages"), seeds, f"{run}/out",
+                              f"{run}/ck").awaitTermination()
+    closed = live.session_history(spark, f"{run}/out").collect()
+    assert [(r.id, [e.data for e in r.user_events]) for r in closed] == [(1, ["a"])]
+
+
 def test_kafka_source_explains_a_missing_connector(spark):
     from shopflow.streaming.io import kafka_envelope
     try:
