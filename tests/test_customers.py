@@ -6,9 +6,10 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopflow import schemas
-from shopflow.operators import customers, ordered
+from shopflow.operators import customers, ordered, text
 from shopflow.sources.texts import read_lines
 
 T0 = dt.datetime(2026, 3, 2)
@@ -53,3 +54,13 @@ def test_lines_end_at_all_three_line_ends(spark, tmp_path):
         (tmp_path / name / "file.txt").write_bytes(text)
     lines = read_lines(spark, str(tmp_path / "one"), str(tmp_path / "two"))
     assert sorted(r.line for r in lines.collect()) == ["", "a b", "c d", "e", "f", "é g"]
+
+
+def test_each_task_counts_phrases_of_a_small_piece_of_text(spark, monkeypatch):
+    monkeypatch.setattr(text, "PIECE_BYTES", 10)
+    lines = spark.createDataFrame([("a b a b",)] * 30 + [("b c",), (None,)], "line string") \
+        .coalesce(1)
+    counts = text._phrase_counts(lines.select(F.col("line").alias("__text")), 2, "phrase")
+    assert counts.rdd.getNumPartitions() == 21
+    assert [tuple(r) for r in text.top_phrases(lines, "line").collect()] == [
+        (1, "a b", 60), (2, "b a", 30), (3, "b c", 1)]
