@@ -7,6 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shopflow.operators import ordered
 from shopflow.operators.ordered import neighbour_value, running_aggregate, seq_bucket
 
 
@@ -34,3 +35,13 @@ def test_bucketed_scans_equal_window_functions(spark, min_hot_rows):
                      F.lead("v").over(w).alias("nxt"))
     cols = ["seq", "k", "v", "m", "s", "nxt"]
     assert sorted(got.select(cols).collect()) == sorted(want.select(cols).collect())
+
+
+def test_tasks_that_look_up_neighbours_follow_the_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 10)
+    df = spark.range(200).select("id", (F.col("id") % 50).alias("k"))
+    got = neighbour_value(df, ["k"], [F.col("id")], F.col("id"),
+                          [seq_bucket(F.col("id"), 100)], F.col("id"), "before")
+    assert got.rdd.getNumPartitions() == 20
+    assert {r.id: r.before for r in got.collect()} == {
+        i: i - 50 if i >= 50 else None for i in range(200)}
