@@ -12,6 +12,7 @@ both.
 from __future__ import annotations
 
 import json
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -69,6 +70,9 @@ class ByteLevelTokens:
     def encode(self, texts: list[str]) -> list[list[int]]:
         return [self.encoding.encode_ordinary(" " + text) for text in texts]
 
+    def joined(self, ids: list[int]) -> bytes:
+        return self.encoding.decode_bytes(ids)
+
 
 class PieceTokens:
     """Ids and token bytes of a SentencePiece model, which puts a space before texts."""
@@ -87,6 +91,15 @@ class PieceTokens:
     def encode(self, texts: list[str]) -> list[list[int]]:
         return self.processor.encode(texts, num_threads=1)
 
+    def joined(self, ids: list[int]) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids))
+
+
+@lru_cache(maxsize=1)
+def _tokenizers(byte_level: str, pieces: bytes) -> tuple[ByteLevelTokens, PieceTokens]:
+    """One pair per Python worker: building it takes as long as aligning many texts."""
+    return ByteLevelTokens(byte_level), PieceTokens(pieces)
+
 
 def irregular_groups(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """``(i, j, end i, end j)`` of every group that doesn't hold one token of each side.
@@ -219,8 +232,7 @@ def _align_block(texts: list[str], a: ByteLevelTokens, b: PieceTokens, sizes_a:
     sides = [side.encode(texts) for side in (a, b)]
     for i, text in enumerate(texts):
         whole = b" " + text.encode()
-        if not text or any(b"".join(map(side.tokens.__getitem__, ids[i])) != whole
-                           for side, ids in zip((a, b), sides)):
+        if not text or any(side.joined(ids[i]) != whole for side, ids in zip((a, b), sides)):
             sides[0][i] = sides[1][i] = []
     counts = [np.array(list(map(len, ids)), np.int64) for ids in sides]
     first, second = (np.fromiter(chain.from_iterable(ids), np.int64, total.sum())
@@ -249,7 +261,7 @@ def align_texts(docs: DataFrame, byte_level: str, pieces: bytes, key: str = "doc
     of ``docs`` are ignored; repeated rows each have a row.
     """
     def run(batches):
-        a, b = ByteLevelTokens(byte_level), PieceTokens(pieces)
+        a, b = _tokenizers(byte_level, pieces)
         sizes_a, sizes_b = (np.array([len(t) for t in side.tokens]) for side in (a, b))
         for block in text_blocks(batches, "text", BLOCK_BYTES):
             texts = [text or "" for text in block.column("text").to_pylist()]

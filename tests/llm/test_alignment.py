@@ -7,8 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shopflow.llm.alignment import (Alignment, ByteLevelTokens, PieceTokens, align_texts,
-                                    rate_links)
+from shopflow.llm.alignment import (Alignment, ByteLevelTokens, PieceTokens, _tokenizers,
+                                    align_texts, rate_links)
 from shopflow.llm.queries import tokenizer_file
 
 # Texts made up for the test; the last but one holds a special token's string.
@@ -104,3 +104,11 @@ def test_ids_equal_those_of_the_files_own_library(files):
     texts += [text for text in TEXTS if text]
     assert ByteLevelTokens(files[0]).encode(texts) == [
         library.encode(" " + text, add_special_tokens=False).ids for text in texts]
+
+
+def test_tokenizers_are_built_once_and_join_their_tokens():
+    files = tokenizer_file("byte_bpe_50k.json").decode(), tokenizer_file("piece_bpe_32k.model")
+    assert _tokenizers(*files) is _tokenizers(*files)
+    for side in _tokenizers(*files):
+        ids = side.encode(["Grüße aus Köln"])[0]
+        assert side.joined(ids) == b"".join(side.tokens[i] for i in ids) == " Grüße aus Köln".encode()
