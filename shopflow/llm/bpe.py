@@ -32,7 +32,7 @@ from shopflow.llm.blocks import text_blocks
 # runs of white space: the split of the 50k byte-level vocabulary.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
-# Bounds of what a worker remembers: about 50 MB each.
+# Bounds of what a worker remembers.
 MAX_STATES = 50_000
 MAX_PAIRS = 400_000
 MAX_STRETCHES = 300_000
