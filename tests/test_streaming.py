@@ -155,6 +155,9 @@ def test_replay_lands_each_file_in_its_own_trigger(spark, run):
     landed = spark.read.parquet(f"{run}/landed")
     got = sorted((r.trigger_no, r.batch_id, r.seq) for r in landed.collect())
     assert got == [(b, b, b * 10 + k) for b in range(3) for k in (1, 2)]
+    # The files hold the rows as they came; the folder's name tells the trigger.
+    assert spark.read.parquet(f"{run}/landed/trigger_no=2").columns == \
+        [field.name for field in schemas.PAGE_VIEWS]
 
 
 def test_latest_address_survives_a_replay(spark, run):
@@ -531,6 +534,18 @@ def test_topic_view_export_resumes_between_its_outputs(spark, run):
         (0, 2, "type"), (1, 1, "malformed")]
 
 
+def test_topic_view_export_asks_its_state_once_per_batch(spark, run):
+    messages = _messages("page_views", [
+        (0, i, i, _view(i, "a", f"/{i % 3}", i)) for i in range(20)])
+    src = land(spark, run, schemas.RAW_MESSAGES, [messages])
+    query = start_topic_view_export(stream_of(spark, src, "raw_messages"), f"{run}/out",
+                                    f"{run}/ck")
+    query.awaitTermination()
+    asked = [state["numRowsUpdated"] for progress in query.recentProgress
+             for state in progress["stateOperators"]]
+    assert sum(asked) == 20
+
+
 def test_topic_sessions_order_events_by_their_place_and_resume(spark, run):
     def event(user, data, last="false"):
         return f'{{"id": {user}, "data": "{data}", "isLast": {last}}}'
