@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.operators import pageviews as pv
-from shopflow.sources.tables import intermediate_table, read_table
+from shopflow.operators.ordered import ROWS_PER_TASK
+from shopflow.session import setting
+from shopflow.sources.tables import intermediate_table, read_table, table_rows
 
 # ---------------------------------------------------------------- the job
 
@@ -176,6 +178,12 @@ def _clean_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pv.drop_bots(pv.first_delivery(read_table(spark, tables_dir, "page_views")))
 
 
+def _partitions(spark: SparkSession, tables_dir: str) -> str:
+    """As many shuffle partitions as the stored page views need, at least the session's."""
+    return str(max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                   table_rows(spark, tables_dir, "page_views") // ROWS_PER_TASK))
+
+
 def hourly_url_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean unique views and distinct users per URL and event-time hour."""
     clean = _clean_unique(spark, tables_dir)
@@ -301,7 +309,8 @@ def url_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The clean views are written once as an intermediate table, as the
     previous-URL scan reads them in several passes."""
-    clean = intermediate_table(_clean_unique(spark, tables_dir), "clean_page_views")
+    with setting(spark, "spark.sql.shuffle.partitions", _partitions(spark, tables_dir)):
+        clean = intermediate_table(_clean_unique(spark, tables_dir), "clean_page_views")
     moves = url_transitions(clean)
     return moves.select(F.col("src").alias("from_url"), F.col("dst").alias("to_url"),
                         F.col("w").cast("long").alias("moves"))
@@ -317,12 +326,16 @@ WHERE prev IS NOT NULL AND prev <> url GROUP BY 1, 2
 
 def url_transition_rank(spark: SparkSession, tables_dir: str, damping: float = 0.85,
                         tol: float = 1e-10) -> DataFrame:
-    """Stationary importance (PageRank) of URLs in the graph of users' moves."""
+    """Stationary importance (PageRank) of URLs in the graph of users' moves.
+
+    Tasks sort views by id and moves by URL, so the number of partitions follows the
+    number of views; Spark merges partitions that turn out small."""
     from shopflow.operators.graph import stationary_rank
-    clean = intermediate_table(_clean_unique(spark, tables_dir), "clean_page_views")
-    nodes = clean.select(F.col("url").alias("node")).distinct()
-    ranks = stationary_rank(nodes, url_transitions(clean),
-                            damping=damping, tol=tol)
+    with setting(spark, "spark.sql.shuffle.partitions", _partitions(spark, tables_dir)):
+        clean = intermediate_table(_clean_unique(spark, tables_dir), "clean_page_views")
+        nodes = clean.select(F.col("url").alias("node")).distinct()
+        ranks = stationary_rank(nodes, url_transitions(clean),
+                                damping=damping, tol=tol)
     return ranks.select(F.col("node").alias("url"), "rank")
 
 

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
+from shopflow.operators import graph
 from shopflow.operators.graph import connected_components, stationary_rank
+from shopflow.plans import pageviews
 
 
 def test_rank_matches_a_dense_solve(spark):
@@ -47,3 +51,24 @@ def test_components_match_union_find(spark):
     df = spark.createDataFrame(pairs, "a string, b string")
     got = {r.node: r.component for r in connected_components(df).collect()}
     assert got == want
+
+
+def test_partitions_of_the_url_rank_follow_the_number_of_views(spark, tmp_path, monkeypatch):
+    spark.range(900).select(
+        F.col("id").alias("seq"), F.lit(1).cast("long").alias("batch_id"),
+        F.col("id").alias("page_view_id"), F.lit("u").alias("user_id"),
+        F.concat(F.lit("/"), F.col("id") % 3).alias("url"),
+        F.timestamp_seconds("id").alias("event_time"),
+        F.timestamp_seconds("id").alias("received_at")).write.parquet(f"{tmp_path}/page_views.parquet")
+    key, seen = "spark.sql.shuffle.partitions", []
+
+    def rank(nodes, edges, **options):
+        seen.append(spark.conf.get(key))
+        return stationary_rank(nodes, edges, **options)
+
+    monkeypatch.setattr(graph, "stationary_rank", rank)
+    monkeypatch.setattr(pageviews, "ROWS_PER_TASK", 30)
+    before = spark.conf.get(key)
+    ranks = pageviews.url_transition_rank(spark, str(tmp_path), tol=1e-4).collect()
+    assert sorted(r.url for r in ranks) == ["/0", "/1", "/2"]
+    assert seen == ["30"] and spark.conf.get(key) == before
