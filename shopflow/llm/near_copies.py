@@ -170,48 +170,61 @@ class Sets:
 
 
 def _signature_rows(bits: int):
-    """Signatures of a few thousand sets at a time, cut by their first bits."""
-    def pack(chunk: list) -> pa.RecordBatch:
-        ids = np.concatenate([c[0] for c in chunk])
-        marks = np.concatenate([c[1] for c in chunk])
-        base = np.cumsum([0] + [len(c[0]) for c in chunk[:-1]])
-        values = np.concatenate([c[2] for c in chunk])
-        owner = np.concatenate([c[3] + b for c, b in zip(chunk, base)])
-        # Of equal sets, only the first one's signatures are sent.
-        firsts = np.zeros(len(ids), bool)
-        firsts[np.unique(ids, return_index=True)[1]] = True
-        values, owner = values[firsts[owner]], owner[firsts[owner]]
-        part = (values >> np.uint64(64 - bits)).astype(np.int64)
-        order = np.argsort(part, kind="stable")
-        cuts = np.searchsorted(part[order], np.arange(2**bits + 1))
+    """Signatures of a few thousand sets at a time, cut by their first bits.
+
+    A signature is kept as one number: its part, its set's place in the chunk (16 bits)
+    and its next 32 bits, which are enough, for chance agreement ends at the min-hash bits.
+    """
+    rest = min(32, 48 - bits)
+
+    def numbers(values: np.ndarray, owner: np.ndarray) -> np.ndarray:
+        out = values >> np.uint64(64 - bits) << np.uint64(64 - bits)
+        out |= owner.astype(np.uint64) << np.uint64(rest)
+        out |= values << np.uint64(bits) >> np.uint64(64 - rest)
+        return out
+
+    def pack(ids: np.ndarray, marks: np.ndarray, chunk: list) -> pa.RecordBatch:
+        found = np.concatenate(chunk)
+        found.sort()
+        cuts = np.searchsorted(found, np.arange(2**bits, dtype=np.uint64) << np.uint64(64 - bits))
         rows = {"part": [], "ids": [], "marks": [], "owners": [], "signatures": []}
-        for number, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+        for number, (a, b) in enumerate(zip(cuts, np.append(cuts[1:], len(found)))):
             if a == b:
                 continue
-            held, place = np.unique(owner[order[a:b]], return_inverse=True)
+            held, place = np.unique((found[a:b] >> np.uint64(rest)).astype(np.uint16),
+                                    return_inverse=True)
             rows["part"].append(number)
             rows["ids"].append(ids[held].tobytes())
             rows["marks"].append(marks[held].tobytes())
             rows["owners"].append(place.astype(np.uint16).tobytes())
-            # The next 32 bits are enough: chance agreement ends at the min-hash bits.
-            rows["signatures"].append((values[order[a:b]] >> np.uint64(32 - bits))
-                                      .astype(np.uint32).tobytes())
+            rows["signatures"].append(
+                (found[a:b] & np.uint64(2**rest - 1)).astype(np.uint32).tobytes())
         return pa.record_batch([pa.array(rows["part"], pa.int32()),
                                 *(pa.array(rows[n], pa.binary()) for n in list(rows)[1:])],
                                names=list(rows))
 
     def run(batches):
-        chunk, sets, count = [], 0, 0
+        none = np.zeros(0, np.int64), np.zeros((0, 2), np.uint64), []
+        (ids, marks, chunk), count = none, 0
         for block in text_blocks(batches, "text"):
-            shingles, ends = shingle_sets(block.column("text"))
-            values, owner = signatures(shingles, ends)
-            chunk.append((set_ids(shingles, ends), min_hash_bits(shingles, ends), values, owner))
-            sets, count = sets + block.num_rows, count + len(values)
-            if sets > CHUNK_SETS or count > CHUNK_SIGNATURES:
-                yield pack(chunk)
-                chunk, sets, count = [], 0, 0
+            for start in range(0, block.num_rows, CHUNK_SETS):
+                shingles, ends = shingle_sets(block.column("text").slice(start, CHUNK_SETS))
+                own = set_ids(shingles, ends)
+                values, owner = signatures(shingles, ends)
+                # Of equal sets, only the first one's signatures are sent.
+                firsts = np.zeros(len(own), bool)
+                firsts[np.unique(own, return_index=True)[1]] = True
+                use = (firsts & ~np.isin(own, ids))[owner]
+                chunk = [*chunk, numbers(values[use], owner[use] + len(ids))]
+                ids = np.concatenate([ids, own])
+                marks = np.concatenate([marks, min_hash_bits(shingles, ends)])
+                count += len(chunk[-1])
+                if len(ids) > CHUNK_SETS or count > CHUNK_SIGNATURES:
+                    if count:
+                        yield pack(ids, marks, chunk)
+                    (ids, marks, chunk), count = none, 0
         if count:
-            yield pack(chunk)
+            yield pack(ids, marks, chunk)
 
     return run
 
@@ -232,7 +245,9 @@ def _shared_signatures(table: pa.Table) -> pa.Table:
     owner = np.concatenate([held[np.frombuffer(o, np.uint16).astype(np.int64) + b]
                             for o, b in zip(columns["owners"], base)])
     values = np.frombuffer(b"".join(columns["signatures"]), np.uint32).astype(np.int64)
-    pairs = np.unique(values << 31 | owner)
+    values <<= 31
+    values |= owner
+    pairs = np.unique(values)
     values, owner = pairs >> 31, pairs & (1 << 31) - 1
     starts = np.flatnonzero(np.diff(values, prepend=-1))
     counts = np.diff(starts, append=len(values))

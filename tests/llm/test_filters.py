@@ -1,8 +1,10 @@
 """Boilerplate lines, quality, near copies and test items on small built rows."""
 
 import random
+import tracemalloc
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from shopflow.llm import decontaminate, line_dedup, near_copies, quality, queries
@@ -165,3 +167,14 @@ def test_equal_items_are_all_found(spark):
         "doc_id long, text string")
     found = decontaminate.find_test_items(docs, items).collect()
     assert sorted((r.doc_id, r.item_id) for r in found) == [(1, i) for i in range(20)]
+
+
+def test_signatures_are_packed_in_little_memory():
+    texts = pa.record_batch({"text": [" ".join(words(i, 300)) for i in range(1500)]})
+    tracemalloc.start()
+    packed = list(near_copies._signature_rows(6)(iter([texts])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    count = sum(len(part) // 4 for rows in packed for part in rows.column("signatures").to_pylist())
+    assert count > 300_000
+    assert peak < 68 * count
