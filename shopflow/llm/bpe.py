@@ -26,7 +26,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.llm.blocks import text_blocks
+from shopflow.llm.blocks import in_small_batches, text_blocks
 
 # Contractions, words, numbers and other signs, each with a leading space, and
 # runs of white space: the split of the 50k byte-level vocabulary.
@@ -353,7 +353,7 @@ def encode_texts(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str =
                 columns["decoded"] = pa.array(map(decoder.decode, ids), pa.string())
             yield pa.record_batch(columns)
 
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    rows = in_small_batches(docs).select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
     schema = f"key {kind}, token_ids binary" + (", decoded string" if decoded else "")
     return rows.mapInArrow(run, schema).withColumnRenamed("key", key)

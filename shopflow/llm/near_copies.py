@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.llm.blocks import flat_bytes, hashed_words, mixed, text_blocks
+from shopflow.llm.blocks import flat_bytes, hashed_words, in_small_batches, mixed, text_blocks
 from shopflow.operators.graph import connected_components
 from shopflow.sources.tables import intermediate_table
 
@@ -353,7 +353,8 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     copies of each other; rows with equal keys but different texts are told apart.
     Other columns play no part.
     """
-    rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
+    rows = in_small_batches(docs).select(F.col(key).cast("long").alias("key"),
+                                         F.col(text).alias("text"))
 
     def measure(batches):
         for block in text_blocks(batches, "text"):

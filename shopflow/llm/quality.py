@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.llm.blocks import flat_bytes, hashed_words, text_blocks
+from shopflow.llm.blocks import flat_bytes, hashed_words, in_small_batches, text_blocks
 
 WORD_FEATURES = 1 << 14
 FIGURE_STEPS = 32
@@ -209,4 +209,4 @@ def keep_good(docs: DataFrame, machine: Machine, text: str = "text",
 
     given = F.struct(F.col(text).alias("text"),
                      *[F.col(c).cast("double").alias(n) for c, n in zip(metadata, names[1:])])
-    return docs.where(F.arrow_udf(scores, "double")(given) >= least)
+    return in_small_batches(docs).where(F.arrow_udf(scores, "double")(given) >= least)

@@ -4,10 +4,13 @@ import random
 import tracemalloc
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from shopflow.llm import decontaminate, line_dedup, near_copies, quality, queries
+from pyspark.sql import functions as F
+
+from shopflow.llm import blocks, bpe, decontaminate, line_dedup, near_copies, quality, queries
 
 
 def words(seed: int, count: int) -> list[str]:
@@ -169,6 +172,23 @@ def test_equal_items_are_all_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(1, i) for i in range(20)]
 
 
+@pytest.mark.parametrize("operator", [
+    near_copies.near_copy_groups,
+    lambda docs: quality.keep_good(docs, quality.Machine(0.0, np.zeros(1), np.zeros((1, 1)))),
+    lambda docs: bpe.encode_texts(docs, b"")])
+def test_workers_get_large_texts_in_small_batches(spark, operator):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"size": pa.array([batch.nbytes])})
+
+    text = F.concat(F.col("id").cast("string"), F.lit(" word" * 2000))
+    docs = spark.range(2000, numPartitions=1).select(F.col("id").alias("doc_id"), text.alias("text"))
+    spark.conf.unset(blocks.BATCH_SETTING)
+    operator(docs.limit(0))
+    largest = docs.mapInArrow(sizes, "size long").agg(F.max("size")).first()[0]
+    assert largest < 2 * blocks.BATCH_BYTES
+
+
 def test_signatures_are_packed_in_little_memory():
     texts = pa.record_batch({"text": [" ".join(words(i, 300)) for i in range(1500)]})
     tracemalloc.start()
