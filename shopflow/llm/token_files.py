@@ -9,6 +9,7 @@ documents: key, first id and number of ids.
 
 from __future__ import annotations
 
+import string
 import zlib
 from functools import lru_cache
 
@@ -26,13 +27,19 @@ SEQUENCE = 2048
 BATCH_SEQUENCES = 64
 MAX_WORDS = 1_200_000
 DOCS_PER_FILE = 10_000
+# New words that the library gets as one text, and the character that parts them there.
+WORDS_PER_TEXT = 100
+MARK = "\x01"
+LETTERS, SIGNS = string.ascii_letters, string.punctuation
 
 
 class WordEncoder(dict):
     """Ids of words between spaces or line ends, remembered per word.
 
     For tokenizers that drop white space and never join what stands on its two
-    sides; unknown words go to the tokenizers library together.
+    sides; unknown words go to the tokenizers library together. If the tokenizer
+    also ignores case and cuts words from signs, "Word," is put together from
+    "word" and ",", so that only the two parts are encoded.
     """
 
     def __init__(self, tokenizer: str):
@@ -41,15 +48,49 @@ class WordEncoder(dict):
         # Names of special tokens in a text are ordinary text.
         self.tokenizer.encode_special_tokens = True
         self.kind = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+        lower, cut = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.cuts = bool(lower and cut) \
+            and lower.normalize_str(LETTERS + SIGNS) == LETTERS.lower() + SIGNS \
+            and all([span for _, span in cut.pre_tokenize_str(f"a{sign}{SIGNS}")]
+                    == [(0, 1), (1, 2 + len(SIGNS))] for sign in SIGNS)
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        """Ids of each word. The library takes many words as one text, with a mark behind
+        each, in less time than one by one."""
+        mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        groups = [words[i:i + WORDS_PER_TEXT] for i in range(0, len(words), WORDS_PER_TEXT)]
+        texts = ["".join([f"{word} {MARK} " for word in group]) for group in groups]
+        out = []
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(
+                texts, add_special_tokens=False)):
+            ids = np.array(found.ids, self.kind)
+            ends = np.flatnonzero(ids == mark[0]) if len(mark) == 1 else []
+            if len(ends) == len(group):
+                data, size = ids.tobytes(), ids.itemsize
+                stops = (ends * size).tolist()
+                out += [data[a:b] for a, b in zip([0, *[stop + size for stop in stops]], stops)]
+            else:  # A word holds the mark itself.
+                out += [np.array(one.ids, self.kind).tobytes() for one in
+                        self.tokenizer.encode_batch_fast(group, add_special_tokens=False)]
+        return out
+
+    def _learn(self, new: set[str]) -> None:
+        parts = {}
+        for word in new if self.cuts else ():
+            head = word.rstrip(SIGNS)
+            if head.isascii() and head.isalpha():
+                parts[word] = head.lower(), word[len(head):]
+        unknown = [part for part in {part for both in parts.values() for part in both}
+                   .union(new.difference(parts)) if part not in self]
+        self.update(zip(unknown, self._ids(unknown)))
+        for word, (head, tail) in parts.items():
+            self[word] = self[head] + self[tail]
 
     def encode(self, texts: list[str], end_id: int) -> list[np.ndarray]:
         if len(self) > MAX_WORDS:
             self.clear()
         words = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list({word for some in words for word in some if word not in self})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(
-                new, add_special_tokens=False)):
-            self[word] = np.array(found.ids, self.kind).tobytes()
+        self._learn({word for some in words for word in some if word not in self})
         end = np.array([end_id], self.kind).tobytes()
         return [np.frombuffer(b"".join([*map(self.__getitem__, some), end]), self.kind)
                 for some in words]

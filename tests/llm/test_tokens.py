@@ -6,7 +6,7 @@ import zlib
 import numpy as np
 import pytest
 import tiktoken
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from shopflow.llm import bpe, token_files
 from shopflow.llm.queries import tokenizer_file
@@ -59,6 +59,30 @@ def test_token_files_hold_every_document_in_order(spark, docs):
         start += len(ids)
 
 
+def test_words_that_differ_in_case_and_signs_are_encoded_once(monkeypatch):
+    """The library's time follows the number of different words, not of their spellings."""
+    name = "word_bpe_49k.json"
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    library.encode_special_tokens = True
+    encoder, asked = token_files.WordEncoder(tokenizer_file(name).decode()), []
+    ids = encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda words: asked.extend(words) or ids(words))
+    texts = ["mat Mat, MAT. mat!? mat,", "don't 'Tis it's, x'S '' 's -- a-b, 3rd. 12,5", "\x01 a\x01b c",
+             "Ünder, Σας. É\u0301 \u0301 ,\u0301", "<|endoftext|>, <|startoftext|>", "", "  a\t,b\x1c. \n"]
+    for found, text in zip(encoder.encode(texts, 1), texts, strict=True):
+        assert found.tolist() == [*library.encode(text, add_special_tokens=False).ids, 1], text
+    assert encoder.cuts and [word for word in asked if "mat" in word.lower()] == ["mat"]
+
+
+def test_tokenizers_that_heed_case_get_whole_words():
+    model = models.WordLevel({"Mat": 0, "mat": 1, ",": 2, "?": 3}, unk_token="?")
+    cased = Tokenizer(model)
+    cased.pre_tokenizer = pre_tokenizers.Whitespace()
+    encoder = token_files.WordEncoder(cased.to_str())
+    assert [some.tolist() for some in encoder.encode(["Mat, mat", "hat Mat"], 1)] == \
+        [[0, 2, 1, 1], [3, 0, 1]]
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     assert bpe.encode_texts(none, tokenizer_file("byte_bpe_50k.tiktoken")).count() == 0
